@@ -19,7 +19,8 @@ from ledgerline.plans import acquisition as acq
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams, fee_total
 from ledgerline.sources.schemas import FEE_COLUMNS
 
-ZERO_RATE = F.lit(0).cast(T.DecimalType(18, 8))
+def zero_rate() -> F.Column:
+    return F.lit(0).cast(T.DecimalType(18, 8))
 
 
 def loan_fees(inp: LendingInputs) -> DataFrame:
@@ -123,7 +124,7 @@ def loss_rates_of_first_loans(inp: LendingInputs, loans: DataFrame | None = None
         "order_id",
         "rule_set",
         F.col("p_band_id").alias("band_id"),
-        *[rate(F.coalesce(f"p_{c}", f"f_{c}", ZERO_RATE)).alias(c) for c in ("risk", "mob2", "mob3")],
+        *[rate(F.coalesce(f"p_{c}", f"f_{c}", zero_rate())).alias(c) for c in ("risk", "mob2", "mob3")],
     )
 
 
