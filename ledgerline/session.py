@@ -41,6 +41,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | No
         SparkSession.builder.master(f"local[{cores}]")
         .appName("ledgerline")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
