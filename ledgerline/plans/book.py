@@ -454,23 +454,30 @@ def inclusive_years(contracts: DataFrame, calendar: DataFrame, p: BookParams) ->
     )
 
 
-def schedule_of(contracts: DataFrame, calendar: DataFrame, quotes: DataFrame, p: BookParams) -> DataFrame:
+def schedule_rows(
+    contracts: DataFrame, calendar: DataFrame, quotes: DataFrame, p: BookParams, types=CALLABLE_TYPES
+) -> DataFrame:
     """Remaining observations of live callable contracts, with time, accrual, discount and barrier.
 
     Dates after the valuation day are kept; a contract with none keeps its
     last date. Times are trading-day years from the valuation day; the
     barrier steps up by ``rebate3`` of the start level per observation,
-    counted from the contract's first observation.
+    counted from the contract's first observation (down autocalls start
+    from the low touch ratio). Each row also carries the settlement ratio
+    of its date.
     """
-    callable_ = contracts.where(
-        is_live(p.as_of) & F.col("option_type").isin(*CALLABLE_TYPES) & (F.size("ob_ser_date") > 0)
-    )
+    callable_ = contracts.where(is_live(p.as_of) & F.col("option_type").isin(*types) & (F.size("ob_ser_date") > 0))
+    base = F.when(F.col("option_type") == "autocall_down", F.col("l_touch_ratio")).otherwise(F.col("h_touch_ratio"))
     obs = callable_.select(
         "contract_id",
+        "option_type",
         "code",
         "begin_date",
+        "end_date",
+        "deal_date",
+        "maturity",
         "initial_s",
-        "h_touch_ratio",
+        base.alias("_base"),
         F.coalesce("rebate3", F.lit(0.0)).alias("_step"),
         F.size("ob_ser_date").alias("_n"),
         F.posexplode(F.array_sort("ob_ser_date")).alias("k", "obs_date"),
@@ -486,23 +493,30 @@ def schedule_of(contracts: DataFrame, calendar: DataFrame, quotes: DataFrame, p:
     kept = kept.join(rates, "code", "left")
     t = (F.col("ord_obs") - F.col("ord_a")).cast("double") / F.lit(float(p.trading_days_per_year))
     prev_t = F.lag("t").over(Window.partitionBy("contract_id").orderBy("k"))
-    return (
-        kept.withColumn("t", t)
-        .select(
-            "contract_id",
-            F.col("k").cast("int").alias("k"),
-            "obs_date",
-            "t",
-            (F.col("t") - F.coalesce(prev_t, F.lit(0.0))).alias("gap"),
-            (F.datediff("obs_date", "begin_date").cast("double") / F.lit(float(p.calendar_days_per_year))).alias(
-                "accrual"
-            ),
-            F.exp(-F.col("_r") * F.col("t")).alias("discount"),
-            (F.col("initial_s") * (F.col("h_touch_ratio") + F.col("k") * F.col("_step"))).alias("barrier"),
-        )
+    ratio = F.try_divide(
+        (F.datediff("obs_date", "begin_date") + F.datediff("deal_date", "end_date")).cast("double"),
+        F.col("maturity").cast("double"),
+    )
+    return kept.withColumn("t", t).select(
+        "contract_id",
+        "option_type",
+        "code",
+        F.col("k").cast("int").alias("k"),
+        "obs_date",
+        "t",
+        (F.col("t") - F.coalesce(prev_t, F.lit(0.0))).alias("gap"),
+        (F.datediff("obs_date", "begin_date").cast("double") / F.lit(float(p.calendar_days_per_year))).alias("accrual"),
+        F.exp(-F.col("_r") * F.col("t")).alias("discount"),
+        (F.col("initial_s") * (F.col("_base") + F.col("k") * F.col("_step"))).alias("barrier"),
+        ratio.alias("ratio"),
     )
 
 
+def schedule_of(contracts: DataFrame, calendar: DataFrame, quotes: DataFrame, p: BookParams) -> DataFrame:
+    rows = schedule_rows(contracts, calendar, quotes, p)
+    return rows.select("contract_id", "k", "obs_date", "t", "gap", "accrual", "discount", "barrier")
+
+
 # ---------------------------------------------------------------- risk roll-up
 
 

@@ -55,3 +55,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | No
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return spark
+
+
+def ship_by_value(*modules) -> None:
+    """Send the code of ``modules`` with each Python task instead of importing it on the workers.
+
+    The pricing stages run library functions inside Arrow batches; pickling
+    them by value means executors need only PySpark and NumPy installed, not
+    this package.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
