@@ -86,6 +86,19 @@ first_loans AS (
 x AS (
     SELECT reg.*, f.id IS NOT NULL AS has_loan, coalesce(f.principal, 0) AS principal, (DATE '1970-01-01' + CAST(floor((f.time_payout + 28800000) / 86400000.0) AS INTEGER)) AS pay_day
     FROM reg LEFT JOIN first_loans f ON f.account_id = reg.account_id
+),
+per_account AS (
+    SELECT account_id, any_value(reg_day) AS reg_day, any_value(category) AS category,
+        any_value(channel_label) AS channel_label, any_value(business_type) AS business_type,
+        any_value(time_applied) AS time_applied, any_value(credits_status) AS credits_status,
+        any_value(time_accepted) AS time_accepted,
+        bool_or(has_loan) AS has_loan,
+        sum(principal) AS principal,
+        bool_or(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 0, false)) AS b_1, sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 0, false) THEN principal END) AS p_1,
+        bool_or(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 2, false)) AS b_3, sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 2, false) THEN principal END) AS p_3,
+        bool_or(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 6, false)) AS b_7, sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 6, false) THEN principal END) AS p_7,
+        bool_or(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 29, false)) AS b_30, sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 29, false) THEN principal END) AS p_30
+    FROM x GROUP BY account_id
 )
 SELECT reg_day, category, channel_label, business_type,
     count(*) AS registered,
@@ -101,13 +114,13 @@ SELECT reg_day, category, channel_label, business_type,
     count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 6, false)) AS approved_7,
     count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 29, false)) AS approved_30,
     count_if(has_loan) AS borrowed,
-    count_if(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 0, false)) AS borrowed_1,
-    count_if(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 2, false)) AS borrowed_3,
-    count_if(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 6, false)) AS borrowed_7,
-    count_if(has_loan AND coalesce(pay_day >= reg_day AND pay_day <= reg_day + 29, false)) AS borrowed_30,
+    count_if(b_1) AS borrowed_1,
+    count_if(b_3) AS borrowed_3,
+    count_if(b_7) AS borrowed_7,
+    count_if(b_30) AS borrowed_30,
     CAST(coalesce(sum(principal), 0) AS DECIMAL(18,2)) AS principal,
-    CAST(coalesce(sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 0, false) THEN principal END), 0) AS DECIMAL(18,2)) AS principal_1,
-    CAST(coalesce(sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 2, false) THEN principal END), 0) AS DECIMAL(18,2)) AS principal_3,
-    CAST(coalesce(sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 6, false) THEN principal END), 0) AS DECIMAL(18,2)) AS principal_7,
-    CAST(coalesce(sum(CASE WHEN coalesce(pay_day >= reg_day AND pay_day <= reg_day + 29, false) THEN principal END), 0) AS DECIMAL(18,2)) AS principal_30
-FROM x GROUP BY reg_day, category, channel_label, business_type
+    CAST(coalesce(sum(p_1), 0) AS DECIMAL(18,2)) AS principal_1,
+    CAST(coalesce(sum(p_3), 0) AS DECIMAL(18,2)) AS principal_3,
+    CAST(coalesce(sum(p_7), 0) AS DECIMAL(18,2)) AS principal_7,
+    CAST(coalesce(sum(p_30), 0) AS DECIMAL(18,2)) AS principal_30
+FROM per_account GROUP BY reg_day, category, channel_label, business_type
