@@ -44,18 +44,16 @@ def web_category(p: LendingParams) -> F.Column:
     return F.when(sem, "SEM_H5").when(F.col("ads_type") == p.feed_ads_type, "信息流").otherwise("H5")
 
 
-def classified_app_activations(inp: LendingInputs, recursive: bool = False) -> DataFrame:
-    """App activations with a channel and a first access, up to the run day, classified."""
+def classified_app_activations(inp: LendingInputs, recursive: bool = False, run_day_cut: bool = True) -> DataFrame:
+    """App activations with a channel and a first access, classified; up to the run day unless ``run_day_cut`` is off."""
     p = inp.p
     acts = inp.log(
         "app_activation", ["ad_id", "channel", "sdk_type", "time_created", "time_first_access"], recursive
     )
-    acts = acts.where(
-        F.col("channel").isNotNull()
-        & F.col("time_first_access").isNotNull()
-        & (inp.day("time_created") <= F.lit(p.run_day))
-        & inp.known_sdk()
-    )
+    keep = F.col("channel").isNotNull() & F.col("time_first_access").isNotNull() & inp.known_sdk()
+    if run_day_cut:
+        keep = keep & (inp.day("time_created") <= F.lit(p.run_day))
+    acts = acts.where(keep)
     return acts.select(
         "log_id",
         inp.day("time_created").alias("day"),
