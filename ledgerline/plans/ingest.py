@@ -39,6 +39,9 @@ class IngestParams:
     statuses: tuple = ORDER_STATUSES
     terms: tuple = ORDER_TERMS
     event_types: tuple = EVENT_TYPES
+    # Files written per event day; raise it so that one day's share of the
+    # log stays near the target file size at large scale.
+    files_per_day: int = 1
 
 
 DEFAULT_INGEST = IngestParams()
@@ -144,13 +147,18 @@ def tracking_log_ingest(
     spark: SparkSession, data_dir: str, params: IngestParams = DEFAULT_INGEST, root: str | None = None
 ) -> DataFrame:
     """Read the log folder recursively, drop redeliveries, tag late arrivals, write by event day."""
-    log = read_table(spark, data_dir, "tracking_log", recursive=True).dropDuplicates(["log_id"])
+    raw = read_table(spark, data_dir, "tracking_log", recursive=True)
     known = F.col("event_type").isin(*params.event_types)
-    replace_table(log.where(~known), output_path(spark, f"quarantine/tracking_log/{_source_key(data_dir)}", root))
+    # Redeliveries are identical copies, so the type filter may run before the deduplication.
+    rejected = raw.where(~known).dropDuplicates(["log_id"])
+    replace_table(rejected, output_path(spark, f"quarantine/tracking_log/{_source_key(data_dir)}", root))
     event_day = local_day(F.col("time_created"), params.lending.offset_hours)
     arrival = F.to_date(F.col("dt"), "yyyyMMdd")
-    clean = log.where(known).select(
+    clean = raw.where(known).dropDuplicates(["log_id"]).select(
         *TRACKING_LOG.fieldNames(), event_day.alias("event_day"), (arrival > event_day).alias("late")
     )
-    overwrite_touched_partitions(clean, output_path(spark, f"tracking_log_by_day/{_source_key(data_dir)}", root), ["event_day"])
+    # One shuffle places each day's rows in ``files_per_day`` tasks, so a day is a few files, not one per task.
+    salt = F.pmod(F.xxhash64("log_id"), F.lit(params.files_per_day))
+    laid_out = clean.repartition("event_day", salt)
+    overwrite_touched_partitions(laid_out, output_path(spark, f"tracking_log_by_day/{_source_key(data_dir)}", root), ["event_day"])
     return clean
