@@ -23,9 +23,14 @@ def zero_rate() -> F.Column:
     return F.lit(0).cast(T.DecimalType(18, 8))
 
 
-def loan_fees(inp: LendingInputs) -> DataFrame:
+ECON_COLUMNS = ["account_id", "score_set", "score", "rule_hits", "total_credits", "origin_terms",
+                "funding_provider", "principal", *FEE_COLUMNS]
+
+
+def loan_fees(inp: LendingInputs, loans: DataFrame | None = None) -> DataFrame:
     """First loans with the order's fee total and the totals of valid instalments 1 and 2."""
-    loans = inp.first_loans(["account_id", "funding_provider", "origin_terms", "principal", *FEE_COLUMNS])
+    if loans is None:
+        loans = inp.first_loans(["account_id", "funding_provider", "origin_terms", "principal", *FEE_COLUMNS])
     loans = loans.select(
         F.col("id").alias("order_id"), "account_id", "funding_provider", "origin_terms", "principal",
         money(fee_total()).alias("all_fee"),
@@ -132,33 +137,51 @@ def _r4(c: F.Column) -> F.Column:
     return round_half_up(c, 4)
 
 
-def revenue(inp: LendingInputs) -> DataFrame:
-    """Per first loan: gross and risk-adjusted own-funded fees, risk-adjusted interest, risk cost."""
-    loans = inp.first_loans([*LOSS_INPUT_COLUMNS, "funding_provider", "principal", "service_fee",
-                             "guarantee_fee", "interest"])
-    risk = loss_rates_of_first_loans(inp, loans).select("order_id", "risk")
-    rows = loans.join(risk, loans["id"] == risk["order_id"], "left")
+def loan_measures(inp: LendingInputs, loans: DataFrame | None = None) -> DataFrame:
+    """Every loan-side measure of each first loan, from one pass over the first loans.
+
+    The loans, their loss rates and their instalment fees are each derived
+    once and joined on the order id, so the order snapshot is read and
+    deduplicated once however many measures a report needs.
+    """
+    p = inp.p
+    if loans is None:
+        loans = inp.first_loans(ECON_COLUMNS)
+    rates = loss_rates_of_first_loans(inp, loans).select("order_id", "risk", "mob2", "mob3")
+    fees = loan_fees(inp, loans).select("order_id", "all_fee", "fee_1", "fee_2")
+    rows = loans.select(F.col("id").alias("order_id"), *ECON_COLUMNS).join(rates, "order_id", "left").join(
+        fees, "order_id", "left"
+    )
     own = F.coalesce(inp.own_funded(), F.lit(False))
+    partner = F.col("funding_provider").isNotNull() & ~own
     keep = 1 - F.col("risk")
     zero = F.lit(0).cast(T.DecimalType(18, 2))
+    f1, f2, total = F.col("fee_1"), F.col("fee_2"), F.col("all_fee")
+    income = (1 - F.col("mob2")) * f1 + (1 - F.col("mob3")) * f2 + (1 - F.col("risk")) * (total - f1 - f2)
     return rows.select(
-        F.col("id").alias("order_id"),
+        "order_id",
+        "account_id",
         _r4(F.when(own, F.col("service_fee")).otherwise(zero)).alias("gross_service_fee"),
         _r4(F.when(own, keep * F.col("service_fee")).otherwise(zero)).alias("service_net"),
         _r4(F.when(own, keep * F.col("guarantee_fee")).otherwise(zero)).alias("guarantee_net"),
         _r4(keep * F.col("interest")).alias("interest_net"),
         _r4(F.col("risk") * F.col("principal")).alias("risk_cost"),
+        partner.alias("partner_funded"),
+        F.when(partner, _r4(income)).alias("income"),
+        funding_cost_of(p).alias("cost"),
+    )
+
+
+def revenue(inp: LendingInputs) -> DataFrame:
+    """Per first loan: gross and risk-adjusted own-funded fees, risk-adjusted interest, risk cost."""
+    return loan_measures(inp).select(
+        "order_id", "gross_service_fee", "service_net", "guarantee_net", "interest_net", "risk_cost"
     )
 
 
 def partner_income(inp: LendingInputs) -> DataFrame:
     """Per partner-funded first loan: fee income expected after mob2, mob3 and lifetime loss."""
-    fees = loan_fees(inp).where(F.col("funding_provider").isNotNull() & ~inp.own_funded())
-    rates = loss_rates_of_first_loans(inp).select("order_id", "risk", "mob2", "mob3")
-    rows = fees.join(rates, "order_id", "left")
-    f1, f2, total = F.col("fee_1"), F.col("fee_2"), F.col("all_fee")
-    income = (1 - F.col("mob2")) * f1 + (1 - F.col("mob3")) * f2 + (1 - F.col("risk")) * (total - f1 - f2)
-    return rows.select("order_id", _r4(income).alias("income"))
+    return loan_measures(inp).where(F.col("partner_funded")).select("order_id", "income")
 
 
 def _rate_by_term(rates: tuple) -> F.Column:
@@ -169,10 +192,8 @@ def _rate_by_term(rates: tuple) -> F.Column:
     return expr
 
 
-def funding_costs(inp: LendingInputs) -> DataFrame:
-    """Per first loan: principal times the funding rate of its source and original term."""
-    p = inp.p
-    loans = inp.first_loans(["funding_provider", "origin_terms", "principal"])
+def funding_cost_of(p: LendingParams) -> F.Column:
+    """Principal times the funding rate of the loan's source and original term (0 otherwise)."""
     provider = F.col("funding_provider")
     zero = F.lit(0).cast(T.DecimalType(18, 5))
     rate_col = (
@@ -181,21 +202,20 @@ def funding_costs(inp: LendingInputs) -> DataFrame:
         .otherwise(F.coalesce(_rate_by_term(p.partner_funding_rates), zero))
     )
     principal = F.coalesce(F.col("principal"), F.lit(0).cast(T.DecimalType(18, 2)))
-    return loans.select(
-        F.col("id").alias("order_id"), (principal * rate_col).cast(T.DecimalType(18, 5)).alias("cost")
-    )
+    return (principal * rate_col).cast(T.DecimalType(18, 5))
+
+
+def funding_costs(inp: LendingInputs) -> DataFrame:
+    """Per first loan: principal times the funding rate of its source and original term."""
+    loans = inp.first_loans(["funding_provider", "origin_terms", "principal"])
+    return loans.select(F.col("id").alias("order_id"), funding_cost_of(inp.p).alias("cost"))
 
 
 def unit_economics(inp: LendingInputs, cohorts: DataFrame | None = None) -> DataFrame:
     """Per registration cohort: summed revenue, partner income, risk cost and funding cost."""
     if cohorts is None:
         cohorts = acq.registrations(inp)
-    loans = inp.first_loans(["account_id"]).select(F.col("id").alias("order_id"), "account_id")
-    per_loan = (
-        loans.join(revenue(inp), "order_id", "left")
-        .join(partner_income(inp), "order_id", "left")
-        .join(funding_costs(inp), "order_id", "left")
-    )
+    per_loan = loan_measures(inp)
     rows = cohorts.select("account_id", *acq.COHORT_KEYS).join(per_loan, "account_id", "left")
     z4 = F.lit(0).cast(T.DecimalType(18, 4))
     z5 = F.lit(0).cast(T.DecimalType(18, 5))
