@@ -149,6 +149,7 @@ def vintage(inp: LendingInputs) -> DataFrame:
     inst = inp.valid_instalments.select(
         "order_id", "instalment_no", "principal", "extension_times",
         *[f"overdue_principal_{k}" for k in (1, 3, 7, 16, 31)], unpaid_at(31).alias("_unpaid"),
+        F.exists("overdue_log", lambda e: e["overdue_days"] == 31).alias("_overdue_31"),
     )
     rows = orders.join(inst, "order_id")
     not_extended = F.col("extension_times") == 0
@@ -163,7 +164,7 @@ def vintage(inp: LendingInputs) -> DataFrame:
         money(F.sum("order_principal")).alias("order_principal"),
         money(F.sum(F.coalesce("_unpaid", F.lit(0)))).alias("unpaid_31"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("_unpaid").isNotNull()).alias("n_overdue"),
+        F.count_if(F.col("_overdue_31")).alias("n_overdue"),
     )
     ratio = F.when(F.col("order_principal") == 0, F.lit(None)).otherwise(
         round_half_up(F.col("unpaid_31") / F.col("order_principal"), 6)
