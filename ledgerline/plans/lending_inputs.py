@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.timefn import dt_text, local_day
 from ledgerline.operators.relational import bounded_broadcast, latest_per_key
 from ledgerline.sources.schemas import FEE_COLUMNS
+from ledgerline.sources.sinks import cut_lineage
 from ledgerline.sources.tables import read_table
 
 
@@ -81,8 +82,12 @@ class LendingInputs:
         self._kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Persist a frame that several parts of one job reuse; ``release`` drops it."""
-        df = df.persist()
+        """Materialise a frame that several parts of one job reuse.
+
+        The frame is written to the shared checkpoint folder, so the parts
+        read it from storage and a lost executor costs no recomputation.
+        """
+        df = cut_lineage(df)
         self._kept.append(df)
         return df
 

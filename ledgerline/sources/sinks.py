@@ -79,3 +79,17 @@ def csv_export(df: DataFrame, path: str, headers: Sequence[str]) -> None:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+
+    A job that reuses an intermediate result reads it back from shared
+    storage, so losing an executor does not force the whole lineage to be
+    recomputed. The folder is the one the cluster names in
+    ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
