@@ -7,6 +7,7 @@ warehouse folder. Both are shared storage on a cluster.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,15 +82,15 @@ def csv_export(df: DataFrame, path: str, headers: Sequence[str]) -> None:
     )
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+def cut_lineage(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a table under the shared checkpoint folder and continue from the written copy.
 
     A job that reuses an intermediate result reads it back from shared
-    storage, so losing an executor does not force the whole lineage to be
-    recomputed. The folder is the one the cluster names in
-    ``spark.checkpoint.dir``.
+    storage as Parquet (one computation, columnar reads), so losing an
+    executor does not force the lineage to be recomputed. Each call writes
+    a new folder ``<spark.checkpoint.dir>/ledgerline/<name>-<uuid>``.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
