@@ -44,11 +44,13 @@ def web_category(p: LendingParams) -> F.Column:
     return F.when(sem, "SEM_H5").when(F.col("ads_type") == p.feed_ads_type, "信息流").otherwise("H5")
 
 
-def classified_app_activations(inp: LendingInputs, recursive: bool = False, run_day_cut: bool = True) -> DataFrame:
+def classified_app_activations(
+    inp: LendingInputs, recursive: bool = False, run_day_cut: bool = True, dedupe: bool = True
+) -> DataFrame:
     """App activations with a channel and a first access, classified; up to the run day unless ``run_day_cut`` is off."""
     p = inp.p
     acts = inp.log(
-        "app_activation", ["ad_id", "channel", "sdk_type", "time_created", "time_first_access"], recursive
+        "app_activation", ["ad_id", "channel", "sdk_type", "time_created", "time_first_access"], recursive, dedupe
     )
     keep = F.col("channel").isNotNull() & F.col("time_first_access").isNotNull() & inp.known_sdk()
     if run_day_cut:
@@ -67,7 +69,8 @@ def classified_app_activations(inp: LendingInputs, recursive: bool = False, run_
 def latest_web_signups(inp: LendingInputs, recursive: bool = False) -> DataFrame:
     """Per phone number, the latest eligible web sign-up with its campaign's channel and category."""
     p = inp.p
-    web = inp.log("web_signup", ["mobile", "sdk_type", "act_id", "time_updated"], recursive)
+    # Identical redelivered copies collapse in the newest-per-phone step, so no separate deduplication.
+    web = inp.log("web_signup", ["mobile", "sdk_type", "act_id", "time_updated"], recursive, dedupe=False)
     web = web.where((inp.day("time_updated") <= F.lit(p.run_day)) & inp.known_sdk())
     latest = latest_per_key(web, ["mobile"], ["time_updated", "log_id"])
     joined = latest.join(inp.campaigns, latest["act_id"] == inp.campaigns["id"], "left")
@@ -85,8 +88,9 @@ def latest_web_signups(inp: LendingInputs, recursive: bool = False) -> DataFrame
 def channel_categories(inp: LendingInputs) -> DataFrame:
     """One first-level category per channel seen in app activations or web sign-ups."""
     p = inp.p
+    # Only the distinct (channel, category) pairs matter, so redelivered copies need no deduplication.
     seen = (
-        classified_app_activations(inp)
+        classified_app_activations(inp, dedupe=False)
         .select("channel", "category")
         .unionByName(latest_web_signups(inp).select("channel", "category"))
         .where(F.col("channel").isNotNull())

@@ -143,10 +143,16 @@ class LendingInputs:
     def accounts(self) -> DataFrame:
         return self.table("loan_accounts")
 
-    def log(self, event_type: str, columns: list[str], recursive: bool = False) -> DataFrame:
-        """Events of one type, once per ``log_id`` (redeliveries are identical copies)."""
+    def log(self, event_type: str, columns: list[str], recursive: bool = False, dedupe: bool = True) -> DataFrame:
+        """Events of one type, once per ``log_id`` (redeliveries are identical copies).
+
+        ``dedupe=False`` skips the shuffle for callers whose result does not
+        change when an identical copy appears twice (set-like or
+        newest-per-key uses).
+        """
         df = self.table("tracking_log", recursive=recursive).where(F.col("event_type") == event_type)
-        return df.select("log_id", *[c for c in columns if c != "log_id"]).dropDuplicates(["log_id"])
+        df = df.select("log_id", *[c for c in columns if c != "log_id"])
+        return df.dropDuplicates(["log_id"]) if dedupe else df
 
     @cached_property
     def campaigns(self) -> DataFrame:
