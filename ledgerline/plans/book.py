@@ -147,6 +147,12 @@ def book_states(contracts: DataFrame, p: BookParams = DEFAULT_BOOK) -> DataFrame
     )
 
 
+def select_book(contracts: DataFrame, types=PRODUCT_TYPES, fields=None) -> DataFrame:
+    """The contracts of the given product types, narrowed to ``fields`` when given."""
+    rows = contracts.where(F.col("option_type").isin(*types))
+    return rows if fields is None else rows.select(*fields)
+
+
 def accepted_book(contracts: DataFrame, p: BookParams = DEFAULT_BOOK) -> DataFrame:
     return contracts.where(~(is_live(p.as_of) & ~known_type()))
 
@@ -805,7 +811,7 @@ def book_valuation_report(
     spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK, root: str | None = None
 ) -> DataFrame:
     """Load the book, reconcile the roll-up with the report, export both CSV files, return the reconciliation."""
-    contracts = _book(spark, data_dir).where(F.col("option_type").isin(*params.product_types))
+    contracts = select_book(_book(spark, data_dir), params.product_types)
     rec = reconciliation(contracts, params.tolerance).drop("option_type")
     csv_export(rec, output_path(spark, "book_valuation/reconciliation_csv", root), RECONCILE_HEADERS)
     report = trade_report_of(contracts)

@@ -42,3 +42,12 @@ def log_after(spark: SparkSession, data_dir: str, name: str, after: str | None =
     if after is not None:
         df = df.where(F.col("dt") > F.lit(after))
     return df
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+    """Read a CSV export of a flat input table (closing quotes, the calendar) with its declared schema.
+
+    Malformed fields become NULL (permissive mode) and are left to the
+    job's own quarantine rules.
+    """
+    return spark.read.schema(TABLES[name]).option("header", header).option("mode", "PERMISSIVE").csv(path)

@@ -109,3 +109,14 @@ def test_settlement_ratio_and_maturity_zero(spark):
     rows = {r.contract_id: r for r in book.settlement_ratio_rows(df).collect()}
     assert rows["A1"].ratio == pytest.approx((90 + 4) / 365)
     assert rows["A0"].ratio is None
+
+
+def test_quotes_read_from_csv_with_declared_types(spark, tmp_path):
+    # A made-up two-line quote export; the second line has an unreadable price.
+    path = tmp_path / "quotes.csv"
+    path.write_text("code,day,price,sigma,r,dividend,revision\nX.IX,2021-03-31,10.5,0.2,0.03,0.0,0\nX.IX,2021-03-30,bad,0.2,0.03,0.0,1\n")
+    from ledgerline.sources.tables import read_csv_table
+
+    rows = sorted(read_csv_table(spark, str(path), "market_quotes").collect(), key=lambda r: r.day)
+    assert rows[1].price == 10.5 and rows[1].day == date(2021, 3, 31)
+    assert rows[0].price is None
