@@ -17,20 +17,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimension sides up to this many rows are broadcast; larger ones are joined
-# with a shuffle (and left to adaptive execution).
+# Dimension sides are broadcast only when both bounds hold: at most this many
+# rows, and at most this many bytes estimated from the row count and the
+# schema's per-row size. Larger sides are joined with a shuffle, and adaptive
+# execution handles skew.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is provably small.
 
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows);
-    beyond the bound the frame is returned as is and joins shuffle.
+    The check runs a bounded count (it stops after ``max_rows + 1`` rows)
+    and multiplies it by the schema's estimated row width; beyond either
+    bound the frame is returned as is and joins shuffle.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= max_rows and n * estimated_row_bytes(df.schema) <= max_bytes else df
+
+
+# Assumed number of elements of an array or map column when estimating sizes.
+COLLECTION_ELEMENTS = 32
+
+
+def estimated_row_bytes(dtype: T.DataType) -> int:
+    """A generous per-row size estimate of a type (strings 64 bytes, collections 32 elements)."""
+    if isinstance(dtype, T.StructType):
+        return sum(estimated_row_bytes(f.dataType) for f in dtype.fields) + 8
+    if isinstance(dtype, T.ArrayType):
+        return COLLECTION_ELEMENTS * estimated_row_bytes(dtype.elementType) + 16
+    if isinstance(dtype, T.MapType):
+        return COLLECTION_ELEMENTS * (estimated_row_bytes(dtype.keyType) + estimated_row_bytes(dtype.valueType)) + 16
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 64
+    if isinstance(dtype, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dtype, (T.ShortType,)):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    return 8
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

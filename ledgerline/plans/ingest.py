@@ -39,9 +39,6 @@ class IngestParams:
     statuses: tuple = ORDER_STATUSES
     terms: tuple = ORDER_TERMS
     event_types: tuple = EVENT_TYPES
-    # Files written per event day; raise it so that one day's share of the
-    # log stays near the target file size at large scale.
-    files_per_day: int = 1
 
 
 DEFAULT_INGEST = IngestParams()
@@ -157,8 +154,8 @@ def tracking_log_ingest(
     clean = raw.where(known).dropDuplicates(["log_id"]).select(
         *TRACKING_LOG.fieldNames(), event_day.alias("event_day"), (arrival > event_day).alias("late")
     )
-    # One shuffle places each day's rows in ``files_per_day`` tasks, so a day is a few files, not one per task.
-    salt = F.pmod(F.xxhash64("log_id"), F.lit(params.files_per_day))
-    laid_out = clean.repartition("event_day", salt)
+    # Rebalancing on the day lets adaptive execution split a hot day over several tasks and merge
+    # small days, so each day is written as a few files of sensible size.
+    laid_out = clean.hint("rebalance", "event_day")
     overwrite_touched_partitions(laid_out, output_path(spark, f"tracking_log_by_day/{_source_key(data_dir)}", root), ["event_day"])
     return clean
