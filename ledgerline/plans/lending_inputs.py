@@ -136,8 +136,20 @@ class LendingInputs:
     @cached_property
     def valid_instalments(self) -> DataFrame:
         """Instalments in progress or cleared, once per id (copies of an id are identical)."""
+        return self.valid_instalments_where(None)
+
+    def valid_instalments_where(self, cond) -> DataFrame:
+        """Valid instalments meeting ``cond``, once per id, hash-partitioned by order.
+
+        Copies of an id are identical, so ``cond`` is applied before the
+        deduplication. One shuffle on ``order_id`` serves the deduplication
+        (an id belongs to one order), the per-order aggregates and the joins
+        to orders that follow, instead of one shuffle for each.
+        """
         inst = self.table("instalments").where(F.col("status").isin(*self.p.valid_instalment_statuses))
-        return inst.dropDuplicates(["id"])
+        if cond is not None:
+            inst = inst.where(cond)
+        return inst.repartition("order_id").dropDuplicates(["order_id", "id"])
 
     @cached_property
     def accounts(self) -> DataFrame:

@@ -35,7 +35,7 @@ def loan_fees(inp: LendingInputs, loans: DataFrame | None = None) -> DataFrame:
         F.col("id").alias("order_id"), "account_id", "funding_provider", "origin_terms", "principal",
         money(fee_total()).alias("all_fee"),
     )
-    inst = inp.valid_instalments.where(F.col("instalment_no").isin(1, 2)).select(
+    inst = inp.valid_instalments_where(F.col("instalment_no").isin(1, 2)).select(
         "order_id", "instalment_no", fee_total().alias("_fee")
     )
     per_order = inst.groupBy("order_id").agg(
