@@ -582,14 +582,12 @@ def trade_report_of(contracts: DataFrame) -> DataFrame:
     s0 = F.col("initial_s")
     null_d = F.lit(None).cast("double")
     null_s = F.lit(None).cast("string")
-    labels = F.create_map(*[x for k, v in PRODUCT_LABELS for x in (F.lit(k), F.lit(v))])
     return contracts.select(
         "id",
         "contract_id",
         "counter_party",
         "contract_type",
         "option_type",
-        labels[F.col("option_type")].alias("product_label"),
         "code",
         "not_amt",
         "maturity",
@@ -609,7 +607,8 @@ def trade_report_of(contracts: DataFrame) -> DataFrame:
         (F.col("actual_not_amt") * F.col("minimum_premium") * F.col("p_ratio")).alias("minimum_premium_amount"),
         null_d.alias("front_premium"),
         "actual_not_amt",
-        *[c for c in rollup_columns()[:2]],
+        _mark_sum("premium", "value").alias("actual_premium_amount"),
+        _mark_sum("exercise_fee", "value").alias("exercise_fee"),
         null_d.alias("max_payment"),
         null_d.alias("intrinsic_value"),
         _mark_sum("option", "value").alias("market_value"),
