@@ -1,4 +1,4 @@
-"""Reports without reference SQL: composition, round trips and consistency with their parts."""
+"""Reports without checking SQL: composition, round trips and consistency with their parts."""
 
 from __future__ import annotations
 
