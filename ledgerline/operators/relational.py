@@ -34,10 +34,21 @@ def bounded_broadcast(
 
     The check runs a bounded count (it stops after ``max_rows + 1`` rows)
     and multiplies it by the schema's estimated row width; beyond either
-    bound the frame is returned as is and joins shuffle.
+    bound the frame is returned as is and joins shuffle. The answer is
+    remembered per session and plan, so it is probed once per dimension.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows and n * estimated_row_bytes(df.schema) <= max_bytes else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
+    small = _PROBED.get(key)
+    if small is None:
+        n = df.limit(max_rows + 1).count()
+        small = n <= max_rows and n * estimated_row_bytes(df.schema) <= max_bytes
+        _PROBED[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Size probes already run in this process, by session and plan: a job that
+# reads the same dimension again reuses the answer instead of counting again.
+_PROBED: dict = {}
 
 
 # Assumed number of elements of an array or map column when estimating sizes.
