@@ -32,38 +32,50 @@ EXPERIMENT_AFTER = date(2020, 8, 20)
 POPULATION_STATUSES = ("R", "C")
 
 
-def offers_for_orders(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:
-    """Per booked order since ``since``: each distinct term of the account's latest offer batch."""
+# Order columns the offer reports read; one column set lets both reads share one scan and shuffle.
+ORDER_COLUMNS = ["account_id", "status", "time_created", "time_payout", "terms", "principal", "total_credits",
+                 "funding_provider"]
+
+
+def _offered_terms(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:
+    """Booked orders since ``since``, one row per distinct term of the account's latest offer batch.
+
+    Rows carry the order columns the offer reports need, so the reports
+    read and deduplicate the order snapshot once.
+    """
     p = inp.p
     start_ms = local_midnight_ms(since, p.offset_hours)
-    orders = inp.current_orders(["account_id", "status", "time_created", "total_credits", "funding_provider"])
+    orders = inp.current_orders(ORDER_COLUMNS)
     orders = orders.where(F.col("status").isin(*p.booked_statuses) & (F.col("time_created") >= start_ms)).select(
         F.col("id").alias("order_id"), "account_id", F.col("time_created").alias("order_created"),
-        "total_credits", "funding_provider",
+        "total_credits", "funding_provider", "time_payout", "terms", "principal",
     )
     products = bounded_broadcast(inp.fee_products.select(F.col("id").alias("candidate_id"), F.col("terms").alias("term")))
-    offers = inp.log("offer", ["loan_account_id", "candidate_id", "time_created"])
+    # Only distinct offer times and terms are used, so redelivered copies need no deduplication.
+    offers = inp.log("offer", ["loan_account_id", "candidate_id", "time_created"], dedupe=False)
     offers = offers.where(F.col("time_created") >= start_ms).join(products, "candidate_id").select(
         F.col("loan_account_id").alias("account_id"), F.col("time_created").alias("offer_time"), "term"
     )
     matched = asof_latest_time(orders, offers, "account_id", "order_created", "offer_time", DAY_MS, "offer_time")
     batch = offers.select("account_id", "offer_time", "term").distinct()
-    rows = matched.join(batch, ["account_id", "offer_time"], "left")
-    return rows.select("order_id", "account_id", "order_created", "offer_time", "term", "total_credits",
-                       "funding_provider").distinct()
+    return matched.join(batch, ["account_id", "offer_time"], "left").distinct()
+
+
+def offers_for_orders(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:
+    """Per booked order since ``since``: each distinct term of the account's latest offer batch."""
+    return _offered_terms(inp, since).select(
+        "order_id", "account_id", "order_created", "offer_time", "term", "total_credits", "funding_provider"
+    )
 
 
 def availability(inp: LendingInputs) -> DataFrame:
     """Per booked order paid out from 2020 to the run day: whether terms 1, 3, 6 and 12 were offered."""
     p = inp.p
-    offered = offers_for_orders(inp)
-    flags = any_flags(offered, ["order_id"], "term", OFFERED_TERMS, "offered_")
-    orders = inp.current_orders(["time_payout", "terms", "principal", "total_credits", "funding_provider"])
-    orders = orders.select(
-        F.col("id").alias("order_id"), inp.day("time_payout").alias("payout_day"), "terms", "principal",
-        "total_credits", "funding_provider",
-    ).where((F.col("payout_day") >= F.lit(OFFERS_FROM)) & (F.col("payout_day") <= F.lit(p.run_day)))
-    return orders.join(flags, "order_id")
+    offered = _offered_terms(inp).withColumn("payout_day", inp.day("time_payout")).where(
+        (F.col("payout_day") >= F.lit(OFFERS_FROM)) & (F.col("payout_day") <= F.lit(p.run_day))
+    )
+    order_cols = ["order_id", "payout_day", "terms", "principal", "total_credits", "funding_provider"]
+    return any_flags(offered, order_cols, "term", OFFERED_TERMS, "offered_")
 
 
 def lock_class() -> F.Column:
