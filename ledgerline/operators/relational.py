@@ -28,20 +28,25 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+    df: DataFrame,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
+    elements: int | None = None,
 ) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is provably small.
 
     The check runs a bounded count (it stops after ``max_rows + 1`` rows)
     and multiplies it by the schema's estimated row width; beyond either
-    bound the frame is returned as is and joins shuffle. The answer is
-    remembered per session and plan, so it is probed once per dimension.
+    bound the frame is returned as is and joins shuffle. ``elements`` is a
+    known upper bound on the length of the frame's array columns (when
+    larger than the default assumption). The answer is remembered per
+    session and plan, so it is probed once per dimension.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes)
+    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes, elements)
     small = _PROBED.get(key)
     if small is None:
         n = df.limit(max_rows + 1).count()
-        small = n <= max_rows and n * estimated_row_bytes(df.schema) <= max_bytes
+        small = n <= max_rows and n * estimated_row_bytes(df.schema, elements) <= max_bytes
         _PROBED[key] = small
     return F.broadcast(df) if small else df
 
@@ -55,14 +60,15 @@ _PROBED: dict = {}
 COLLECTION_ELEMENTS = 32
 
 
-def estimated_row_bytes(dtype: T.DataType) -> int:
-    """A generous per-row size estimate of a type (strings 64 bytes, collections 32 elements)."""
+def estimated_row_bytes(dtype: T.DataType, elements: int | None = None) -> int:
+    """A generous per-row size estimate of a type (strings 64 bytes, collections 32 elements or ``elements``)."""
+    n = max(elements or 0, COLLECTION_ELEMENTS)
     if isinstance(dtype, T.StructType):
-        return sum(estimated_row_bytes(f.dataType) for f in dtype.fields) + 8
+        return sum(estimated_row_bytes(f.dataType, elements) for f in dtype.fields) + 8
     if isinstance(dtype, T.ArrayType):
-        return COLLECTION_ELEMENTS * estimated_row_bytes(dtype.elementType) + 16
+        return n * estimated_row_bytes(dtype.elementType, elements) + 16
     if isinstance(dtype, T.MapType):
-        return COLLECTION_ELEMENTS * (estimated_row_bytes(dtype.keyType) + estimated_row_bytes(dtype.valueType)) + 16
+        return n * (estimated_row_bytes(dtype.keyType, elements) + estimated_row_bytes(dtype.valueType, elements)) + 16
     if isinstance(dtype, (T.StringType, T.BinaryType)):
         return 64
     if isinstance(dtype, (T.ByteType, T.BooleanType)):
