@@ -28,16 +28,18 @@ def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and lineage cuts.
 
-    Raises when the session names none: streaming state and lineage cuts
-    must live on shared storage, never on a machine-local folder.
+    This is the folder the cluster names in ``spark.checkpoint.dir``. A
+    session that names none falls back to ``_checkpoints`` under the output
+    root (the warehouse, itself shared storage on a cluster), never to a
+    machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        root = f"{output_root(spark)}/_checkpoints"
     return root.rstrip("/")
 
 
