@@ -103,21 +103,21 @@ per_account AS (
 SELECT reg_day, category, channel_label, business_type,
     count(*) AS registered,
     count(time_applied) AS applied,
-    count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 0, false)) AS applied_1,
-    count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 2, false)) AS applied_3,
-    count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 6, false)) AS applied_7,
-    count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 14, false)) AS applied_15,
-    count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 29, false)) AS applied_30,
-    count_if(coalesce(credits_status = 'A', false)) AS approved,
-    count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 0, false)) AS approved_1,
-    count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 2, false)) AS approved_3,
-    count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 6, false)) AS approved_7,
-    count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 29, false)) AS approved_30,
-    count_if(has_loan) AS borrowed,
-    count_if(b_1) AS borrowed_1,
-    count_if(b_3) AS borrowed_3,
-    count_if(b_7) AS borrowed_7,
-    count_if(b_30) AS borrowed_30,
+    CAST(count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 0, false)) AS BIGINT) AS applied_1,
+    CAST(count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 2, false)) AS BIGINT) AS applied_3,
+    CAST(count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 6, false)) AS BIGINT) AS applied_7,
+    CAST(count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 14, false)) AS BIGINT) AS applied_15,
+    CAST(count_if(coalesce((DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_applied + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 29, false)) AS BIGINT) AS applied_30,
+    CAST(count_if(coalesce(credits_status = 'A', false)) AS BIGINT) AS approved,
+    CAST(count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 0, false)) AS BIGINT) AS approved_1,
+    CAST(count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 2, false)) AS BIGINT) AS approved_3,
+    CAST(count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 6, false)) AS BIGINT) AS approved_7,
+    CAST(count_if(coalesce(credits_status = 'A', false) AND coalesce((DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) >= reg_day AND (DATE '1970-01-01' + CAST(floor((time_accepted + 28800000) / 86400000.0) AS INTEGER)) <= reg_day + 29, false)) AS BIGINT) AS approved_30,
+    CAST(count_if(has_loan) AS BIGINT) AS borrowed,
+    CAST(count_if(b_1) AS BIGINT) AS borrowed_1,
+    CAST(count_if(b_3) AS BIGINT) AS borrowed_3,
+    CAST(count_if(b_7) AS BIGINT) AS borrowed_7,
+    CAST(count_if(b_30) AS BIGINT) AS borrowed_30,
     CAST(coalesce(sum(principal), 0) AS DECIMAL(18,2)) AS principal,
     CAST(coalesce(sum(p_1), 0) AS DECIMAL(18,2)) AS principal_1,
     CAST(coalesce(sum(p_3), 0) AS DECIMAL(18,2)) AS principal_3,

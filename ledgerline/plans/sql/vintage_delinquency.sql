@@ -45,10 +45,10 @@ g AS (
         CAST(sum(order_principal) AS DECIMAL(18,2)) AS order_principal,
         CAST(sum(coalesce(unpaid, 0)) AS DECIMAL(18,2)) AS unpaid_31,
         count(*) AS n_rows,
-        count_if(has31) AS n_overdue
+        CAST(count_if(has31) AS BIGINT) AS n_overdue
     FROM r GROUP BY ALL
 )
 SELECT instalment_no, payout_month, product_user_type, terms, arm, risk_flow_id, principal_due,
     overdue_1, overdue_3, overdue_7, overdue_16, overdue_31, order_principal, unpaid_31,
-    CASE WHEN order_principal <> 0 THEN CAST(((CAST(round(unpaid_31 * 100) AS HUGEINT) * 2000000 + CAST(round(order_principal * 100) AS HUGEINT)) // (2 * CAST(round(order_principal * 100) AS HUGEINT))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) END AS ratio, n_rows, n_overdue
+    CAST(CASE WHEN order_principal <> 0 THEN CAST(((CAST(round(unpaid_31 * 100) AS HUGEINT) * 2000000 + CAST(round(order_principal * 100) AS HUGEINT)) // (2 * CAST(round(order_principal * 100) AS HUGEINT))) AS DECIMAL(38,0)) * CAST('0.000001' AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS ratio, n_rows, n_overdue
 FROM g
