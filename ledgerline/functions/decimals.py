@@ -29,10 +29,12 @@ def null_sum(cols: Iterable) -> Column:
 
 
 def money(c) -> Column:
+    """Cast to the money type, decimal(18,2)."""
     return _col(c).cast(T.DecimalType(18, 2))
 
 
 def rate(c) -> Column:
+    """Cast to the rate type, decimal(18,8)."""
     return _col(c).cast(T.DecimalType(18, 8))
 
 

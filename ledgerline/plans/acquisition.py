@@ -285,32 +285,39 @@ def cost_per_activation(inp: LendingInputs) -> DataFrame:
 
 
 def app_channel_classify(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each qualifying app activation up to the run day with its local day, category and app."""
     return classified_app_activations(LendingInputs(spark, data_dir, params))
 
 
 def web_last_touch(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per phone number, the newest eligible web sign-up with its campaign's channel and category."""
     return latest_web_signups(LendingInputs(spark, data_dir, params))
 
 
 def channel_category_map(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """One first-level category per channel, with the partner and forced-channel overrides."""
     return channel_categories(LendingInputs(spark, data_dir, params))
 
 
 def registration_attribution(
     spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Per loan account: registration day, attributed channel and label, business type and category."""
     return registrations(LendingInputs(spark, data_dir, params))
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Registered, applied, approved, borrowed and principal per registration cohort within day horizons."""
     return funnel(LendingInputs(spark, data_dir, params))
 
 
 def qualified_approvals(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Approvals with a known, non-default first limit per registration cohort, in total and by horizon."""
     return approvals_qualified(LendingInputs(spark, data_dir, params))
 
 
 def daily_funnel_totals(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """The day's total applications and approvals, repeated on every cohort row of that day."""
     return funnel_day_totals(funnel(LendingInputs(spark, data_dir, params)))
 
 
@@ -342,4 +349,5 @@ def channel_activation_report(
 def channel_cost_per_activation(
     spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS
 ) -> DataFrame:
+    """Spend beside activations per day, channel and app, with cost per activation."""
     return cost_per_activation(LendingInputs(spark, data_dir, params))

@@ -87,6 +87,7 @@ DEFAULT_BOOK = BookParams()
 
 
 def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract book with its declared schema."""
     return read_table(spark, data_dir, "contracts")
 
 
@@ -112,10 +113,12 @@ def is_live(as_of: date) -> Column:
 
 
 def is_settled(as_of: date) -> Column:
+    """Settled: ended on or before the valuation day."""
     return F.col("actual_end_date") <= F.lit(as_of)
 
 
 def known_type() -> Column:
+    """The product type is one of the book's 28 keys (exact match)."""
     return F.col("option_type").isin(*PRODUCT_TYPES)
 
 
@@ -154,6 +157,7 @@ def select_book(contracts: DataFrame, types=PRODUCT_TYPES, fields=None) -> DataF
 
 
 def accepted_book(contracts: DataFrame, p: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """The book without live contracts of an unknown product type."""
     return contracts.where(~(is_live(p.as_of) & ~known_type()))
 
 
@@ -389,6 +393,7 @@ def legs_of(
 
 
 def settlement_ratio_rows(contracts: DataFrame) -> DataFrame:
+    """One row per autocall observation date with its early-settlement ratio."""
     autocalls = contracts.where(F.col("option_type").isin(*AUTOCALL_TYPES))
     rows = autocalls.select(
         "contract_id",
@@ -433,10 +438,12 @@ def with_ordinal(df: DataFrame, calendar: DataFrame, day_col: str, out: str) ->
 
 
 def with_valuation_ordinal(df: DataFrame, calendar: DataFrame, as_of: date, out: str = "ord_a") -> DataFrame:
+    """Add the calendar's trading-day count of the valuation day."""
     return with_ordinal(df.withColumn("_as_of", F.lit(as_of)), calendar, "_as_of", out).drop("_as_of")
 
 
 def signed_years(contracts: DataFrame, calendar: DataFrame, p: BookParams) -> DataFrame:
+    """Trading-day years from the valuation day to expiry, negative when expiry is earlier."""
     live = contracts.where(is_live(p.as_of)).select("contract_id", "end_date")
     df = with_ordinal(with_valuation_ordinal(live, calendar, p.as_of), calendar, "end_date", "ord_end")
     base = (F.col("ord_end") - F.col("ord_a")).cast("double")
@@ -451,6 +458,7 @@ def _floor_zero(c: Column) -> Column:
 
 
 def inclusive_years(contracts: DataFrame, calendar: DataFrame, p: BookParams) -> DataFrame:
+    """Trading-day and calendar-day years to expiry counting both ends, floored at zero."""
     live = contracts.where(is_live(p.as_of)).select("contract_id", "end_date")
     df = with_ordinal(with_valuation_ordinal(live, calendar, p.as_of), calendar, "end_date", "ord_end")
     trading = (F.col("ord_end") - F.col("ord_a") + 1).cast("double") / F.lit(float(p.trading_days_per_year))
@@ -519,6 +527,7 @@ def schedule_rows(
 
 
 def schedule_of(contracts: DataFrame, calendar: DataFrame, quotes: DataFrame, p: BookParams) -> DataFrame:
+    """Remaining observations of live callable contracts (the contract-facing columns)."""
     rows = schedule_rows(contracts, calendar, quotes, p)
     return rows.select("contract_id", "k", "obs_date", "t", "gap", "accrual", "discount", "barrier")
 
@@ -533,6 +542,7 @@ def _mark_sum(category: str, field: str) -> Column:
 
 
 def rollup_columns() -> list[Column]:
+    """The twelve summed measures of the leg marks, as column expressions over one contract row."""
     cols = [_mark_sum("premium", "value").alias("premium"), _mark_sum("exercise_fee", "value").alias("exercise_fee")]
     cols += [_mark_sum("option", g).alias(g) for g in ("value", *GREEK_FIELDS)]
     return cols
@@ -643,6 +653,7 @@ RECONCILE_HEADERS = ("Contract ID", "Side") + tuple(
 
 
 def cashflow_calendar(contracts: DataFrame, as_of: date) -> DataFrame:
+    """Premium and exercise-fee cash flows per payment day and counterparty."""
     premium = premium_legs_of(contracts).select(
         "contract_id", "pay_date", F.col("amount").alias("_premium"), F.lit(None).cast("double").alias("_fee")
     )
@@ -661,6 +672,7 @@ def cashflow_calendar(contracts: DataFrame, as_of: date) -> DataFrame:
 
 
 def exposure_by_underlying(contracts: DataFrame, as_of: date) -> DataFrame:
+    """Live contract count, signed notional, cash delta and vega per underlying."""
     live = contracts.where(is_live(as_of))
     return (
         live.select(
@@ -680,6 +692,7 @@ def exposure_by_underlying(contracts: DataFrame, as_of: date) -> DataFrame:
 
 
 def exposure_by_counterparty(contracts: DataFrame, as_of: date) -> DataFrame:
+    """Live contract count, option value and premium amount per counterparty."""
     live = contracts.where(is_live(as_of))
     return (
         live.select("counter_party", _mark_sum("option", "value").alias("_value"), "premium_amount")
@@ -711,14 +724,17 @@ def _book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_legs(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """The premium cash leg of every contract."""
     return premium_legs_of(_book(spark, data_dir))
 
 
 def settled_legs(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Premium and exercise-fee legs of the settled contracts."""
     return settled_legs_of(_book(spark, data_dir), params.as_of)
 
 
 def vanilla_option_legs(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Option legs of live European and American calls and puts."""
     legs = option_legs_of(_book(spark, data_dir), params.as_of)
     legs = legs.where(F.col("option_type").isin("european_call", "european_put", "american_call", "american_put"))
     return legs.select(
@@ -734,6 +750,7 @@ def vanilla_option_legs(spark: SparkSession, data_dir: str, params: BookParams =
 
 
 def digital_option_legs(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Option legs of live European digitals and one-touch contracts."""
     legs = option_legs_of(_book(spark, data_dir), params.as_of)
     legs = legs.where(F.col("option_type").isin("digital_call", "digital_put", "one_touch_up", "one_touch_down"))
     touch = F.col("option_type").startswith("one_touch")
@@ -753,6 +770,7 @@ def digital_option_legs(spark: SparkSession, data_dir: str, params: BookParams =
 
 
 def spread_option_legs(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Option legs of live call and put spreads."""
     legs = option_legs_of(_book(spark, data_dir), params.as_of)
     legs = legs.where(F.col("option_type").isin("call_spread", "put_spread"))
     return legs.select(
@@ -768,41 +786,50 @@ def spread_option_legs(spark: SparkSession, data_dir: str, params: BookParams =
 
 
 def settlement_ratios(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Early-settlement ratio of each autocall observation date."""
     return settlement_ratio_rows(_book(spark, data_dir))
 
 
 def accrual_fixings(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Observation days of live range accruals with the closes known by the valuation day."""
     days = accrual_days(_book(spark, data_dir), read_calendar(spark, data_dir), params.as_of)
     return fixings_of(days, resolved_quotes(spark, data_dir), params.as_of)
 
 
 def contract_legs(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """The legs table of the accepted book: option, premium and exercise-fee legs."""
     contracts = _book(spark, data_dir)
     fixings = accrual_fixings(spark, data_dir, params)
     return legs_of(contracts, params.as_of, fixings)
 
 
 def signed_year_fraction(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Per live contract: signed trading-day year fraction from the valuation day to expiry."""
     return signed_years(_book(spark, data_dir), read_calendar(spark, data_dir), params)
 
 
 def inclusive_year_fraction(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Per live contract: inclusive trading-day and calendar-day year fractions to expiry."""
     return inclusive_years(_book(spark, data_dir), read_calendar(spark, data_dir), params)
 
 
 def remaining_schedule(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Per live callable contract: future observations with time, gap, accrual, discount and barrier."""
     return schedule_of(_book(spark, data_dir), read_calendar(spark, data_dir), resolved_quotes(spark, data_dir), params)
 
 
 def contract_risk_rollup(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Per contract: premium, exercise fee, value and nine Greeks summed from its leg marks."""
     return risk_rollup(_book(spark, data_dir))
 
 
 def valuation_reconcile(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Computed roll-up beside the daily report's figures for contracts on either side, with a tolerance flag."""
     return reconciliation(_book(spark, data_dir), params.tolerance).drop("option_type")
 
 
 def trade_report(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """The 54-field trade report of every contract."""
     return trade_report_of(_book(spark, data_dir))
 
 
@@ -828,12 +855,15 @@ def quote_ingest(
 
 
 def premium_cashflow_calendar(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Premium and exercise-fee cash flows of the book per payment day and counterparty."""
     return cashflow_calendar(_book(spark, data_dir), params.as_of)
 
 
 def underlying_exposure(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Per underlying: live contracts, signed notional, cash delta and vega of option legs."""
     return exposure_by_underlying(_book(spark, data_dir), params.as_of)
 
 
 def counterparty_exposure(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
+    """Per counterparty: live contracts, option value from leg marks and premium amount."""
     return exposure_by_counterparty(_book(spark, data_dir), params.as_of)

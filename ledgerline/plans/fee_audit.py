@@ -56,6 +56,7 @@ def parsed_products(products: DataFrame) -> DataFrame:
 
 
 def schedule_quarantine(products: DataFrame) -> DataFrame:
+    """Products whose fee schedule text does not parse, with a reason."""
     return parsed_products(products).where(F.col("schedule").isNull()).select(
         "id", "provider_id", "provider_code", "detailed_fee_rate_conf", F.lit("unparsable_schedule").alias("reason")
     )
@@ -92,6 +93,7 @@ def _matches(fee: F.Column, observed: str) -> F.Column:
 
 
 def reconcile(products: DataFrame, last: bool) -> DataFrame:
+    """First- or last-period fee totals checked against the observed production rates."""
     fees = period_fee(products, last)
     observed = products.select(F.col("id").alias("product_id"), *[f"observed_rate_{k}" for k in OBSERVED_TERMS])
     rows = fees.join(observed, "product_id")
@@ -118,6 +120,7 @@ def audit(products: DataFrame) -> DataFrame:
 
 
 def providers_configured(products: DataFrame, version: str) -> DataFrame:
+    """Distinct provider codes with any product in one version of the product table."""
     return (
         products.where((F.col("dt") == version) & F.col("provider_code").isNotNull())
         .select("provider_code")
@@ -178,22 +181,27 @@ def fee_schedule_flatten(
 
 
 def last_period_fee(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per enabled product: the non-interest fee total at its numerically last period."""
     return period_fee(_products(spark, data_dir, params), last=True)
 
 
 def first_period_fee(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per enabled product: the non-interest fee total at its first period."""
     return period_fee(_products(spark, data_dir, params), last=False)
 
 
 def reconcile_last_fee(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Last-period fee totals against the observed rates for terms 1, 3, 6 and 12."""
     return reconcile(_products(spark, data_dir, params), last=True)
 
 
 def reconcile_first_fee(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """First-period fee totals against the observed one-term rate."""
     return reconcile(_products(spark, data_dir, params), last=False)
 
 
 def configured_providers(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Distinct provider codes that have any configured product, enabled or not."""
     return providers_configured(_products(spark, data_dir, params), params.loss_version)
 
 
@@ -208,4 +216,5 @@ def fee_config_audit(
 
 
 def order_fee_conformance(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per booked order: compared and mismatching instalment fees against its product's schedule."""
     return conformance(LendingInputs(spark, data_dir, params))

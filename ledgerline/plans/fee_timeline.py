@@ -72,6 +72,7 @@ def rounded(rows: DataFrame, scale: int, overrides: dict | None = None, out_scal
 
 
 def fee_rates(base: DataFrame) -> DataFrame:
+    """Base rows with their nine rates rounded half-up to six places and the order time as a timestamp."""
     out = rounded(base, 6)
     return out.select(
         "order_id", "funding_provider", "product_user_type", "terms",
@@ -80,6 +81,7 @@ def fee_rates(base: DataFrame) -> DataFrame:
 
 
 def family_of() -> F.Column:
+    """IRR36 for user types I, X and M; APR36 for every other type, NULL included."""
     return F.when(F.col("product_user_type").isin(*IRR_USER_TYPES), "IRR36").otherwise("APR36")
 
 
@@ -93,11 +95,13 @@ def timeline(rows: DataFrame, group: str) -> DataFrame:
 
 
 def family_timeline(base: DataFrame) -> DataFrame:
+    """First and last use of each structure per provider and product family."""
     rows = rounded(base, 4, {"guarantee_service_fee_rate": 6}, out_scale=6).withColumn("family", family_of())
     return timeline(rows, "family")
 
 
 def product_timeline(base: DataFrame) -> DataFrame:
+    """First and last use of each structure per provider and raw user type."""
     return timeline(rounded(base, 4), "product_user_type")
 
 
@@ -128,22 +132,27 @@ def exemplars(base: DataFrame, irr: bool) -> DataFrame:
 
 
 def instalment_fee_rates(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per distinct valid instalment of booked partner orders: nine fee rates on the order principal."""
     return fee_rates(base_rows(LendingInputs(spark, data_dir, params)))
 
 
 def fee_timeline_by_family(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """First and last order time per provider, family, term, instalment and rounded rate vector."""
     return family_timeline(base_rows(LendingInputs(spark, data_dir, params)))
 
 
 def fee_timeline_by_product(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """First and last order time per provider, user type, term, instalment and rate vector."""
     return product_timeline(base_rows(LendingInputs(spark, data_dir, params)))
 
 
 def fee_exemplar_irr(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """An example order at the last use of each IRR-type fee structure, with its fee amounts."""
     return exemplars(base_rows(LendingInputs(spark, data_dir, params)), irr=True)
 
 
 def fee_exemplar_apr(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """An example order at the last use of each other user type's fee structure, with its fee amounts."""
     return exemplars(base_rows(LendingInputs(spark, data_dir, params)), irr=False)
 
 

@@ -102,6 +102,7 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version of a current-state order table, or None."""
     v = current_version(spark, root)
     if v is None:
         return None

@@ -22,6 +22,7 @@ from ledgerline.sources.sinks import output_path, replace_table
 
 
 def zero_rate() -> F.Column:
+    """A zero loss rate typed like the loss table's rates."""
     return F.lit(0).cast(T.DecimalType(18, 8))
 
 
@@ -332,34 +333,42 @@ def roi_report(inp: LendingInputs) -> DataFrame:
 
 
 def first_loan_fees(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per first loan: the order's nine fees and the fee totals of valid instalments 1 and 2."""
     return loan_fees(LendingInputs(spark, data_dir, params))
 
 
 def score_backfill(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per order: rule set and score, backfilled from the trace's best default-rule-set hit."""
     return backfilled_scores(LendingInputs(spark, data_dir, params))
 
 
 def loss_rate_lookup(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per first loan: risk, mob2 and mob3 from the banded loss table with era rule sets and fallbacks."""
     return loss_rates_of_first_loans(LendingInputs(spark, data_dir, params)).drop("band_id")
 
 
 def risk_adjusted_revenue(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per first loan: gross and risk-adjusted own-funded fees, risk-adjusted interest and risk cost."""
     return revenue(LendingInputs(spark, data_dir, params))
 
 
 def partner_funding_income(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per partner-funded first loan: fee income expected after the loss rates."""
     return partner_income(LendingInputs(spark, data_dir, params))
 
 
 def funding_cost(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per first loan: principal times the funding rate of its source and original term."""
     return funding_costs(LendingInputs(spark, data_dir, params))
 
 
 def cohort_unit_economics(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per registration cohort: summed revenue, partner income, risk cost and funding cost."""
     return unit_economics(LendingInputs(spark, data_dir, params))
 
 
 def loss_table_backtest(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per loss band: booked first loans priced with it, their principal and 31-day unpaid principal."""
     return loss_backtest(LendingInputs(spark, data_dir, params))
 
 

@@ -95,12 +95,14 @@ def lock_class() -> F.Column:
 
 
 def lower_loan(threshold: int = HIGH_LIMIT) -> F.Column:
+    """Voluntarily_lower_loan or Normal for limits at or above the threshold, else NULL."""
     high = F.col("total_credits") >= threshold
     offered_3 = F.coalesce(F.col("offered_3"), F.lit(False))
     return F.when(high & offered_3, "Voluntarily_lower_loan").when(high, "Normal")
 
 
 def term_report(inp: LendingInputs) -> DataFrame:
+    """One row per booked order with offered terms, term-lock class and lower-loan label."""
     rows = availability(inp)
     return rows.select(
         "order_id", "payout_day", "terms", "principal", "total_credits", "funding_provider",
@@ -189,20 +191,24 @@ def vintage(inp: LendingInputs) -> DataFrame:
 
 
 def offers_at_order(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per booked order since 2020: each term of the account's latest offer batch at order time."""
     return offers_for_orders(LendingInputs(spark, data_dir, params))
 
 
 def term_availability(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per booked order paid out since 2020: whether terms 1, 3, 6 and 12 were offered."""
     rows = availability(LendingInputs(spark, data_dir, params))
     return rows.select("order_id", "payout_day", "terms", "principal", *[f"offered_{k}" for k in OFFERED_TERMS])
 
 
 def term_lock_class(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per booked order: its term-lock class."""
     rows = availability(LendingInputs(spark, data_dir, params))
     return rows.select("order_id", "terms", lock_class().alias("lock_class"))
 
 
 def voluntary_lower_loan(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per booked order: its voluntary-lower-loan label."""
     rows = availability(LendingInputs(spark, data_dir, params))
     return rows.select("order_id", "total_credits", lower_loan().alias("lower_loan"))
 
@@ -217,10 +223,12 @@ def order_term_report(
 
 
 def term_lock_distribution(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Booked orders and principal per payout month and term-lock class, with the class's share."""
     return lock_distribution(term_report(LendingInputs(spark, data_dir, params)))
 
 
 def experiment_attribution(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per order: the user's first A/B assignment of the project on the order's creation day."""
     rows = attributed_orders(LendingInputs(spark, data_dir, params))
     return rows.select(F.col("id").alias("order_id"), "user_id", "log_id", "arm")
 

@@ -24,6 +24,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The folder of one named output table under the output root."""
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
 

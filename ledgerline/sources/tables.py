@@ -15,6 +15,7 @@ from ledgerline.sources.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The location of one input table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
