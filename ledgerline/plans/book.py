@@ -265,27 +265,134 @@ def _rules() -> dict[str, dict[str, Column]]:
         return rule
 
     return {
-        "european_call": {"quantity": n_over_s0, "exercise": F.lit("european"), "right": F.lit("call"), "strikes": _dbl_array(kh)},
-        "european_put": {"quantity": n_over_s0, "exercise": F.lit("european"), "right": F.lit("put"), "strikes": _dbl_array(kl)},
-        "american_call": {"quantity": n_over_s0, "exercise": F.lit("american"), "right": F.lit("call"), "strikes": _dbl_array(kh)},
-        "american_put": {"quantity": n_over_s0, "exercise": F.lit("american"), "right": F.lit("put"), "strikes": _dbl_array(kl)},
-        "digital_call": {"quantity": n_times_p, "exercise": F.lit("european"), "right": F.lit("call"), "strikes": _dbl_array(kh), "payouts": _dbl_array(_c("rebate"))},
-        "digital_put": {"quantity": n_times_p, "exercise": F.lit("european"), "right": F.lit("put"), "strikes": _dbl_array(kl), "payouts": _dbl_array(_c("rebate"))},
-        "one_touch_up": {"quantity": n_times_p, "exercise": F.lit("american"), "barrier_direction": F.lit("up"), "up_barrier": bh, "payouts": _dbl_array(_c("rebate"))},
-        "one_touch_down": {"quantity": n_times_p, "exercise": F.lit("american"), "barrier_direction": F.lit("down"), "down_barrier": bl, "payouts": _dbl_array(_c("rebate"))},
+        "european_call": {
+            "quantity": n_over_s0,
+            "exercise": F.lit("european"),
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kh),
+        },
+        "european_put": {
+            "quantity": n_over_s0,
+            "exercise": F.lit("european"),
+            "right": F.lit("put"),
+            "strikes": _dbl_array(kl),
+        },
+        "american_call": {
+            "quantity": n_over_s0,
+            "exercise": F.lit("american"),
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kh),
+        },
+        "american_put": {
+            "quantity": n_over_s0,
+            "exercise": F.lit("american"),
+            "right": F.lit("put"),
+            "strikes": _dbl_array(kl),
+        },
+        "digital_call": {
+            "quantity": n_times_p,
+            "exercise": F.lit("european"),
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kh),
+            "payouts": _dbl_array(_c("rebate")),
+        },
+        "digital_put": {
+            "quantity": n_times_p,
+            "exercise": F.lit("european"),
+            "right": F.lit("put"),
+            "strikes": _dbl_array(kl),
+            "payouts": _dbl_array(_c("rebate")),
+        },
+        "one_touch_up": {
+            "quantity": n_times_p,
+            "exercise": F.lit("american"),
+            "barrier_direction": F.lit("up"),
+            "up_barrier": bh,
+            "payouts": _dbl_array(_c("rebate")),
+        },
+        "one_touch_down": {
+            "quantity": n_times_p,
+            "exercise": F.lit("american"),
+            "barrier_direction": F.lit("down"),
+            "down_barrier": bl,
+            "payouts": _dbl_array(_c("rebate")),
+        },
         "call_spread": {"quantity": n_over_s0, "right": F.lit("call"), "strikes": _dbl_array(kl, kh)},
         "put_spread": {"quantity": n_over_s0, "right": F.lit("put"), "strikes": _dbl_array(kl, kh)},
-        "knock_out_call": {"quantity": n_over_s0, "right": F.lit("call"), "strikes": _dbl_array(kh), "barrier_direction": F.lit("up"), "up_barrier": bh, "payouts": _dbl_array(rebate_s0)},
+        "knock_out_call": {
+            "quantity": n_over_s0,
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kh),
+            "barrier_direction": F.lit("up"),
+            "up_barrier": bh,
+            "payouts": _dbl_array(rebate_s0),
+        },
         # The participating knock-out uses p_ratio where the participating call uses p_ratio1.
-        "knock_out_participating": {"quantity": n_over_s0, "right": F.lit("call"), "strikes": _dbl_array(kl, kh), "barrier_direction": F.lit("up"), "up_barrier": bh, "payouts": _dbl_array(rebate_s0), "ratios": _dbl_array(_c("p_ratio"), _c("p_ratio2"))},
-        "knock_out_put": {"quantity": n_over_s0, "right": F.lit("put"), "strikes": _dbl_array(kl), "barrier_direction": F.lit("down"), "down_barrier": bl, "payouts": _dbl_array(rebate_s0)},
-        "double_knock_out": {"quantity": n_over_s0, "strikes": _dbl_array(kl, kh), "up_barrier": bh, "down_barrier": bl, "payouts": _dbl_array(rebate_s0, rebate_s0)},
-        "participating_call": {"quantity": n_over_s0, "right": F.lit("call"), "strikes": _dbl_array(kl, kh), "ratios": _dbl_array(_c("p_ratio1"), _c("p_ratio2"))},
-        "ladder_call": {"quantity": n, "right": F.lit("call"), "strikes": _dbl_array(kl, kh), "payouts": _dbl_array(_c("rebate"), _c("rebate2"))},
-        "terminal_barrier_call": {"quantity": n_over_s0, "exercise": F.lit("european"), "right": F.lit("call"), "strikes": _dbl_array(kh), "barrier_direction": F.lit("up"), "up_barrier": bh, "payouts": _dbl_array(rebate_s0)},
-        "terminal_barrier_put": {"quantity": n_over_s0, "exercise": F.lit("european"), "right": F.lit("put"), "strikes": _dbl_array(kl), "barrier_direction": F.lit("down"), "down_barrier": bl, "payouts": _dbl_array(rebate_s0)},
-        "risk_reversal": {"quantity": n_over_s0, "strikes": _dbl_array(kl, kh, bl, bh), "ratios": _dbl_array(_c("p_ratio"), _c("p_ratio"), _c("p_ratio"), _c("p_ratio"))},
-        "range_digital": {"quantity": n, "right": F.lit("put"), "strikes": _dbl_array(kl, kh), "payouts": _dbl_array(_c("rebate"))},
+        "knock_out_participating": {
+            "quantity": n_over_s0,
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kl, kh),
+            "barrier_direction": F.lit("up"),
+            "up_barrier": bh,
+            "payouts": _dbl_array(rebate_s0),
+            "ratios": _dbl_array(_c("p_ratio"), _c("p_ratio2")),
+        },
+        "knock_out_put": {
+            "quantity": n_over_s0,
+            "right": F.lit("put"),
+            "strikes": _dbl_array(kl),
+            "barrier_direction": F.lit("down"),
+            "down_barrier": bl,
+            "payouts": _dbl_array(rebate_s0),
+        },
+        "double_knock_out": {
+            "quantity": n_over_s0,
+            "strikes": _dbl_array(kl, kh),
+            "up_barrier": bh,
+            "down_barrier": bl,
+            "payouts": _dbl_array(rebate_s0, rebate_s0),
+        },
+        "participating_call": {
+            "quantity": n_over_s0,
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kl, kh),
+            "ratios": _dbl_array(_c("p_ratio1"), _c("p_ratio2")),
+        },
+        "ladder_call": {
+            "quantity": n,
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kl, kh),
+            "payouts": _dbl_array(_c("rebate"), _c("rebate2")),
+        },
+        "terminal_barrier_call": {
+            "quantity": n_over_s0,
+            "exercise": F.lit("european"),
+            "right": F.lit("call"),
+            "strikes": _dbl_array(kh),
+            "barrier_direction": F.lit("up"),
+            "up_barrier": bh,
+            "payouts": _dbl_array(rebate_s0),
+        },
+        "terminal_barrier_put": {
+            "quantity": n_over_s0,
+            "exercise": F.lit("european"),
+            "right": F.lit("put"),
+            "strikes": _dbl_array(kl),
+            "barrier_direction": F.lit("down"),
+            "down_barrier": bl,
+            "payouts": _dbl_array(rebate_s0),
+        },
+        "risk_reversal": {
+            "quantity": n_over_s0,
+            "strikes": _dbl_array(kl, kh, bl, bh),
+            "ratios": _dbl_array(_c("p_ratio"), _c("p_ratio"), _c("p_ratio"), _c("p_ratio")),
+        },
+        "range_digital": {
+            "quantity": n,
+            "right": F.lit("put"),
+            "strikes": _dbl_array(kl, kh),
+            "payouts": _dbl_array(_c("rebate")),
+        },
         "snowball": snowball(None),
         # The knock-out step of step and note snowballs is a ratio of the start level, not a price.
         "step_snowball": snowball(_c("rebate3")),
@@ -294,8 +401,19 @@ def _rules() -> dict[str, dict[str, Column]]:
         "autocall_down": autocall("down", bl, None),
         "step_autocall": autocall("up", bh, _c("rebate3") * _c("initial_s")),
         # Airbag strikes are Kh, Bh, Kh with participation p_ratio1, p_ratio1, p_ratio2.
-        "airbag": {"quantity": n_over_s0, "strikes": _dbl_array(kh, bh, kh), "ratios": _dbl_array(_c("p_ratio1"), _c("p_ratio1"), _c("p_ratio2")), "knock_in_barrier": bl, "knocked_in": _c("knock_in_date").isNotNull()},
-        "range_accrual": {"quantity": n_times_p, "range_low": kl, "range_high": kh, "payouts": _dbl_array(_c("rebate"))},
+        "airbag": {
+            "quantity": n_over_s0,
+            "strikes": _dbl_array(kh, bh, kh),
+            "ratios": _dbl_array(_c("p_ratio1"), _c("p_ratio1"), _c("p_ratio2")),
+            "knock_in_barrier": bl,
+            "knocked_in": _c("knock_in_date").isNotNull(),
+        },
+        "range_accrual": {
+            "quantity": n_times_p,
+            "range_low": kl,
+            "range_high": kh,
+            "payouts": _dbl_array(_c("rebate")),
+        },
     }
 
 
