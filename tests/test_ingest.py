@@ -67,3 +67,23 @@ def test_stream_counts_equal_the_batch_counts(spark, sf001):
     want = sorted(tuple(r) for r in batch.collect())
     assert sorted(tuple(r) for r in streamed.collect()) == want
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/tracking_log.parquet")
+    work = tempfile.mkdtemp(prefix="stream-restart-")
+    folder = f"{work}/log"
+    # The log arrives by arrival day in two drops, then a few redelivered copies arrive again.
+    log.where(F.col("dt") <= "20200630").write.parquet(f"{folder}/drop=1")
+    inp = LendingInputs(spark, sf001)
+    first = activations.run_activation_stream(spark, folder, f"{work}/result", f"{work}/checkpoint")
+    assert first.count() > 0
+    log.where(F.col("dt") > "20200630").write.parquet(f"{folder}/drop=2")
+    log.where((F.col("dt") > "20210301") & (F.col("event_type") == "app_activation")).limit(50).write.parquet(
+        f"{folder}/drop=3"
+    )
+    final = activations.run_activation_stream(spark, folder, f"{work}/result", f"{work}/checkpoint")
+    app = acquisition.classified_app_activations(inp, run_day_cut=False)
+    counted = F.sum(F.when(F.col("channel") == DEFAULT_PARAMS.partner_channel, 0).otherwise(1)).cast("long")
+    want = sorted(tuple(r) for r in app.groupBy("day", "category", "channel", "app").agg(counted.alias("active_num")).collect())
+    assert sorted(tuple(r) for r in final.collect()) == want
