@@ -251,6 +251,16 @@ def any_flags(df: DataFrame, keys: Sequence[str], col: str, values: Sequence, pr
     return df.groupBy(*keys).agg(*aggs)
 
 
+def top_k(df: DataFrame, col: str, k: int, descending: bool = True) -> DataFrame:
+    """The ``k`` rows with the greatest (or least) ``col``; planned as a distributed take-ordered.
+
+    Each partition keeps its own best ``k`` before the final merge, so no
+    task ever holds more than ``k`` rows per partition.
+    """
+    order = F.col(col).desc() if descending else F.col(col).asc()
+    return df.orderBy(order).limit(k)
+
+
 def when_chain(rules: Sequence[tuple[Column, object]], default=None) -> Column:
     """First matching rule wins; ``default`` (NULL when omitted) otherwise."""
     expr = None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.decimals import money, rate, round_half_up
-from ledgerline.operators.relational import bounded_broadcast, top_rank_with_ties
+from ledgerline.operators.relational import bounded_broadcast, top_k, top_rank_with_ties
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
 from ledgerline.sources.sinks import output_path, replace_table
 
@@ -218,3 +218,12 @@ def fee_config_audit(
 def order_fee_conformance(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
     """Per booked order: compared and mismatching instalment fees against its product's schedule."""
     return conformance(LendingInputs(spark, data_dir, params))
+
+
+def latest_fee_schedules(
+    spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS, k: int = 100
+) -> DataFrame:
+    """The flattened schedules of the ``k`` newest enabled products (greatest ids): a spot check of new configurations."""
+    products = _products(spark, data_dir, params)
+    newest = top_k(products.where(F.col("enabled") == "T").select("id"), "id", k)
+    return flatten(products).join(newest.withColumnRenamed("id", "product_id"), "product_id", "left_semi")
