@@ -6,8 +6,8 @@ key holds a large share of the rows:
 * newest-row-per-key uses an aggregate (map-side combine) instead of a
   window, so a hot key is reduced before the shuffle;
 * rank-1-with-ties finds the best value with an aggregate and joins back;
-* the as-of join buckets time so that no window ever holds one key's whole
-  history;
+* the as-of join range-partitions (key, time), so no window ever holds one
+  key's whole history;
 * small dimension tables are broadcast only after their size is checked.
 """
 
@@ -153,60 +153,61 @@ def asof_latest_time(
     by: str,
     left_ts: str,
     right_ts: str,
-    bucket: int,
     out: str = "match_ts",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Backward, inclusive as-of lookup of the latest right time per left row.
 
     ``left`` gets a column ``out``: the greatest ``right_ts`` of the same
-    ``by`` key that is ``<= left_ts`` (NULL when none). Right times at the
-    same instant as the left row match (right sorts before left).
-
-    Time is cut into buckets of ``bucket`` units. Within a bucket a window
-    carries the latest right time forward; across buckets a second window
-    runs over one row per (key, bucket), so a key with a very long history
-    never lands whole in one window partition.
+    ``by`` key that is ``<= left_ts`` (NULL when none, and for NULL keys).
+    Right times at the same instant as the left row match (right sorts
+    before left).
+
+    The distinct (key, time) events of both sides are range-partitioned on
+    (key, time), so even a key holding a large share of all rows is spread
+    over several balanced partitions. Within a partition a window carries
+    the latest right time forward in (key, time) order; a table with one
+    row per partition then hands each partition the last right time of the
+    partitions before it, for keys that continue across the boundary.
     """
-    def bucket_of(c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(bucket))
-
+    spark = left.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rt = right_times.select(F.col(by).alias("_by"), F.col(right_ts).alias("_ts")).distinct()
-    rt = rt.withColumn("_bucket", bucket_of("_ts"))
     lt = left.select(F.col(by).alias("_by"), F.col(left_ts).alias("_ts")).distinct()
-    lt = lt.withColumn("_bucket", bucket_of("_ts"))
-
-    # Latest right time within the left row's own bucket.
-    events = rt.select("_by", "_bucket", "_ts", F.lit(0).alias("_side"), F.col("_ts").alias("_rts")).unionByName(
-        lt.select("_by", "_bucket", "_ts", F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_rts"))
-    )
-    w_in = (
-        Window.partitionBy("_by", "_bucket")
-        .orderBy("_ts", "_side")
+    events = rt.withColumn("_side", F.lit(0)).unionByName(lt.withColumn("_side", F.lit(1)))
+    events = events.where(F.col("_by").isNotNull() & F.col("_ts").isNotNull())
+    ranged = events.repartitionByRange(n, "_by", "_ts", "_side").withColumn("_pid", F.spark_partition_id())
+
+    # Latest right (key, time) at or before each event, within its own partition.
+    in_part = (
+        Window.partitionBy("_pid")
+        .orderBy("_by", "_ts", "_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_bucket = (
-        events.withColumn("_carry", F.last("_rts", ignorenulls=True).over(w_in))
-        .where(F.col("_side") == 1)
-        .select("_by", "_bucket", "_ts", F.col("_carry").alias("_in"))
-    )
+    right_mark = F.when(F.col("_side") == 0, F.struct(F.col("_by").alias("k"), F.col("_ts").alias("t")))
+    carried = ranged.withColumn("_carry", F.last(right_mark, ignorenulls=True).over(in_part))
 
-    # Latest right time in any earlier bucket, one row per (key, bucket).
-    per_bucket = rt.groupBy("_by", "_bucket").agg(F.max("_ts").alias("_bmax"))
-    left_buckets = lt.select("_by", "_bucket").distinct().withColumn("_bmax", F.lit(None).cast("long"))
-    w_prev = (
-        Window.partitionBy("_by").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Latest right (key, time) of all earlier partitions: one row per partition.
+    last_right = ranged.groupBy("_pid").agg(
+        F.max(F.when(F.col("_side") == 0, F.struct(F.col("_by").alias("k"), F.col("_ts").alias("t")))).alias("_last")
     )
-    prev = (
-        per_bucket.unionByName(left_buckets)
-        .groupBy("_by", "_bucket")
-        .agg(F.max("_bmax").alias("_bmax"))
-        .withColumn("_prev", F.max("_bmax").over(w_prev))
-        .select("_by", "_bucket", "_prev")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = F.broadcast(
+        last_right.select("_pid", F.last("_last", ignorenulls=True).over(earlier).alias("_in"))
     )
-    resolved = in_bucket.join(prev, ["_by", "_bucket"], "left").select(
-        "_by", "_ts", F.coalesce("_in", "_prev").alias(out)
+
+    resolved = (
+        carried.where(F.col("_side") == 1)
+        .join(incoming, "_pid", "left")
+        .select(
+            "_by",
+            "_ts",
+            F.when(F.col("_carry.k") == F.col("_by"), F.col("_carry.t"))
+            .when(F.col("_in.k") == F.col("_by"), F.col("_in.t"))
+            .alias(out),
+        )
     )
-    cond = [left[by].eqNullSafe(resolved["_by"]), left[left_ts] == resolved["_ts"]]
+    cond = [left[by] == resolved["_by"], left[left_ts] == resolved["_ts"]]
     return left.join(resolved, cond, "left").drop("_by", "_ts")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.decimals import money, round_half_up
-from ledgerline.functions.timefn import DAY_MS, local_midnight_ms
+from ledgerline.functions.timefn import local_midnight_ms
 from ledgerline.operators.relational import any_flags, asof_latest_time, bounded_broadcast, earliest_per_key
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
 from ledgerline.plans.loan_economics import unpaid_at
@@ -56,7 +56,7 @@ def _offered_terms(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:
     offers = offers.where(F.col("time_created") >= start_ms).join(products, "candidate_id").select(
         F.col("loan_account_id").alias("account_id"), F.col("time_created").alias("offer_time"), "term"
     )
-    matched = asof_latest_time(orders, offers, "account_id", "order_created", "offer_time", DAY_MS, "offer_time")
+    matched = asof_latest_time(orders, offers, "account_id", "order_created", "offer_time", "offer_time")
     batch = offers.select("account_id", "offer_time", "term").distinct()
     return matched.join(batch, ["account_id", "offer_time"], "left").distinct()
 

@@ -16,10 +16,11 @@ from ledgerline.operators.relational import (
 def test_asof_matches_inclusive_latest_time_and_keeps_ties(spark):
     left = spark.createDataFrame([(1, 100), (1, 250), (1, 50), (2, 10)], "acc int, ts long")
     right = spark.createDataFrame([(1, 100, "a"), (1, 100, "b"), (1, 200, "c"), (2, 11, "d")], "acc int, ts long, v string")
-    # A small bucket forces matches across buckets as well as within one.
-    got = {(r.acc, r.ts): r.match_ts for r in asof_latest_time(left, right, "acc", "ts", "ts", bucket=60).collect()}
-    assert got == {(1, 100): 100, (1, 250): 200, (1, 50): None, (2, 10): None}
-    matched = asof_latest_time(left, right, "acc", "ts", "ts", bucket=60)
+    for parts in (1, 3, 8):
+        # Several range partitions force matches that cross partition boundaries.
+        got = {(r.acc, r.ts): r.match_ts for r in asof_latest_time(left, right, "acc", "ts", "ts", partitions=parts).collect()}
+        assert got == {(1, 100): 100, (1, 250): 200, (1, 50): None, (2, 10): None}
+    matched = asof_latest_time(left, right, "acc", "ts", "ts")
     tied = matched.join(right.withColumnRenamed("ts", "match_ts"), ["acc", "match_ts"]).where("ts = 100")
     assert sorted(r.v for r in tied.collect()) == ["a", "b"]
 
@@ -57,3 +58,12 @@ def test_flags_and_bounded_broadcast(spark):
     big = bounded_broadcast(df, max_rows=1)
     assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_asof_on_one_hot_key_spread_over_partitions(spark):
+    # One key holds every row; right times are the even numbers, left times every number.
+    right = spark.range(0, 2000, 2).selectExpr("1 AS k", "id AS ts")
+    left = spark.range(0, 2000).selectExpr("1 AS k", "id AS ts")
+    got = asof_latest_time(left, right, "k", "ts", "ts", partitions=16)
+    bad = got.where("match_ts IS NULL OR match_ts <> ts - ts % 2").count()
+    assert bad == 0 and got.count() == 2000
