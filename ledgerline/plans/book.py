@@ -555,9 +555,15 @@ def with_ordinal(df: DataFrame, calendar: DataFrame, day_col: str, out: str) ->
     return df.join(cal, df[day_col] == cal[f"_{out}_day"], "left").drop(f"_{out}_day")
 
 
+def valuation_ordinal(calendar: DataFrame, as_of: date) -> int | None:
+    """The calendar's trading-day count of the valuation day (one looked-up row), or None outside it."""
+    row = calendar.where(F.col("day") == F.lit(as_of)).select("ordinal").first()
+    return None if row is None else int(row["ordinal"])
+
+
 def with_valuation_ordinal(df: DataFrame, calendar: DataFrame, as_of: date, out: str = "ord_a") -> DataFrame:
-    """Add the calendar's trading-day count of the valuation day."""
-    return with_ordinal(df.withColumn("_as_of", F.lit(as_of)), calendar, "_as_of", out).drop("_as_of")
+    """Add the valuation day's trading-day count as a constant column (no join)."""
+    return df.withColumn(out, F.lit(valuation_ordinal(calendar, as_of)).cast("int"))
 
 
 def signed_years(contracts: DataFrame, calendar: DataFrame, p: BookParams) -> DataFrame:

@@ -65,3 +65,18 @@ def test_snapshot_day_filter_reaches_the_scan(spark, smallest, name):
 def test_scans_read_only_needed_columns(spark, smallest):
     plan = _plan(book.premium_legs(spark, smallest))
     assert "leg_marks" not in plan and "reported" not in plan
+
+
+NO_CROSS = {
+    **SPARK_ONLY,
+    "signed_year_fraction": book.signed_year_fraction,
+    "inclusive_year_fraction": book.inclusive_year_fraction,
+    "accrual_fixings": book.accrual_fixings,
+    "term_availability": offers.term_availability,
+}
+
+
+@pytest.mark.parametrize("name", sorted(NO_CROSS))
+def test_no_cross_or_nested_loop_join(spark, smallest, name):
+    plan = _plan(NO_CROSS[name](spark, smallest))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
