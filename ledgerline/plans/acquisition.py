@@ -86,15 +86,38 @@ def latest_web_signups(inp: LendingInputs, recursive: bool = False) -> DataFrame
 
 
 def channel_categories(inp: LendingInputs) -> DataFrame:
-    """One first-level category per channel seen in app activations or web sign-ups."""
+    """One first-level category per channel seen in app activations or web sign-ups.
+
+    Both kinds of event come from one scan of the log and one aggregation:
+    app activations group by their (channel, category) pair, web sign-ups by
+    phone number keeping the newest one. Redelivered copies cannot change
+    either result, so the log is not deduplicated first.
+    """
     p = inp.p
-    # Only the distinct (channel, category) pairs matter, so redelivered copies need no deduplication.
-    seen = (
-        classified_app_activations(inp, dedupe=False)
-        .select("channel", "category")
-        .unionByName(latest_web_signups(inp).select("channel", "category"))
-        .where(F.col("channel").isNotNull())
+    cols = ["event_type", "channel", "sdk_type", "time_created", "time_first_access", "mobile", "act_id", "time_updated"]
+    log = inp.table("tracking_log").where(F.col("event_type").isin("app_activation", "web_signup")).select(
+        "log_id", *cols
+    )
+    is_app = F.col("event_type") == "app_activation"
+    app_ok = (
+        F.col("channel").isNotNull()
+        & F.col("time_first_access").isNotNull()
+        & (inp.day("time_created") <= F.lit(p.run_day))
     )
+    web_ok = inp.day("time_updated") <= F.lit(p.run_day)
+    rows = log.where(inp.known_sdk() & F.when(is_app, app_ok).otherwise(web_ok))
+    grouped = rows.groupBy(
+        is_app.alias("_app"),
+        F.when(is_app, F.col("channel")).alias("_channel"),
+        F.when(is_app, app_category(p)).alias("_category"),
+        F.when(~is_app, F.col("mobile")).alias("_mobile"),
+    ).agg(F.max(F.when(~is_app, F.struct("time_updated", "log_id", "act_id"))).alias("_latest"))
+    # One linear plan (no branch to prune differently): web rows look up their campaign, app rows match none.
+    joined = grouped.join(inp.campaigns, F.col("_latest.act_id") == inp.campaigns["id"], "left")
+    seen = joined.select(
+        F.when(F.col("_app"), F.col("_channel")).otherwise(F.col("stat")).alias("channel"),
+        F.when(F.col("_app"), F.col("_category")).otherwise(web_category(p)).alias("category"),
+    ).where(F.col("channel").isNotNull())
     least = seen.groupBy("channel").agg(F.min("category").alias("category"))
     ch = F.col("channel")
     category = (
