@@ -87,3 +87,20 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
     counted = F.sum(F.when(F.col("channel") == DEFAULT_PARAMS.partner_channel, 0).otherwise(1)).cast("long")
     want = sorted(tuple(r) for r in app.groupBy("day", "category", "channel", "app").agg(counted.alias("active_num")).collect())
     assert sorted(tuple(r) for r in final.collect()) == want
+
+
+def test_interrupted_merge_stays_invisible(spark, sf001):
+    import os
+
+    rows = read_table(spark, sf001, "loan_orders").where(F.col("dt") == DEFAULT_PARAMS.run_dt)
+    root = tempfile.mkdtemp(prefix="state-")
+    first = _rows(ingest.upsert_orders(spark, rows, root))
+    # A merge stopped before its job committed leaves only uncommitted task output behind
+    # (the broken file below is made up for the test).
+    os.makedirs(f"{root}/version=7/_temporary/0", exist_ok=True)
+    with open(f"{root}/version=7/_temporary/0/part-00000.parquet", "wb") as fh:
+        fh.write(b"not a finished file")
+    assert ingest.current_version(spark, root) == 0
+    again = _rows(ingest.upsert_orders(spark, rows, root))
+    assert again == first
+    assert ingest.current_version(spark, root) == 1
