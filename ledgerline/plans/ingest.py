@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.timefn import local_day
@@ -158,5 +159,10 @@ def tracking_log_ingest(
     # Rebalancing on the day lets adaptive execution split a hot day over several tasks and merge
     # small days, so each day is written as a few files of sensible size.
     laid_out = clean.hint("rebalance", "event_day")
-    overwrite_touched_partitions(laid_out, output_path(spark, f"tracking_log_by_day/{_source_key(data_dir)}", root), ["event_day"])
-    return clean
+    table = output_path(spark, f"tracking_log_by_day/{_source_key(data_dir)}", root)
+    overwrite_touched_partitions(laid_out, table, ["event_day"])
+    schema = T.StructType(
+        [*TRACKING_LOG.fields, T.StructField("late", T.BooleanType()), T.StructField("event_day", T.DateType())]
+    )
+    written = spark.read.schema(schema).parquet(table)
+    return written.select(*TRACKING_LOG.fieldNames(), "event_day", "late")
