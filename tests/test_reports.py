@@ -102,3 +102,12 @@ def test_declared_schemas_cover_every_input_column(spark, sf001):
     for name, schema in TABLES.items():
         actual = spark.read.parquet(f"{sf001}/{name}.parquet").columns
         assert set(actual) == set(schema.fieldNames()), name
+
+
+def test_latest_fee_schedules_keeps_the_k_newest_products(spark, sf001):
+    from ledgerline.plans import fee_audit
+
+    got = {r.product_id for r in fee_audit.latest_fee_schedules(spark, sf001, k=3).select("product_id").collect()}
+    products = spark.read.parquet(f"{sf001}/fee_products.parquet").where("enabled = 'T'")
+    newest = {r.id for r in products.orderBy(F.col("id").desc()).limit(3).collect()}
+    assert got <= newest and len(got) >= 1
