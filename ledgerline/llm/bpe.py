@@ -24,6 +24,8 @@ from ledgerline.sources.tables import table_path
 
 # Unicode's White_Space characters; ``str.split`` also cuts at U+001C to U+001F.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# Outside these characters, lower-casing and composition need the file's own normalizer.
+NOT_LATIN = re.compile(r"[^\x00-\u024f]")
 NOT_SPACES = re.compile(r"[\x1c-\x1f]")
 # Distinct pieces kept by a task; a full store starts anew.
 KEPT_PIECES = 400_000
@@ -68,10 +70,22 @@ class WordBpe:
         self.tokens = [""] * self.size
         for token, k in [*vocab.items(), *self.special.items()]:
             self.tokens[k] = token
-        self.known: dict[str, np.ndarray] = {}
-
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word (no word is empty)."""
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the store of encoded pieces: their numbers, and the ids of all of them in one array."""
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.store(list(self.special), np.array(list(self.special.values())), np.ones(len(self.special), np.int64))
+
+    def store(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+        self.starts, self.sizes = np.concatenate((self.starts, starts)), np.concatenate((self.sizes, sizes))
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in order, and how many each word has (no word is empty)."""
         sizes = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(words), dtype=np.uint8)
         symbols, word = self.inner[raw], np.repeat(np.arange(len(words)), sizes)
@@ -101,39 +115,53 @@ class WordBpe:
             symbols, word = symbols[keep], word[keep]
         word, symbols = np.concatenate(done_words), np.concatenate(done_symbols)
         order = np.argsort(word, kind="stable")
-        return np.split(symbols[order].astype(np.int32), np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
+        return symbols[order], np.bincount(word, minlength=len(words))
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode pieces and store their ids."""
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces and store their ids."""
         words, counts = [], []
         for piece in pieces:
-            found = self.words.findall(self.normalizer.normalize_str(piece))
-            words.extend(w.encode() for w in found)
-            counts.append((piece, len(found)))
-        ids, at = self.merge(words) if words else [], 0
-        for piece, n in counts:
-            self.known[piece] = np.concatenate(ids[at : at + n]) if n else np.empty(0, np.int32)
-            at += n
+            if piece.isalpha():
+                found = [piece]
+            elif piece[-1] in ".,;:!?" and piece[:-1].isalpha():
+                found = [piece[:-1], piece[-1]]
+            else:
+                found = self.words.findall(piece)
+            words += found
+            counts.append(len(found))
+        ids, sizes = self.merge([w.encode() for w in words]) if words else (np.empty(0), np.empty(0, np.int64))
+        owner = np.repeat(np.arange(len(pieces)), counts)
+        self.store(pieces, ids, np.bincount(owner, weights=sizes, minlength=len(pieces)).astype(np.int64))
 
     def pieces(self, text: str) -> list[str]:
-        return SPACES.split(text) if NOT_SPACES.search(text) else text.split()
+        """A text's normalized pieces between white space."""
+        text = self.normalizer.normalize_str(text) if NOT_LATIN.search(text) else text.lower()
+        return [p for p in SPACES.split(text) if p] if NOT_SPACES.search(text) else text.split()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text; special tokens' strings stand for themselves."""
-        cut = []
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in order, and how many each has; special tokens' strings stand for themselves."""
+        pieces, counts = [], []
         for text in texts:
-            parts = self.split_special.split(text) if "<|" in text else [text]
-            cut.append([p for k, part in enumerate(parts) for p in ([part] if k % 2 else self.pieces(part))])
-        wanted = set().union(*cut)
+            before = len(pieces)
+            if "<|" in text:
+                for k, part in enumerate(self.split_special.split(text)):
+                    pieces += [part] if k % 2 else self.pieces(part)
+            else:
+                pieces += self.pieces(text)
+            counts.append(len(pieces) - before)
+        wanted = set(pieces)
         new = wanted - self.known.keys()
         if len(self.known) + len(new) > KEPT_PIECES:
-            self.known.clear()
-            new = wanted
-        self.learn(new)
-        for token, k in self.special.items():
-            self.known[token] = np.array([k], dtype=np.int32)
-        none = np.empty(0, np.int32)
-        return [np.concatenate([self.known[p] for p in pieces]) if pieces else none for pieces in cut]
+            self.forget()
+            new = wanted - self.known.keys()
+        if new:
+            self.learn(list(new))
+        number = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        sizes = self.sizes[number]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[number] - (ends - sizes), sizes)
+        per_text = np.concatenate(([0], ends))[np.cumsum([0, *counts])]
+        return self.ids[shift + np.arange(len(shift))], np.diff(per_text)
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens joined by spaces, as a tokenizer file without a decoder gives them."""
@@ -150,7 +178,7 @@ def loaded(path: str) -> WordBpe:
     return _LOADED[path]
 
 
-def slices(sizes: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(sizes: np.ndarray, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` bytes, one row at least."""
     ends, at = np.cumsum(sizes), 0
     while at < len(sizes):
@@ -171,9 +199,9 @@ def encode(text: Column, path: str) -> Column:
     def ids_of(texts: pa.Array) -> pa.Array:
         bpe, parts = loaded(path), []
         for a, b in slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
-            ids = bpe.encode(texts[a:b].to_pylist())
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))))
+            ids, sizes = bpe.encode(texts[a:b].to_pylist())
+            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids_of(F.coalesce(text, F.lit("")))
