@@ -19,6 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as pads
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from ledgerline.sources.tables import table_path
 BAND = 1.5
 # Partitions in a group; the signatures leave out one each.
 PARTS = 2
+# Counters for the rough frequency of shingles.
+BUCKETS = 1 << 22
 
 
 def band_of(size: int) -> tuple[int, int]:
@@ -114,39 +118,61 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("_i") >= percent * (F.col("_n") - F.col("_i"))).select("a", "b")
 
 
-def rare_matches(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a shingle among the rarest of both.
+def tally(sets: DataFrame) -> DataFrame:
+    """``bucket, n``: about how often shingles occur, by hash bucket; those that a task sees once are left out."""
 
-    Similar sets always do: with all shingles in one order, each set's first
-    ``n - ceil(n * percent / 100) + 1`` hold a common one. The places of the
-    common shingle bound what the rest can share.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            data = b"".join(batch["shingles"].to_pylist())
+            np.add.at(counts, np.frombuffer(data, np.uint64) % np.uint64(BUCKETS), 1)
+        seen = np.flatnonzero(counts > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
+
+    return sets.select("shingles").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+
+
+def rare_matches(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different ``component`` that share a shingle among the first of both.
+
+    Similar sets always do, whatever order all shingles are in: a common one is
+    among each set's first ``n - ceil(n * percent / 100) + 1``. In order of
+    their rough frequency the first ones are rare, so few sets meet. The places
+    of the common shingle bound what the rest can share.
     """
+    files = cut_lineage(tally(sets), "shingle-counts").inputFiles()
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(BUCKETS, np.int64)
+        for uri in files:
+            fs, path = pafs.FileSystem.from_uri(uri)
+            table = pads.dataset(path, filesystem=fs, format="parquet").to_table()
+            often[table["bucket"].to_numpy()] = table["n"].to_numpy()
         for batch in batches:
-            for node, n, raw in zip(*(batch[c].to_pylist() for c in ("node", "n_shingles", "shingles"))):
-                values = np.frombuffer(raw, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), node)), pa.array(np.full(len(values), n)), pa.array(values)],
-                    ["node", "n", "shingle"],
-                )
-
-    each = sets.mapInArrow(unpack, "node long, n long, shingle long")
-    # A shingle that only one set has can't match, but takes its place in the order.
-    spread = cut_lineage(each.join(each.groupBy("shingle").agg(F.count("*").alias("df")), "shingle"), "shingles")
-    need = F.ceil(F.col("n") * percent / 100)
-    ordered = spread.groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("all"))
-    first = ordered.select(
-        "node", "n", F.posexplode(F.slice("all", F.lit(1), (F.col("n") - need + 1).cast("int"))).alias("at", "f")
-    ).where("f.df > 1")
-    keyed = first.select("node", "n", "at", F.col("f.shingle").alias("shingle")).join(labels, "node")
-    mixed = keyed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    keyed = cut_lineage(keyed.join(mixed.select("shingle"), "shingle"), "rare-shingles")
+            firsts = []
+            for raw in batch["shingles"].to_pylist():
+                values = np.frombuffer(raw, np.uint64)
+                order = np.argsort(often[values % np.uint64(BUCKETS)], kind="stable")
+                firsts.append(values[order[: len(values) + (-len(values) * percent) // 100 + 1]].view(np.int64))
+            sizes = [len(f) for f in firsts]
+            row = pa.array(np.repeat(np.arange(len(firsts)), sizes))
+            kept = [batch[c].take(row) for c in ("node", "n_shingles", "component")]
+            at = np.concatenate([np.arange(n) for n in sizes])
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(at), pa.array(np.concatenate(firsts))], ["node", "n", "component", "at", "shingle"]
+            )
+
+    first = sets.select("node", "n_shingles", "component", "shingles").mapInArrow(
+        run, "node long, n long, component long, at long, shingle long"
+    )
+    first = cut_lineage(first, "rare-shingles")
+    mixed = first.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    keyed = first.join(mixed.select("shingle"), "shingle")
     x = keyed.select("shingle", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "at", "component")])
-    y = keyed.select("shingle", *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "at", "component")])
+    y = keyed.select(F.col("shingle").alias("other"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "at", "component")])
     reach = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) + F.least("x_at", "y_at")
     fits = reach * (100 + percent) >= (F.col("x_n") + F.col("y_n")) * percent
-    met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("x_component") < F.col("y_component")) & fits)
+    met = x.join(y, (F.col("shingle") == F.col("other")) & (F.col("x_component") < F.col("y_component")) & fits)
     return met.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct()
 
 
@@ -187,7 +213,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         F.min("component").alias("lo"), F.max("component").alias("hi")
     ).where("lo < hi")
     still = cut_lineage(labelled.join(split.select("signature"), "signature").select("node", "component").distinct(), "open")
-    more = similar(rare_matches(sets.join(still.select("node"), "node", "left_semi"), still, percent), sets, percent)
+    more = similar(rare_matches(sets.join(still, "node"), percent), sets, percent)
     linked = components(links.union(more))
 
     nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("set_copies"))
