@@ -6,9 +6,8 @@ key holds a large share of the rows:
 * newest-row-per-key uses an aggregate (map-side combine) instead of a
   window, so a hot key is reduced before the shuffle;
 * rank-1-with-ties finds the best value with an aggregate and joins back;
-* the as-of join range-partitions (key, time), so no window ever holds one
-  key's whole history;
-* small dimension tables are broadcast only after their size is checked.
+* the as-of join cuts each key's history into time spans, so no window ever
+  holds all of it.
 """
 
 from __future__ import annotations
@@ -17,69 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Dimension sides are broadcast only when both bounds hold: at most this many
-# rows, and at most this many bytes estimated from the row count and the
-# schema's per-row size. Larger sides are joined with a shuffle, and adaptive
-# execution handles skew.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
-
-def bounded_broadcast(
-    df: DataFrame,
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    max_bytes: int = BROADCAST_BYTE_LIMIT,
-    elements: int | None = None,
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is provably small.
-
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows)
-    and multiplies it by the schema's estimated row width; beyond either
-    bound the frame is returned as is and joins shuffle. ``elements`` is a
-    known upper bound on the length of the frame's array columns (when
-    larger than the default assumption). The answer is remembered per
-    session and plan, so it is probed once per dimension.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows, max_bytes, elements)
-    small = _PROBED.get(key)
-    if small is None:
-        n = df.limit(max_rows + 1).count()
-        small = n <= max_rows and n * estimated_row_bytes(df.schema, elements) <= max_bytes
-        _PROBED[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Size probes already run in this process, by session and plan: a job that
-# reads the same dimension again reuses the answer instead of counting again.
-_PROBED: dict = {}
-
-
-# Assumed number of elements of an array or map column when estimating sizes.
-COLLECTION_ELEMENTS = 32
-
-
-def estimated_row_bytes(dtype: T.DataType, elements: int | None = None) -> int:
-    """A generous per-row size estimate of a type (strings 64 bytes, collections 32 elements or ``elements``)."""
-    n = max(elements or 0, COLLECTION_ELEMENTS)
-    if isinstance(dtype, T.StructType):
-        return sum(estimated_row_bytes(f.dataType, elements) for f in dtype.fields) + 8
-    if isinstance(dtype, T.ArrayType):
-        return n * estimated_row_bytes(dtype.elementType, elements) + 16
-    if isinstance(dtype, T.MapType):
-        return n * (estimated_row_bytes(dtype.keyType, elements) + estimated_row_bytes(dtype.valueType, elements)) + 16
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 64
-    if isinstance(dtype, (T.ByteType, T.BooleanType)):
-        return 1
-    if isinstance(dtype, (T.ShortType,)):
-        return 2
-    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
-        return 4
-    if isinstance(dtype, T.DecimalType):
-        return 8 if dtype.precision <= 18 else 16
-    return 8
+# Length of the time spans of the as-of join: 30 days in milliseconds.
+ASOF_SPAN = 30 * 86_400_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -154,59 +93,37 @@ def asof_latest_time(
     left_ts: str,
     right_ts: str,
     out: str = "match_ts",
-    partitions: int | None = None,
+    span: int = ASOF_SPAN,
 ) -> DataFrame:
     """Backward, inclusive as-of lookup of the latest right time per left row.
 
     ``left`` gets a column ``out``: the greatest ``right_ts`` of the same
     ``by`` key that is ``<= left_ts`` (NULL when none, and for NULL keys).
-    Right times at the same instant as the left row match (right sorts
-    before left).
-
-    The distinct (key, time) events of both sides are range-partitioned on
-    (key, time), so even a key holding a large share of all rows is spread
-    over several balanced partitions. Within a partition a window carries
-    the latest right time forward in (key, time) order; a table with one
-    row per partition then hands each partition the last right time of the
-    partitions before it, for keys that continue across the boundary.
+    Times are integers; right times at the same instant as the left row match.
+
+    Each key's times are cut into spans of fixed length. A window finds the
+    match within a span, so a key holding a large share of all rows is spread
+    over as many tasks as it has spans. For rows without one, a table of each
+    span's last right time gives that of the latest earlier span.
     """
-    spark = left.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.floor(F.col("_ts") / F.lit(span))
     rt = right_times.select(F.col(by).alias("_by"), F.col(right_ts).alias("_ts")).distinct()
     lt = left.select(F.col(by).alias("_by"), F.col(left_ts).alias("_ts")).distinct()
     events = rt.withColumn("_side", F.lit(0)).unionByName(lt.withColumn("_side", F.lit(1)))
-    events = events.where(F.col("_by").isNotNull() & F.col("_ts").isNotNull())
-    ranged = events.repartitionByRange(n, "_by", "_ts", "_side").withColumn("_pid", F.spark_partition_id())
-
-    # Latest right (key, time) at or before each event, within its own partition.
-    in_part = (
-        Window.partitionBy("_pid")
-        .orderBy("_by", "_ts", "_side")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    right_mark = F.when(F.col("_side") == 0, F.struct(F.col("_by").alias("k"), F.col("_ts").alias("t")))
-    carried = ranged.withColumn("_carry", F.last(right_mark, ignorenulls=True).over(in_part))
-
-    # Latest right (key, time) of all earlier partitions: one row per partition.
-    last_right = ranged.groupBy("_pid").agg(
-        F.max(F.when(F.col("_side") == 0, F.struct(F.col("_by").alias("k"), F.col("_ts").alias("t")))).alias("_last")
-    )
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    incoming = F.broadcast(
-        last_right.select("_pid", F.last("_last", ignorenulls=True).over(earlier).alias("_in"))
-    )
-
-    resolved = (
-        carried.where(F.col("_side") == 1)
-        .join(incoming, "_pid", "left")
-        .select(
-            "_by",
-            "_ts",
-            F.when(F.col("_carry.k") == F.col("_by"), F.col("_carry.t"))
-            .when(F.col("_in.k") == F.col("_by"), F.col("_in.t"))
-            .alias(out),
-        )
+    events = events.where(F.col("_by").isNotNull() & F.col("_ts").isNotNull()).withColumn("_slot", slot)
+    right_mark = F.when(F.col("_side") == 0, F.col("_ts"))
+
+    within = Window.partitionBy("_by", "_slot").orderBy("_ts", "_side")
+    carried = events.withColumn(
+        "_in", F.last(right_mark, ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    ).where(F.col("_side") == 1)
+    earlier = Window.partitionBy("_by").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        events.groupBy("_by", "_slot")
+        .agg(F.max(right_mark).alias("_last"))
+        .select("_by", "_slot", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
     )
+    resolved = carried.join(before, ["_by", "_slot"]).select("_by", "_ts", F.coalesce("_in", "_before").alias(out))
     cond = [left[by] == resolved["_by"], left[left_ts] == resolved["_ts"]]
     return left.join(resolved, cond, "left").drop("_by", "_ts")
 

@@ -264,8 +264,10 @@ def activation_counts(inp: LendingInputs, recursive: bool = True) -> DataFrame:
 def parsed_spend(inp: LendingInputs) -> DataFrame:
     """Spend entries with ``cost`` read from their JSON ``info`` (NULL when unusable)."""
     spend = inp.table("channel_spend")
-    cost_text = F.get_json_object("info", "$.cost")
-    cost = F.expr("try_cast(get_json_object(info, '$.cost') AS DECIMAL(38, 10))")
+    # As an array element the text must be one whole JSON value; alone, text after it would pass.
+    whole = F.size(F.from_json(F.concat(F.lit("["), "info", F.lit("]")), "array<string>")) == 1
+    cost_text = F.when(whole, F.get_json_object("info", "$.cost"))
+    cost = cost_text.try_cast("decimal(38, 10)")
     return spend.select("entry_id", "spend_time", "channel_id", "app_id", "info", cost_text.alias("cost_text"),
                         cost.alias("cost"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.relational import bounded_broadcast, latest_per_key, when_chain
+from ledgerline.operators.relational import latest_per_key, when_chain
 from ledgerline.sources.schemas import GREEK_FIELDS
 from ledgerline.sources.sinks import csv_export, output_path, replace_table
 from ledgerline.sources.tables import read_table
@@ -93,7 +93,7 @@ def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading calendar, broadcast once its size is checked (it is a fixed-size dimension)."""
-    return bounded_broadcast(read_table(spark, data_dir, "trading_calendar"))
+    return read_table(spark, data_dir, "trading_calendar")
 
 
 def resolved_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +234,8 @@ def _rules() -> dict[str, dict[str, Column]]:
     kh, kl = _scaled("h_strike_ratio"), _scaled("l_strike_ratio")
     bh, bl = _scaled("h_touch_ratio"), _scaled("l_touch_ratio")
     rebate_s0 = _c("rebate") * _c("initial_s")
-    snowball_premium_rate = _c("pre_pay_fee") * _c("pre_pay_fee_revenue") + _c("premium") / _c("p_ratio") * _c("pos")
-    autocall_fee = _c("premium") * _c("pos") / _c("p_ratio")
+    snowball_premium_rate = _c("pre_pay_fee") * _c("pre_pay_fee_revenue") + F.try_divide(_c("premium"), _c("p_ratio")) * _c("pos")
+    autocall_fee = F.try_divide(_c("premium") * _c("pos"), _c("p_ratio"))
 
     def snowball(step: Column | None) -> dict[str, Column]:
         rule = {
@@ -535,8 +535,10 @@ def accrual_days(contracts: DataFrame, calendar: DataFrame, as_of: date) -> Data
     later = ra.select(
         "contract_id",
         "code",
-        F.explode(F.sequence(F.date_add("begin_date", 1), F.col("end_date"))).alias("day"),
-    ).where(F.col("day") <= F.col("end_date"))
+        F.explode(
+            F.when(F.col("end_date") > F.col("begin_date"), F.sequence(F.date_add("begin_date", 1), F.col("end_date")))
+        ).alias("day"),
+    )
     trading = calendar.where(F.col("is_trading")).select("day")
     later = later.join(trading, "day")
     first = ra.select("contract_id", "code", F.col("begin_date").alias("day"))

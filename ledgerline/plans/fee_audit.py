@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.decimals import money, rate, round_half_up
-from ledgerline.operators.relational import bounded_broadcast, top_k, top_rank_with_ties
+from ledgerline.operators.relational import top_k, top_rank_with_ties
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
 from ledgerline.sources.sinks import output_path, replace_table
 
@@ -49,10 +49,14 @@ OBSERVED_TERMS = (1, 3, 6, 12)
 
 
 def parsed_products(products: DataFrame) -> DataFrame:
-    """Products with their schedule parsed (``schedule`` is NULL when the text does not parse)."""
-    return products.withColumn(
-        "schedule", F.from_json("detailed_fee_rate_conf", T.ArrayType(ELEMENT), {"mode": "PERMISSIVE"})
-    )
+    """Products with their schedule parsed (``schedule`` is NULL when the text is not one JSON array).
+
+    The text is parsed as the value of a field: on its own, the parser would
+    pass over anything after the array and take a single object for one.
+    """
+    field = T.StructType([T.StructField("schedule", T.ArrayType(ELEMENT))])
+    wrapped = F.concat(F.lit('{"schedule":'), "detailed_fee_rate_conf", F.lit("}"))
+    return products.withColumn("schedule", F.from_json(wrapped, field, {"mode": "PERMISSIVE"})["schedule"])
 
 
 def schedule_quarantine(products: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def providers_configured(products: DataFrame, version: str) -> DataFrame:
 def conformance(inp: LendingInputs) -> DataFrame:
     """Per booked order: instalment fees that differ from the configured schedule."""
     p = inp.p
-    sched = bounded_broadcast(flatten(inp.fee_products, enabled_only=False))
+    sched = flatten(inp.fee_products, enabled_only=False)
     orders = inp.current_orders(["status", "product_id", "principal"]).where(
         F.col("status").isin(*p.booked_statuses)
     ).select(F.col("id").alias("order_id"), "product_id", F.col("principal").alias("order_principal"))
@@ -154,7 +158,8 @@ def conformance(inp: LendingInputs) -> DataFrame:
         F.coalesce(F.sum(sum(compared)), F.lit(0)).cast("long").alias("n_compared"),
         F.coalesce(F.sum(sum(mismatched)), F.lit(0)).cast("long").alias("n_mismatch"),
     )
-    configured = sched.select(F.col("product_id").alias("_cp")).distinct()
+    parsed = parsed_products(inp.fee_products).where(F.col("schedule").isNotNull())
+    configured = parsed.select(F.col("id").alias("_cp")).distinct()
     out = per_order.join(configured, per_order["product_id"] == configured["_cp"], "left")
     return out.select(
         "order_id", "product_id", "n_instalments", "n_compared", "n_mismatch",

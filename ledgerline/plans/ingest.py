@@ -6,9 +6,9 @@ restart after a failure) yields the same files:
 
 * the order snapshot replaces exactly one ``dt=`` partition;
 * the current-state table is written as a new numbered version per merge;
-  a version becomes visible only once its write job has committed, and
-  readers take the newest committed one, so a stopped merge leaves the
-  previous state in place and merging the same rows again changes nothing;
+  a version counts only once its commit record is written, after its rows,
+  so a stopped merge leaves the previous state in place and merging the same
+  rows again changes nothing;
 * the event log replaces only the event days it touches.
 """
 
@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.timefn import local_day
 from ledgerline.operators.relational import latest_per_key
@@ -28,6 +27,7 @@ from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingParams
 from ledgerline.sources.schemas import LOAN_ORDERS, TRACKING_LOG
 from ledgerline.sources.sinks import output_path, overwrite_partition, overwrite_touched_partitions, replace_table
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.versions import committed_version, read_version, write_version
 
 ORDER_STATUSES = ("R", "C", "P", "F", "X")
 ORDER_TERMS = (1, 3, 6, 12, 24)
@@ -92,22 +92,10 @@ def loan_order_ingest(
 # ---------------------------------------------------------------- current-state table
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Newest committed version of a versioned table, or None when it has none yet."""
-    try:
-        versions = spark.read.parquet(root).select("version").distinct()
-    except AnalysisException:
-        return None
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else int(top)
-
-
 def read_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of a current-state order table, or None."""
-    v = current_version(spark, root)
-    if v is None:
-        return None
-    return spark.read.schema(LOAN_ORDERS).parquet(f"{root}/version={v}")
+    v = committed_version(spark, root)
+    return None if v is None else read_version(spark, root, v, LOAN_ORDERS)
 
 
 def merge_newest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -122,12 +110,11 @@ def merge_newest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def upsert_orders(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
     """Merge ``updates`` into the state table at ``root`` as a new version and return the new state."""
-    v = current_version(spark, root)
-    target = None if v is None else spark.read.schema(LOAN_ORDERS).parquet(f"{root}/version={v}")
-    merged = merge_newest(target, updates.select(*LOAN_ORDERS.fieldNames()))
+    v = committed_version(spark, root)
+    merged = merge_newest(read_state(spark, root), updates.select(*LOAN_ORDERS.fieldNames()))
     nxt = 0 if v is None else v + 1
-    merged.write.mode("overwrite").parquet(f"{root}/version={nxt}")
-    return spark.read.schema(LOAN_ORDERS).parquet(f"{root}/version={nxt}")
+    write_version(merged, root, nxt)
+    return read_version(spark, root, nxt, LOAN_ORDERS)
 
 
 def order_state_upsert(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timefn import dt_text, local_day
-from ledgerline.operators.relational import bounded_broadcast, latest_per_key
+from ledgerline.operators.relational import latest_per_key
 from ledgerline.sources.schemas import FEE_COLUMNS
 from ledgerline.sources.sinks import cut_lineage
 from ledgerline.sources.tables import read_table
@@ -168,7 +168,7 @@ class LendingInputs:
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return bounded_broadcast(self.table("campaigns").select("id", "stat", "ads_type"))
+        return self.table("campaigns").select("id", "stat", "ads_type")
 
     @cached_property
     def fee_products(self) -> DataFrame:
@@ -177,7 +177,7 @@ class LendingInputs:
     @cached_property
     def loss_rates(self) -> DataFrame:
         bands = self.table("loss_rates").where(F.col("dt") == self.p.loss_version)
-        return bounded_broadcast(bands)
+        return bands
 
     def app_of(self, sdk_col="sdk_type"):
         """App number from the SDK code: 1, 2, or NULL for other codes."""

@@ -140,6 +140,16 @@ def _r4(c: F.Column) -> F.Column:
     return round_half_up(c, 4)
 
 
+def share_kept(loss: str) -> F.Column:
+    """One less a loss rate, declared no wider than needed: its product with an amount then keeps all digits."""
+    return (1 - F.col(loss)).cast(T.DecimalType(12, 8))
+
+
+def after_loss(loss: str, amount: F.Column) -> F.Column:
+    """What is left of an amount after a loss rate, rounded half-up to 4 decimals."""
+    return _r4(share_kept(loss) * amount)
+
+
 def loan_measures(inp: LendingInputs, loans: DataFrame | None = None) -> DataFrame:
     """Every loan-side measure of each first loan, from one pass over the first loans.
 
@@ -157,10 +167,10 @@ def loan_measures(inp: LendingInputs, loans: DataFrame | None = None) -> DataFra
     )
     own = F.coalesce(inp.own_funded(), F.lit(False))
     partner = F.col("funding_provider").isNotNull() & ~own
-    keep = 1 - F.col("risk")
+    keep = share_kept("risk")
     zero = F.lit(0).cast(T.DecimalType(18, 2))
     f1, f2, total = F.col("fee_1"), F.col("fee_2"), F.col("all_fee")
-    income = (1 - F.col("mob2")) * f1 + (1 - F.col("mob3")) * f2 + (1 - F.col("risk")) * (total - f1 - f2)
+    income = share_kept("mob2") * f1 + share_kept("mob3") * f2 + keep * (total - f1 - f2)
     return rows.select(
         "order_id",
         "account_id",

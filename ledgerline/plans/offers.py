@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.decimals import money, round_half_up
 from ledgerline.functions.timefn import local_midnight_ms
-from ledgerline.operators.relational import any_flags, asof_latest_time, bounded_broadcast, earliest_per_key
+from ledgerline.operators.relational import any_flags, asof_latest_time, earliest_per_key
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
 from ledgerline.plans.loan_economics import unpaid_at
 from ledgerline.sources.sinks import output_path, replace_table
@@ -50,7 +50,7 @@ def _offered_terms(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:
         F.col("id").alias("order_id"), "account_id", F.col("time_created").alias("order_created"),
         "total_credits", "funding_provider", "time_payout", "terms", "principal",
     )
-    products = bounded_broadcast(inp.fee_products.select(F.col("id").alias("candidate_id"), F.col("terms").alias("term")))
+    products = inp.fee_products.select(F.col("id").alias("candidate_id"), F.col("terms").alias("term"))
     # Only distinct offer times and terms are used, so redelivered copies need no deduplication.
     offers = inp.log("offer", ["loan_account_id", "candidate_id", "time_created"], dedupe=False)
     offers = offers.where(F.col("time_created") >= start_ms).join(products, "candidate_id").select(
@@ -58,7 +58,7 @@ def _offered_terms(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:
     )
     matched = asof_latest_time(orders, offers, "account_id", "order_created", "offer_time", "offer_time")
     batch = offers.select("account_id", "offer_time", "term").distinct()
-    return matched.join(batch, ["account_id", "offer_time"], "left").distinct()
+    return matched.join(batch, ["account_id", "offer_time"], "left")
 
 
 def offers_for_orders(inp: LendingInputs, since: date = OFFERS_FROM) -> DataFrame:

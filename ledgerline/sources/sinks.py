@@ -20,6 +20,9 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_SETTING, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        context = spark.sparkContext
+        if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+            raise ValueError(f"set {OUTPUT_SETTING} to shared storage: {root} is a folder of the driver's machine")
     return root.rstrip("/")
 
 
@@ -95,5 +98,17 @@ def cut_lineage(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex}"
+    _INTERMEDIATE.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Folders that ``cut_lineage`` has written in this process.
+_INTERMEDIATE: list[str] = []
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate tables of this process, once the results built on them are written or no longer needed."""
+    while _INTERMEDIATE:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_INTERMEDIATE.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,7 +1,7 @@
 """App activation counts kept current from the event log read as a stream.
 
 The log folder is read as a file stream with the declared schema. Redelivered
-events are dropped by ``log_id`` within a 30-day event-time watermark, so
+events are dropped by ``log_id`` within a 31-day event-time watermark, so
 the deduplication state stays bounded; counts are kept per UTC+8 day window,
 category, channel and app, and each micro-batch emits the counts it changed.
 The emitted rows are merged into a versioned result table keyed by the
@@ -16,7 +16,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.timefn import local_day
 from ledgerline.plans.acquisition import app_category
@@ -24,9 +23,12 @@ from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingParams
 from ledgerline.sources.schemas import TRACKING_LOG
 from ledgerline.sources.sinks import checkpoint_root, output_path
 from ledgerline.sources.tables import table_path
+from ledgerline.sources.versions import committed_version, read_version, write_version
 
-LATE_TOLERANCE = "30 days"
+# Events count up to 30 days after their day, so up to 31 days after the start of it.
+LATE_TOLERANCE = "31 days"
 KEYS = ["day", "category", "channel", "app"]
+COUNTS = "day date, category string, channel string, app int, active_num bigint"
 
 
 def activation_stream(spark: SparkSession, log_path: str, p: LendingParams = DEFAULT_PARAMS) -> DataFrame:
@@ -34,7 +36,6 @@ def activation_stream(spark: SparkSession, log_path: str, p: LendingParams = DEF
     events = (
         spark.readStream.schema(TRACKING_LOG)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 64)
         .parquet(log_path)
     )
     sdk = F.col("sdk_type")
@@ -62,50 +63,48 @@ def activation_stream(spark: SparkSession, log_path: str, p: LendingParams = DEF
     return counted.select(day.alias("day"), "category", "channel", "app", "active_num")
 
 
-def _latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Greatest committed version number under ``root`` (less than ``below`` when given)."""
-    try:
-        versions = spark.read.parquet(root).select("version")
-        if below is not None:
-            versions = versions.where(F.col("version") < below)
-        top = versions.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
-    return None if top is None else int(top)
-
-
 def merge_counts(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
     """Replace the counts of the groups in ``batch`` and keep the rest, as version ``batch_id``.
 
     A micro-batch replayed after a restart writes the same version again
     from the same previous version, so the result does not change.
     """
-    prev_version = _latest_version(spark, root, below=batch_id)
-    updates = batch.select(*KEYS, "active_num")
-    if prev_version is not None:
-        prev = spark.read.parquet(f"{root}/version={prev_version}").select(*KEYS, "active_num")
+    updates = batch.select(*KEYS, "active_num").persist()
+    previous = committed_version(spark, root, below=batch_id)
+    merged = updates
+    if previous is not None:
+        prev = read_version(spark, root, previous, COUNTS)
         kept = prev.join(updates.select(*KEYS), [prev[k].eqNullSafe(updates[k]) for k in KEYS], "left_anti")
-        updates = kept.unionByName(updates)
-    updates.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        merged = kept.unionByName(updates)
+    write_version(merged, root, batch_id)
+    updates.unpersist()
 
 
 def run_activation_stream(
     spark: SparkSession, log_path: str, result_root: str, checkpoint: str, p: LendingParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Process every log file available now, then return the current counts."""
+    """Process every log file available now, then return the current counts.
+
+    The counts lie under the id that the query has in its checkpoint: a new
+    checkpoint counts the whole log into a new table.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_counts(spark, batch, f"{result_root}/{query_id}", batch_id)
+
     query = (
         activation_stream(spark, log_path, p)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: merge_counts(spark, df, result_root, batch_id))
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    v = _latest_version(spark, result_root)
-    if v is None:
-        return spark.createDataFrame([], "day date, category string, channel string, app int, active_num bigint")
-    return spark.read.parquet(f"{result_root}/version={v}").select(*KEYS, "active_num")
+    root = f"{result_root}/{query.id}"
+    version = committed_version(spark, root)
+    return spark.createDataFrame([], COUNTS) if version is None else read_version(spark, root, version, COUNTS)
 
 
 def channel_activations_stream(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from ledgerline.sources.schemas import TRACKING_LOG
+from ledgerline.sources.versions import committed_version
 from ledgerline.plans import acquisition, ingest
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs
 from ledgerline.sources.schemas import LOAN_ORDERS
@@ -90,17 +94,40 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001):
 
 
 def test_interrupted_merge_stays_invisible(spark, sf001):
-    import os
-
     rows = read_table(spark, sf001, "loan_orders").where(F.col("dt") == DEFAULT_PARAMS.run_dt)
     root = tempfile.mkdtemp(prefix="state-")
     first = _rows(ingest.upsert_orders(spark, rows, root))
-    # A merge stopped before its job committed leaves only uncommitted task output behind
-    # (the broken file below is made up for the test).
-    os.makedirs(f"{root}/version=7/_temporary/0", exist_ok=True)
-    with open(f"{root}/version=7/_temporary/0/part-00000.parquet", "wb") as fh:
-        fh.write(b"not a finished file")
-    assert ingest.current_version(spark, root) == 0
-    again = _rows(ingest.upsert_orders(spark, rows, root))
-    assert again == first
-    assert ingest.current_version(spark, root) == 1
+    # A stopped merge has left some of the next version's files in place, but no commit record.
+    rows.limit(5).write.parquet(f"{root}/data/version=1")
+    assert committed_version(spark, root) == 0
+    assert _rows(ingest.read_state(spark, root)) == first
+    assert _rows(ingest.upsert_orders(spark, rows, root)) == first
+    assert committed_version(spark, root) == 1
+
+
+def _activation(log_id, at):
+    """An app activation made up for the test, created at a UTC+8 wall-clock time."""
+    ms = int(datetime.fromisoformat(f"{at}+08:00").timestamp() * 1000)
+    return Row(event_type="app_activation", log_id=log_id, time_created=ms, time_first_access=ms, channel="c1",
+               sdk_type=DEFAULT_PARAMS.app1_codes[0], dt=at[:10].replace("-", ""))
+
+
+def test_stream_counts_late_events_and_a_new_checkpoint_starts_anew(spark):
+    work = tempfile.mkdtemp(prefix="stream-late-")
+
+    def drop(name, *events):
+        rows = spark.createDataFrame(events)
+        columns = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in TRACKING_LOG.fields]
+        rows.select(*columns).write.parquet(f"{work}/log/{name}")
+
+    def counts(checkpoint):
+        got = activations.run_activation_stream(spark, f"{work}/log", f"{work}/result", f"{work}/{checkpoint}")
+        return {str(r.day): r.active_num for r in got.collect()}
+
+    drop("a", _activation(1, "2021-01-31T22:10:00"))
+    counts("one")
+    drop("b", _activation(2, "2021-01-01T00:10:00"))
+    assert counts("one") == {"2021-01-31": 1, "2021-01-01": 1}
+    drop("c", _activation(3, "2021-01-31T10:00:00"))
+    assert counts("two") == {"2021-01-31": 2, "2021-01-01": 1}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from ledgerline.operators.relational import (
     any_flags,
     asof_latest_time,
     band_lookup,
-    bounded_broadcast,
     full_join_coalesced,
     latest_per_key,
     top_rank_with_ties,
@@ -16,9 +18,9 @@ from ledgerline.operators.relational import (
 def test_asof_matches_inclusive_latest_time_and_keeps_ties(spark):
     left = spark.createDataFrame([(1, 100), (1, 250), (1, 50), (2, 10)], "acc int, ts long")
     right = spark.createDataFrame([(1, 100, "a"), (1, 100, "b"), (1, 200, "c"), (2, 11, "d")], "acc int, ts long, v string")
-    for parts in (1, 3, 8):
-        # Several range partitions force matches that cross partition boundaries.
-        got = {(r.acc, r.ts): r.match_ts for r in asof_latest_time(left, right, "acc", "ts", "ts", partitions=parts).collect()}
+    for span in (7, 60, 1000):
+        # Short spans force matches that lie in an earlier one.
+        got = {(r.acc, r.ts): r.match_ts for r in asof_latest_time(left, right, "acc", "ts", "ts", span=span).collect()}
         assert got == {(1, 100): 100, (1, 250): 200, (1, 50): None, (2, 10): None}
     matched = asof_latest_time(left, right, "acc", "ts", "ts")
     tied = matched.join(right.withColumnRenamed("ts", "match_ts"), ["acc", "match_ts"]).where("ts = 100")
@@ -50,20 +52,31 @@ def test_full_join_never_matches_null_keys(spark):
     assert rows == {(1, 1, 5), (None, 2, None), (None, None, 6)}
 
 
-def test_flags_and_bounded_broadcast(spark):
+def test_flags(spark):
     df = spark.createDataFrame([(1, 3), (1, 6), (2, None)], "o int, t int")
     got = {r.o: (r.f_3, r.f_12) for r in any_flags(df, ["o"], "t", [3, 12], "f_").collect()}
     assert got == {1: (True, False), 2: (False, False)}
-    small = bounded_broadcast(df)
-    big = bounded_broadcast(df, max_rows=1)
-    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
 
 
 def test_asof_on_one_hot_key_spread_over_partitions(spark):
     # One key holds every row; right times are the even numbers, left times every number.
     right = spark.range(0, 2000, 2).selectExpr("1 AS k", "id AS ts")
     left = spark.range(0, 2000).selectExpr("1 AS k", "id AS ts")
-    got = asof_latest_time(left, right, "k", "ts", "ts", partitions=16)
+    got = asof_latest_time(left, right, "k", "ts", "ts", span=100)
     bad = got.where("match_ts IS NULL OR match_ts <> ts - ts % 2").count()
     assert bad == 0 and got.count() == 2000
+
+
+def test_asof_does_not_depend_on_exchange_reuse(spark):
+    left = spark.range(300_000).selectExpr("id % 5 AS k", "(id * 7919) % 1000003 AS ts")
+    right = spark.range(30_000).selectExpr("id % 5 AS k", "(id * 104729) % 1000003 AS ts").distinct()
+    both = left.selectExpr("k", "ts", "1 AS side").union(right.selectExpr("k", "ts", "0 AS side"))
+    upto = Window.partitionBy("k").orderBy("ts", "side").rowsBetween(Window.unboundedPreceding, 0)
+    plain = both.withColumn("match_ts", F.max(F.when(F.col("side") == 0, F.col("ts"))).over(upto)).where("side = 1")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = asof_latest_time(left, right, "k", "ts", "ts", span=5000)
+        facts = [F.count("*"), F.count("match_ts"), F.sum("match_ts")]
+        assert got.agg(*facts).first() == plain.agg(*facts).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from ledgerline.session import RECOMMENDED, configure
-from ledgerline.sources.sinks import checkpoint_root, cut_lineage, output_root
+from ledgerline.sources.sinks import checkpoint_root, cut_lineage, discard_intermediates, output_root
 
 
 def test_configure_keeps_existing_settings(spark):
@@ -30,3 +32,11 @@ def test_cut_lineage_reads_back_the_same_rows(spark):
     cut = cut_lineage(df, "test")
     assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in df.collect())
     assert "FileScan" in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_intermediates_are_deleted_on_request(spark):
+    kept = cut_lineage(spark.range(5), "short-lived")
+    folder = kept.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file://")
+    assert os.path.isdir(folder)
+    discard_intermediates(spark)
+    assert not os.path.exists(folder)
