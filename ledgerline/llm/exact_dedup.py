@@ -78,7 +78,7 @@ class DigestIndex:
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
