@@ -3,8 +3,9 @@
 Lines within ``EDITS`` edits of each other are found with a segment-partition
 join: cut a line into one segment more than the edits allowed, and at least one
 segment stands unchanged in the other line, near the same place. Segments are
-probed with the substrings of lines of equal and slightly greater length, and
-the pairs that meet are verified with a banded edit distance.
+probed with the substrings of lines of equal and slightly greater length. Of
+the lines that meet, those whose letter counts allow it are verified with a
+banded edit distance.
 """
 
 from __future__ import annotations
@@ -57,6 +58,19 @@ def probe_keys(line: Column, length: Column) -> Column:
     return F.array(*keys)
 
 
+def odd_letters(line: Column) -> Column:
+    """A bit for each class of letters (code point modulo 64), set if the line has an odd number of them.
+
+    An edit changes two bits at most.
+    """
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(
+        F.split(line, ""),
+        F.lit(0).cast("bigint"),
+        lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c) % 64)),
+    )
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one, as ``doc_id, n_lines, dropped`` (line numbers from 0) per document.
 
@@ -85,15 +99,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     single = keyed.join(firsts.select("id", "first.*"), ["id", "doc_id", "at"])
     own = single.select(F.col("id").alias("a"), F.explode("own").alias("key"))
     probes = single.select(F.col("id").alias("b"), F.explode("probes").alias("key"))
-    pairs = own.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = cut_lineage(pairs.distinct(), "line-pairs")
-
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts_met = long_lines.select(F.xxhash64("line").alias("id"), "line", "doc_id", "at")
-    texts_met = cut_lineage(
-        texts_met.join(met.join(firsts, "id").select("id", "first.*"), ["id", "doc_id", "at"]).select("id", "line"),
-        "line-texts",
+    # Which lines meet any other is settled first, without listing pairs.
+    holders = own.groupBy("key").agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
+    hits = probes.join(holders, "key").where("lo != b OR hi != b").select("key", "b").distinct()
+    hits = cut_lineage(hits, "line-probes")
+    held = cut_lineage(own.join(hits.select("key").distinct(), "key"), "line-segments")
+
+    met = held.select(F.col("a").alias("id")).union(hits.select("b")).distinct()
+    texts_met = long_lines.select(F.xxhash64("line").alias("id"), "line", "doc_id", "at").join(
+        met.join(firsts, "id").select("id", "first.*"), ["id", "doc_id", "at"]
     )
+    texts_met = cut_lineage(texts_met.select("id", "line", odd_letters(F.col("line")).alias("odd")), "line-texts")
+    odd = texts_met.select("id", "odd")
+    one = held.join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a")
+    other = hits.join(odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b")
+    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * EDITS
+    pairs = one.join(other.withColumnRenamed("key", "met"), (F.col("key") == F.col("met")) & (F.col("a") != F.col("b")) & close)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = (
         pairs.join(texts_met.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts_met.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
