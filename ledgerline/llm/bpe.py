@@ -28,7 +28,7 @@ SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 NOT_LATIN = re.compile(r"[^\x00-\u024f]")
 NOT_SPACES = re.compile(r"[\x1c-\x1f]")
 # Distinct pieces kept by a task; a full store starts anew.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 NO_RANK = np.iinfo(np.int64).max
 
 
