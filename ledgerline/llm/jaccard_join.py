@@ -37,6 +37,9 @@ BAND = 1.5
 PARTS = 2
 # Counters for the rough frequency of shingles.
 BUCKETS = 1 << 22
+# Signatures are first counted by their lowest 40 bits, which shuffle in half the space.
+KEY_MASK = (1 << 40) - 1
+SIGNATURE_BITS = 1 << 27
 
 
 def band_of(size: int) -> tuple[int, int]:
@@ -73,21 +76,27 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def shingled(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
-    """``doc_id, n_shingles, node`` (a hash of the set), with the set's signatures, or the set itself without ``percent``."""
+def shingled(docs: DataFrame, size: int, percent: int | None, shared: list[str] | None = None) -> DataFrame:
+    """``doc_id, n_shingles, node`` (a hash of the set), with the set's signatures, or the set itself without ``percent``.
+
+    ``shared`` names the files of ``shared_signatures``: other signatures are then left out.
+    """
     ship_by_value(sys.modules[__name__], wordhash)
     kind, name = ("array<long>", "signatures") if percent else ("binary", "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = None if shared is None else read_bits(shared)
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 sets = [shingle_set(w, size) for w in words_of([t.encode() for t in batch["text"].to_pylist()])]
                 nodes = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))]))[0].astype(np.int64)) for s in sets]
                 if percent:
-                    found = [signatures(s, percent).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+                    found = [signatures(s, percent) if len(s) else s for s in sets]
+                    if bits is not None:
+                        found = [f[has_bit(bits, f)] for f in found]
                     ends = np.cumsum([0] + [len(f) for f in found]).astype(np.int32)
-                    last = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                    last = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
                 else:
                     last = pa.array([s.tobytes() for s in sets], pa.binary())
                 counts = pa.array([len(s) for s in sets], pa.int64())
@@ -99,6 +108,38 @@ def shingled(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id long, n_shingles long, node long, {name} {kind}")
 
 
+def shared_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """A bit for each signature that more than one document has, as ``part, bits``.
+
+    Most signatures are one document's alone; with these bits they needn't be
+    shuffled with their documents. Signatures that share a bit only let a few
+    more through. The table has ``SIGNATURE_BITS`` bits at most.
+    """
+    key = F.col("signature").bitwiseAND(KEY_MASK)
+    signed = shingled(docs, size, percent).select(F.explode("signatures").alias("signature"))
+    several = signed.groupBy(key.alias("key")).agg(F.count("*").alias("n")).where("n > 1")
+    bit = F.col("key") % SIGNATURE_BITS + 1
+    return several.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+
+
+def read_bits(files: list[str]) -> np.ndarray:
+    """The bits of ``shared_signatures``, eight to a byte."""
+    out = np.zeros((SIGNATURE_BITS >> 15, 1 << 12), np.uint8)
+    for uri in files:
+        fs, path = pafs.FileSystem.from_uri(uri)
+        table = pads.dataset(path, filesystem=fs, format="parquet").to_table()
+        for part, bits in zip(table["part"].to_pylist(), table["bits"].to_pylist()):
+            out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def has_bit(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
+    at = (found & np.uint64(KEY_MASK)) % np.uint64(SIGNATURE_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` pairs whose shingle sets are similar enough, from the sets themselves."""
 
@@ -187,7 +228,8 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     links lead to, itself included) and ``set_copies``, the documents with the
     same set.
     """
-    table = cut_lineage(shingled(docs, size, percent), "signatures")
+    shared = cut_lineage(shared_signatures(docs, size, percent), "shared-signatures").inputFiles()
+    table = cut_lineage(shingled(docs, size, percent, shared), "signatures")
     filled = table.where("n_shingles > 0")
     signed = filled.select("node", F.explode("signatures").alias("signature"))
     met = signed.groupBy("signature").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
