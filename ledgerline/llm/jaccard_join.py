@@ -7,7 +7,8 @@ each group's subsets that leave one partition out, the two sets agree on one in
 some group, and that subset's content is a signature they share.
 
 Similar sets are then found without listing all pairs of a group. Every
-signature's members are compared with the one that shares most signatures.
+signature's members are compared with the one that shares most signatures,
+first by small sketches that bound how much two sets differ, then exactly.
 Only where that leaves several components, the members of different ones are
 matched once more by their rarest shingles.
 """
@@ -56,28 +57,58 @@ def most_different(top: int, percent: int) -> int:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted shingle set, for its own size band and the next if similar sets reach into it."""
-    band, top = band_of(len(shingles))
-    tops = [(band, top)]
-    if 100 * len(shingles) >= percent * (top + 1):
-        tops.append((band + 1, int(top * BAND) + 1))
+    """Signatures of a sorted shingle set, for its own size band and the next if similar sets reach into it.
+
+    All subsets but ``differ`` hold the same in a similar set. So among the first
+    ``differ + 1`` that hold anything, one is shared, and the rest are left out.
+    Empty subsets, which many sets share, count only for a set with fewer others.
+    """
+    size = len(shingles)
+    band, top = band_of(size)
+    greatest = 100 * size // percent
+    bands = [(band, top, min(greatest, top))]
+    if greatest > top:
+        bands.append((band + 1, int(top * BAND) + 1, greatest))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
     out = []
-    for number, most in tops:
-        groups = -(-(most_different(most, percent) + 1) // 2)
+    for number, most, partner in bands:
+        differ = (size + partner) * (100 - percent) // (100 + percent)
+        fewest = most_different(most, percent)
+        groups = -(-(fewest + fewest // 32 + 2) // PARTS)
         cuts = (np.arange(1, groups * PARTS) * ((1 << 64) / (groups * PARTS))).astype(np.uint64)
-        at = np.concatenate(([0], np.searchsorted(shingles, cuts), [len(shingles)]))
+        at = np.concatenate(([0], np.searchsorted(shingles, cuts), [size]))
         content = (sums[at[1:]] - sums[at[:-1]]).reshape(groups, PARTS)
         sizes = np.diff(at).astype(np.uint64).reshape(groups, PARTS)
         rest = content.sum(axis=1, keepdims=True) - content
         counts = sizes.sum(axis=1, keepdims=True) - sizes
         place = np.arange(groups * PARTS, dtype=np.uint64).reshape(groups, PARTS) + np.uint64(number << 32)
-        out.append(mix(mix(rest + counts) + place).ravel())
+        found = mix(mix(rest + counts) + place).ravel()
+        filled = np.flatnonzero(counts.ravel())
+        out.append(found[filled[: differ + 1]] if len(filled) > differ else found)
     return np.concatenate(out)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of at least as many hash buckets as there are shingles, set if the bucket has an odd number.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    buckets = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).view(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def sketch_distance(one: np.ndarray, other: np.ndarray) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the shorter."""
+    while len(one) != len(other):
+        one, other = (one, other) if len(one) > len(other) else (other, one)
+        half = len(one) // 2
+        one = one[:half] ^ one[half:]
+    return int(np.bitwise_count(one ^ other).sum())
+
+
 def shingled(docs: DataFrame, size: int, percent: int | None, shared: list[str] | None = None) -> DataFrame:
-    """``doc_id, n_shingles, node`` (a hash of the set), with the set's signatures, or the set itself without ``percent``.
+    """``doc_id, n_shingles, node`` (a hash of the set), its sketch, and its signatures, or the set itself without ``percent``.
 
     ``shared`` names the files of ``shared_signatures``: other signatures are then left out.
     """
@@ -100,12 +131,14 @@ def shingled(docs: DataFrame, size: int, percent: int | None, shared: list[str]
                 else:
                     last = pa.array([s.tobytes() for s in sets], pa.binary())
                 counts = pa.array([len(s) for s in sets], pa.int64())
+                sketches = pa.array([sketch(s) for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], counts, pa.array(nodes, pa.int64()), last], ["doc_id", "n_shingles", "node", name]
+                    [batch["doc_id"], counts, pa.array(nodes, pa.int64()), sketches, last],
+                    ["doc_id", "n_shingles", "node", "sketch", name],
                 )
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, f"doc_id long, n_shingles long, node long, {name} {kind}")
+    return texts.mapInArrow(run, f"doc_id long, n_shingles long, node long, sketch binary, {name} {kind}")
 
 
 def shared_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -140,6 +173,23 @@ def has_bit(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs that may be similar enough by their sizes and sketches (``node, n_shingles, sketch``)."""
+
+    @F.arrow_udf("int")
+    def distance(one: pa.Array, other: pa.Array) -> pa.Array:
+        pairs = zip(one, other)
+        views = ((np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) for x, y in pairs)
+        return pa.array([sketch_distance(x, y) for x, y in views], pa.int32())
+
+    first = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("_a"), F.col("n_shingles").alias("_na"))
+    second = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("_b"), F.col("n_shingles").alias("_nb"))
+    sized = F.least("_na", "_nb") * 100 >= F.greatest("_na", "_nb") * percent
+    both = pairs.join(first, "a").join(second, "b").where(sized)
+    apart = both.select("a", "b", (F.col("_na") + F.col("_nb")).alias("_n"), distance("_a", "_b").alias("_d"))
+    return apart.where(F.col("_d") * (100 + percent) <= F.col("_n") * (100 - percent)).select("a", "b")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` pairs whose shingle sets are similar enough, from the sets themselves."""
 
@@ -153,8 +203,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"), F.col("n_shingles").alias("_na"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"), F.col("n_shingles").alias("_nb"))
-    small_first = F.least("_na", "_nb") * 100 >= F.greatest("_na", "_nb") * percent
-    both = pairs.join(first, "a").join(second, "b").where(small_first)
+    both = pairs.join(first, "a").join(second, "b")
     counted = both.select("a", "b", (F.col("_na") + F.col("_nb")).alias("_n"), shared("_a", "_b").alias("_i"))
     return counted.where(100 * F.col("_i") >= percent * (F.col("_n") - F.col("_i"))).select("a", "b")
 
@@ -243,10 +292,21 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     around = cut_lineage(members.join(centres, "signature"), "around")
     pairs = around.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
 
-    owners = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = members.select("node").distinct().join(owners, "node").select("doc_id")
-    sets = cut_lineage(shingled(docs.select("doc_id", "text").join(wanted, "doc_id"), size, None), "shingle-sets")
-    links = cut_lineage(similar(pairs, sets, percent), "similar")
+    nodes = filled.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("set_copies"),
+        F.any_value("n_shingles").alias("n_shingles"),
+        F.any_value("sketch").alias("sketch"),
+    )
+    nodes = cut_lineage(nodes, "nodes")
+    pairs = cut_lineage(close(pairs, nodes, percent), "close-pairs")
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        owners = wanted.distinct().join(nodes, "node").select("doc_id")
+        return cut_lineage(shingled(docs.select("doc_id", "text").join(owners, "doc_id"), size, None), "shingle-sets")
+
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    links = cut_lineage(similar(pairs, sets_of(ends), percent), "similar")
 
     # Signatures with members in several components, other than pairs, which are settled.
     found = components(links)
@@ -255,10 +315,10 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
         F.min("component").alias("lo"), F.max("component").alias("hi")
     ).where("lo < hi")
     still = cut_lineage(labelled.join(split.select("signature"), "signature").select("node", "component").distinct(), "open")
-    more = similar(rare_matches(sets.join(still, "node"), percent), sets, percent)
+    sets = sets_of(still.select("node"))
+    more = similar(close(rare_matches(sets.join(still, "node"), percent), nodes, percent), sets, percent)
     linked = components(links.union(more))
 
-    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("set_copies"))
     placed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(least, "component").select("node", "component_id", "set_copies")

@@ -152,3 +152,15 @@ def test_near_equal_lines_are_found_as_by_brute_force(make_docs, odd_docs, no_do
 def test_lines_are_removed_in_place(spark):
     row = spark.createDataFrame([("a\n\nb\nc", [1, 2])], "text string, dropped array<int>")
     assert row.select(without_lines(F.col("text"), F.col("dropped"))).first()[0] == "a\nc"
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = random.Random(5)
+    for _ in range(300):
+        size = rng.randint(1, 400)
+        values = [rng.getrandbits(64) for _ in range(2 * size)]
+        start, end = rng.randint(0, size), rng.randint(size + 1, 2 * size)
+        one, other = (jaccard_join.np.array(sorted(v), dtype="uint64") for v in (values[:size], values[start:end]))
+        if len(other):
+            bits = [jaccard_join.np.frombuffer(jaccard_join.sketch(v), "uint8") for v in (one, other)]
+            assert jaccard_join.sketch_distance(*bits) <= len(set(one.tolist()) ^ set(other.tolist()))
