@@ -41,6 +41,8 @@ BUCKETS = 1 << 22
 # Signatures are first counted by their lowest 40 bits, which shuffle in half the space.
 KEY_MASK = (1 << 40) - 1
 SIGNATURE_BITS = 1 << 27
+# 64-bit words of the sketch that goes along with each rare shingle.
+SKETCH_WORDS = 8
 
 
 def band_of(size: int) -> tuple[int, int]:
@@ -88,12 +90,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """A bit for each of at least as many hash buckets as there are shingles, set if the bucket has an odd number.
+def sketch(shingles: np.ndarray, buckets: int | None = None) -> bytes:
+    """A bit for each hash bucket, set if the bucket has an odd number of shingles.
 
     Two sets differ in at least as many shingles as their sketches in bits.
+    Unless given, there are at least as many buckets (a power of 2) as shingles.
     """
-    buckets = 1 << max(6, (len(shingles) - 1).bit_length())
+    buckets = buckets or 1 << max(6, (len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(buckets - 1)).view(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -228,8 +231,10 @@ def rare_matches(sets: DataFrame, percent: int) -> DataFrame:
     Similar sets always do, whatever order all shingles are in: a common one is
     among each set's first ``n - ceil(n * percent / 100) + 1``. In order of
     their rough frequency the first ones are rare, so few sets meet. The places
-    of the common shingle bound what the rest can share.
+    of the common shingle bound what the rest can share, and a sketch of each set
+    bounds how much the two differ, so few pairs that aren't similar leave the join.
     """
+    words = [f"w{k}" for k in range(SKETCH_WORDS)]
     files = cut_lineage(tally(sets), "shingle-counts").inputFiles()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,30 +244,37 @@ def rare_matches(sets: DataFrame, percent: int) -> DataFrame:
             table = pads.dataset(path, filesystem=fs, format="parquet").to_table()
             often[table["bucket"].to_numpy()] = table["n"].to_numpy()
         for batch in batches:
-            firsts = []
+            firsts, sketches = [], []
             for raw in batch["shingles"].to_pylist():
                 values = np.frombuffer(raw, np.uint64)
+                sketches.append(np.frombuffer(sketch(values, 64 * SKETCH_WORDS), np.int64))
                 order = np.argsort(often[values % np.uint64(BUCKETS)], kind="stable")
                 firsts.append(values[order[: len(values) + (-len(values) * percent) // 100 + 1]].view(np.int64))
             sizes = [len(f) for f in firsts]
             row = pa.array(np.repeat(np.arange(len(firsts)), sizes))
             kept = [batch[c].take(row) for c in ("node", "n_shingles", "component")]
+            kept += [pa.array(w).take(row) for w in np.stack(sketches, axis=1)]
             at = np.concatenate([np.arange(n) for n in sizes])
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(at), pa.array(np.concatenate(firsts))], ["node", "n", "component", "at", "shingle"]
+                [*kept, pa.array(at), pa.array(np.concatenate(firsts))],
+                ["node", "n", "component", *words, "at", "shingle"],
             )
 
     first = sets.select("node", "n_shingles", "component", "shingles").mapInArrow(
-        run, "node long, n long, component long, at long, shingle long"
+        run, f"node long, n long, component long, {' long, '.join(words)} long, at long, shingle long"
     )
     first = cut_lineage(first, "rare-shingles")
     mixed = first.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     keyed = first.join(mixed.select("shingle"), "shingle")
-    x = keyed.select("shingle", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "at", "component")])
-    y = keyed.select(F.col("shingle").alias("other"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "at", "component")])
+    carried = ["node", "n", "at", "component", *words]
+    x = keyed.select("shingle", *[F.col(c).alias(f"x_{c}") for c in carried])
+    y = keyed.select(F.col("shingle").alias("other"), *[F.col(c).alias(f"y_{c}") for c in carried])
     reach = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) + F.least("x_at", "y_at")
     fits = reach * (100 + percent) >= (F.col("x_n") + F.col("y_n")) * percent
-    met = x.join(y, (F.col("shingle") == F.col("other")) & (F.col("x_component") < F.col("y_component")) & fits)
+    apart = sum(F.bit_count(F.col(f"x_{w}").bitwiseXOR(F.col(f"y_{w}"))) for w in words)
+    near = apart * (100 + percent) <= (F.col("x_n") + F.col("y_n")) * (100 - percent)
+    others = F.col("x_component") < F.col("y_component")
+    met = x.join(y, (F.col("shingle") == F.col("other")) & others & fits & near)
     return met.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct()
 
 
