@@ -143,7 +143,8 @@ def registrations(inp: LendingInputs, extra_cols: tuple = ()) -> DataFrame:
         F.when(F.col("app_id").isin(1, 2), F.col("app_id")).alias("business_type"),
         *extra_cols,
     )
-    cats = channel_categories(inp).withColumnRenamed("channel", "_map_channel")
+    # Written first, the small map has a known size, and accounts needn't be shuffled by their few channels.
+    cats = inp.keep(channel_categories(inp)).withColumnRenamed("channel", "_map_channel")
     acc = acc.join(cats, acc["channel"] == cats["_map_channel"], "left")
     return acc.select(
         "account_id",

@@ -834,6 +834,38 @@ def exposure_by_counterparty(contracts: DataFrame, as_of: date) -> DataFrame:
 # ---------------------------------------------------------------- quotes
 
 
+CLOSES = "code string, day date, price double, sigma double"
+
+
+def volatility_report(closes: DataFrame, trading_days_per_year: int = DEFAULT_BOOK.trading_days_per_year) -> DataFrame:
+    """Realised volatility of each underlying and month beside the one quoted on the month's last day.
+
+    ``closes`` has one ``code, day, price, sigma`` row per day; days without a
+    positive price are passed over. A return belongs to the month of its later day.
+    """
+    by_day = Window.partitionBy("code").orderBy("day")
+    priced = closes.where("price > 0").select(
+        "code", "day", "sigma", F.log(F.col("price") / F.lag("price").over(by_day)).alias("_return")
+    )
+    return (
+        priced.groupBy("code", F.date_format("day", "yyyy-MM").alias("month"))
+        .agg(
+            F.count("_return").alias("n_returns"),
+            (F.stddev_samp("_return") * trading_days_per_year**0.5).alias("realised"),
+            F.max_by("sigma", "day").alias("quoted"),
+        )
+        .withColumn("gap", F.col("realised") - F.col("quoted"))
+    )
+
+
+def volatility_check(spark: SparkSession, csv_path: str, root: str | None = None) -> DataFrame:
+    """Read a CSV price history (with a header) and write the volatility report, sorted by underlying and month."""
+    closes = spark.read.schema(CLOSES).option("header", True).csv(csv_path)
+    path = output_path(spark, "volatility_check", root)
+    replace_table(volatility_report(closes).orderBy("code", "month"), path)
+    return spark.read.parquet(path)
+
+
 def quote_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Resolved quotes split into usable rows and quarantined rows (NULL price or non-positive volatility)."""
     resolved = resolved_quotes(spark, data_dir)
@@ -993,3 +1025,44 @@ def underlying_exposure(spark: SparkSession, data_dir: str, params: BookParams =
 def counterparty_exposure(spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK) -> DataFrame:
     """Per counterparty: live contracts, option value from leg marks and premium amount."""
     return exposure_by_counterparty(_book(spark, data_dir), params.as_of)
+
+
+def barrier_events(contracts: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
+    """First knock-out and knock-in day of each snowball contract by closing prices, against what the book says.
+
+    Knock-out counts on observation days, at a barrier that moves by ``rebate3``
+    per observation for stepped types; knock-in counts on any day before it.
+    """
+    snow = contracts.where(F.col("option_type").isin(*SNOWBALL_TYPES))
+    step = F.when(F.col("option_type") == "snowball", 0.0).otherwise(F.coalesce("rebate3", F.lit(0.0)))
+    terms = snow.select(
+        "contract_id", F.col("code").alias("_code"), "begin_date", "initial_s", "h_touch_ratio", "l_touch_ratio",
+        step.alias("_step"), F.array_sort("ob_ser_date").alias("_observed"),
+        F.least(F.lit(as_of), "end_date", "actual_end_date").alias("_until"),
+    )
+    closes = quotes.where(F.col("price").isNotNull()).select("code", "day", "price")
+    in_term = (F.col("day") > F.col("begin_date")) & (F.col("day") <= F.col("_until"))
+    days = terms.join(closes, (F.col("_code") == F.col("code")) & in_term)
+    place = F.array_position("_observed", F.col("day"))
+    out = (place > 0) & (F.col("price") >= F.col("initial_s") * (F.col("h_touch_ratio") + (place - 1) * F.col("_step")))
+    low = F.col("price") <= F.col("initial_s") * F.col("l_touch_ratio")
+    hits = days.groupBy("contract_id").agg(
+        F.min(F.when(out, F.col("day"))).alias("knock_out_day"), F.min(F.when(low, F.col("day"))).alias("_low_day")
+    )
+    before = F.col("knock_out_day").isNull() | (F.col("_low_day") < F.col("knock_out_day"))
+    knock_in = F.when(before, F.col("_low_day"))
+    return snow.join(hits, "contract_id", "left").select(
+        "contract_id", "code", "knock_out_day", knock_in.alias("knock_in_day"),
+        (F.col("knock_out_day").isNotNull() & is_live(as_of)).alias("missed_knock_out"),
+        (~knock_in.eqNullSafe(F.col("knock_in_date"))).alias("knock_in_differs"),
+    )
+
+
+def barrier_event_audit(
+    spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK, root: str | None = None
+) -> DataFrame:
+    """Replay closes against every snowball's barriers; contracts that the book has wrong go to an exceptions table."""
+    events = barrier_events(read_contracts(spark, data_dir), resolved_quotes(spark, data_dir), params.as_of)
+    wrong = events.where(F.col("missed_knock_out") | F.col("knock_in_differs"))
+    replace_table(wrong, output_path(spark, "exceptions/barrier_events", root))
+    return events

@@ -138,9 +138,12 @@ class LendingInputs:
         """Instalments in progress or cleared, once per id (copies of an id are identical)."""
         return self.valid_instalments_where(None)
 
-    def valid_instalments_where(self, cond) -> DataFrame:
+    def valid_instalments_where(self, cond, *columns) -> DataFrame:
         """Valid instalments meeting ``cond``, once per id, hash-partitioned by order.
 
+        ``columns`` are computed before the shuffle, so that it moves a value
+        read from a long log and not the log; all columns stay without them.
+
         Copies of an id are identical, so ``cond`` is applied before the
         deduplication. One shuffle on ``order_id`` serves the deduplication
         (an id belongs to one order), the per-order aggregates and the joins
@@ -149,6 +152,8 @@ class LendingInputs:
         inst = self.table("instalments").where(F.col("status").isin(*self.p.valid_instalment_statuses))
         if cond is not None:
             inst = inst.where(cond)
+        if columns:
+            inst = inst.select("order_id", "id", *columns)
         return inst.repartition("order_id").dropDuplicates(["order_id", "id"])
 
     @cached_property

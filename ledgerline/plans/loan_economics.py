@@ -9,11 +9,12 @@ spend and activations, full-joined to an overdue snapshot of the cohorts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.decimals import dec_lit, money, rate, round_half_up
+from ledgerline.functions.decimals import dec_lit, money, rate, round_half_up, safe_ratio
+from ledgerline.functions.timefn import within_days
 from ledgerline.operators.relational import band_lookup, full_join_coalesced, join_null_safe
 from ledgerline.plans import acquisition as acq
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams, fee_total
@@ -255,7 +256,7 @@ def loss_backtest(inp: LendingInputs) -> DataFrame:
     priced = booked.select(F.col("id").alias("order_id"), "principal").join(rates.select("order_id", "band_id"),
                                                                              "order_id")
     unpaid = (
-        inp.valid_instalments.select("order_id", unpaid_at(31).alias("_u"))
+        inp.valid_instalments_where(F.exists("overdue_log", lambda e: e["overdue_days"] == 31), unpaid_at(31).alias("_u"))
         .groupBy("order_id")
         .agg(F.sum("_u").alias("unpaid"))
     )
@@ -339,6 +340,102 @@ def roi_report(inp: LendingInputs) -> DataFrame:
     return report.withColumn("run_day", F.lit(inp.p.run_day))
 
 
+def roi_ratios(inp: LendingInputs) -> DataFrame:
+    """Per cohort: margin of its first loans against the channel's spend on the registration day.
+
+    A loan's margin is what it brings after expected losses, less risk and
+    funding cost. ``payback_days`` is the shortest horizon whose loans cover the
+    spend.
+    """
+    p, keys = inp.p, acq.COHORT_KEYS
+    inp.pin_first_loans([*ECON_COLUMNS, "time_payout"])
+    regs = inp.keep(acq.registrations(inp, acq.FUNNEL_ACCOUNT_COLUMNS))
+    borrowed = acq.funnel(inp, regs).select(*keys, "borrowed")
+
+    def known(c: str) -> F.Column:
+        return F.coalesce(c, F.lit(0).cast(T.DecimalType(18, 4)))
+
+    own = F.col("_funded") & ~F.col("partner_funded")
+    income = F.when(F.col("partner_funded"), known("income")).when(
+        own, known("service_net") + known("guarantee_net") + known("interest_net")
+    ).otherwise(0)
+    paid = inp.first_loans(["funding_provider", "time_payout"]).select(
+        F.col("id").alias("order_id"), F.col("funding_provider").isNotNull().alias("_funded"),
+        inp.day("time_payout").alias("_pay_day"),
+    )
+    loans = loan_measures(inp).join(paid, "order_id").select(
+        "account_id", "_pay_day",
+        (income - known("risk_cost") - F.coalesce("cost", F.lit(0))).cast(T.DecimalType(18, 5)).alias("_margin"),
+    )
+    zero = F.lit(0).cast(T.DecimalType(18, 5))
+    within = {n: F.coalesce(within_days("_pay_day", "reg_day", n), F.lit(False)) for n in p.funnel_horizons}
+    margins = regs.select("account_id", *keys).join(loans, "account_id").groupBy(*keys).agg(
+        F.sum("_margin").alias("margin"),
+        *[F.sum(F.when(inside, F.col("_margin")).otherwise(zero)).alias(f"_margin_{n}") for n, inside in within.items()],
+    )
+    spend = acq.daily_spend(inp).select(
+        F.col("day").alias("reg_day"), F.col("channel").alias("channel_label"),
+        F.col("app_id").alias("business_type"), F.col("cost").alias("spend"),
+    )
+    rows = join_null_safe(borrowed, margins, keys).join(spend, ["reg_day", "channel_label", "business_type"], "left")
+    rows = rows.select(
+        *keys, "borrowed", money(F.coalesce("spend", F.lit(0))).alias("spend"),
+        F.coalesce("margin", zero).cast(T.DecimalType(18, 5)).alias("margin"),
+        *[F.coalesce(f"_margin_{n}", zero).alias(f"_margin_{n}") for n in p.funnel_horizons],
+    )
+    spent = F.col("spend") > 0
+    # Without a loan in the horizon the margin is 0, which covers no spend.
+    payback = F.coalesce(*[F.when(F.col(f"_margin_{n}") >= F.col("spend"), n) for n in sorted(p.funnel_horizons)])
+    return rows.select(
+        *keys, "borrowed", "spend", "margin",
+        F.when(spent, round_half_up((F.col("margin") - F.col("spend")) / F.col("spend"), 4)).alias("roi"),
+        safe_ratio("spend", "borrowed", 4).alias("cost_per_borrower"),
+        F.when(spent, payback).alias("payback_days"),
+    )
+
+
+def lifetime_value(inp: LendingInputs) -> DataFrame:
+    """Cumulative loans and fees per registration month, category and months since registration.
+
+    Every group has a row for each month up to the run day's. Loans paid out
+    before the registration month count from month 0.
+    """
+    p = inp.p
+
+    def month(day: F.Column) -> F.Column:
+        return F.year(day) * 12 + F.month(day)
+
+    group = ["reg_month", "category"]
+    regs = inp.keep(acq.registrations(inp).select(
+        "account_id", F.date_format("reg_day", "yyyy-MM").alias("reg_month"), "category", month(F.col("reg_day")).alias("_reg")
+    ))
+    paid = inp.day("time_payout")
+    fees = sum(F.coalesce(c, F.lit(0)) for c in FEE_COLUMNS)
+    loans = inp.current_orders(["account_id", "status", "principal", "time_payout", *FEE_COLUMNS]).where(
+        F.col("status").isin(*p.booked_statuses) & (paid <= F.lit(p.run_day))
+    ).select("account_id", month(paid).alias("_paid"), "principal", fees.alias("fees"))
+    per_account = (
+        regs.join(loans, "account_id")
+        .groupBy("account_id", *group, F.greatest(F.col("_paid") - F.col("_reg"), F.lit(0)).alias("month_no"))
+        .agg(F.count("*").alias("loans"), F.sum("principal").alias("principal"), F.sum("fees").alias("fees"))
+    )
+    first = F.row_number().over(Window.partitionBy("account_id").orderBy("month_no")) == 1
+    monthly = per_account.withColumn("_first", first).groupBy(*group, "month_no").agg(
+        F.count_if("_first").alias("borrowers"), *[F.sum(c).alias(c) for c in ("loans", "principal", "fees")]
+    )
+    last = p.run_day.year * 12 + p.run_day.month
+    grid = regs.groupBy(*group, "_reg").agg(F.count("*").alias("accounts")).select(
+        *group, "accounts", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("_reg"))).alias("month_no")
+    )
+    so_far = Window.partitionBy(*group).orderBy("month_no")
+    total = {c: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in ("borrowers", "loans", "principal", "fees")}
+    return grid.join(monthly, [*group, "month_no"], "left").select(
+        *group, "month_no", "accounts", total["borrowers"].cast("long").alias("borrowers"),
+        total["loans"].cast("long").alias("loans"), money(total["principal"]).alias("principal"),
+        money(total["fees"]).alias("fees"),
+    ).withColumn("fees_per_account", safe_ratio("fees", "accounts", 4))
+
+
 # Queries over a data folder -------------------------------------------------
 
 
@@ -393,3 +490,17 @@ def channel_roi_report(
     finally:
         inp.release()
     return spark.read.parquet(path)
+
+
+def channel_roi_ratios(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Return on spend, cost per borrower and payback time per registration cohort and channel."""
+    return roi_ratios(LendingInputs(spark, data_dir, params))
+
+
+def cohort_lifetime_value(
+    spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS, table_path: str | None = None
+) -> DataFrame:
+    """Replace the lifetime value table, repeat loans included, and return it as written."""
+    path = table_path or output_path(spark, "cohort_lifetime_value")
+    replace_table(lifetime_value(LendingInputs(spark, data_dir, params)), path)
+    return spark.read.parquet(path)

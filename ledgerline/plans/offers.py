@@ -142,8 +142,8 @@ def attributed_orders(inp: LendingInputs, orders: DataFrame | None = None) -> Da
     return orders.join(first_assignments(inp), ["user_id", "a_day"]).drop("a_day")
 
 
-def vintage(inp: LendingInputs) -> DataFrame:
-    """A/B delinquency per instalment number, payout month, user type, term, arm and risk flow."""
+def experiment_orders(inp: LendingInputs) -> DataFrame:
+    """Booked orders of the experiment's population, each with its arm."""
     p = inp.p
     orders = inp.current_orders(["account_id", "user_id", "status", "time_payout", "time_created",
                                  "product_user_type", "terms", "principal"])
@@ -154,17 +154,45 @@ def vintage(inp: LendingInputs) -> DataFrame:
         F.col("id").alias("account_id"), "risk_flow_id"
     )
     orders = orders.join(population, "account_id")
-    orders = attributed_orders(inp, orders).select(
+    return attributed_orders(inp, orders)
+
+
+def effect(inp: LendingInputs) -> DataFrame:
+    """31-day delinquency of both arms per user type and term, their difference and its 95% confidence interval.
+
+    Orders count once their first instalment has been due for 31 days.
+    """
+    due_long_ago = F.date_add(inp.day("billing_date"), 31) <= F.lit(inp.p.run_day)
+    first_due = (F.col("instalment_no") == 1) & (F.col("extension_times") == 0) & due_long_ago
+    late = F.exists("overdue_log", lambda e: e["overdue_days"] == 31)
+    firsts = inp.valid_instalments_where(first_due, F.coalesce(late, F.lit(False)).alias("late"))
+    firsts = firsts.groupBy("order_id").agg(F.bool_or("late").alias("bad"))
+    rows = experiment_orders(inp).join(firsts, F.col("id") == F.col("order_id"))
+    arms = {"t": F.col("arm") == "T", "f": F.col("arm") == "F"}
+    counts = [F.count_if(is_arm).alias(f"n_{a}") for a, is_arm in arms.items()]
+    bad = [F.count_if(is_arm & F.col("bad")).alias(f"bad_{a}") for a, is_arm in arms.items()]
+    keys = ["product_user_type", "terms"]
+    rates = rows.groupBy(*keys).agg(*counts, *bad).select(
+        *keys, "n_t", "bad_t", "n_f", "bad_f", *[F.try_divide(f"bad_{a}", f"n_{a}").alias(f"rate_{a}") for a in arms]
+    )
+    variance = sum(F.try_divide(F.col(f"rate_{a}") * (1 - F.col(f"rate_{a}")), F.col(f"n_{a}")) for a in arms)
+    diff, margin = F.col("rate_t") - F.col("rate_f"), 1.96 * F.sqrt(variance)
+    return rates.select("*", diff.alias("diff"), (diff - margin).alias("low"), (diff + margin).alias("high"))
+
+
+def vintage(inp: LendingInputs) -> DataFrame:
+    """A/B delinquency per instalment number, payout month, user type, term, arm and risk flow."""
+    orders = experiment_orders(inp).select(
         F.col("id").alias("order_id"),
         F.date_format(inp.day("time_payout"), "yyyy-MM").alias("payout_month"),
         "product_user_type", "terms", "arm", "risk_flow_id",
         F.col("principal").alias("order_principal"),
     )
-    inst = inp.valid_instalments.select(
-        "order_id", "instalment_no", "principal", "extension_times",
+    inst = inp.valid_instalments_where(
+        None, "instalment_no", "principal", "extension_times",
         *[f"overdue_principal_{k}" for k in (1, 3, 7, 16, 31)], unpaid_at(31).alias("_unpaid"),
         F.exists("overdue_log", lambda e: e["overdue_days"] == 31).alias("_overdue_31"),
-    )
+    ).drop("id")
     rows = orders.join(inst, "order_id")
     not_extended = F.col("extension_times") == 0
     first_due = not_extended & (F.col("instalment_no") == 1)
@@ -240,3 +268,8 @@ def vintage_delinquency(
     path = table_path or output_path(spark, "vintage_delinquency")
     replace_table(vintage(LendingInputs(spark, data_dir, params)), path)
     return spark.read.parquet(path)
+
+
+def experiment_effect(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Whether the experiment's arms differ in 31-day delinquency, per user type and term."""
+    return effect(LendingInputs(spark, data_dir, params))
