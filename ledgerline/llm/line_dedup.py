@@ -23,7 +23,19 @@ PARTS = EDITS + 1
 LEAST_CHARS = 24
 
 
-def segment(length: Column, part: int) -> tuple[Column, Column]:
+# Segments are looked up as (how much shorter the other line is, the segment's number, how far it has moved).
+OWN = [(0, part, 0) for part in range(PARTS)]
+# If the unchanged segment is the first such one, the edits before it are at least as many as segments before it,
+# and likewise after it; this bounds how far it can have moved.
+PROBES = [
+    (shorter, part, moved)
+    for shorter in range(EDITS + 1)
+    for part in range(PARTS)
+    for moved in range(max(-part, shorter - (EDITS - part)), min(part, shorter + (EDITS - part)) + 1)
+]
+
+
+def segment(length: Column, part: Column) -> tuple[Column, Column]:
     """Start (from 1) and length of one of a line's near-equal segments, the longer ones last."""
     short = F.floor(length / PARTS)
     longer = length % PARTS
@@ -31,31 +43,24 @@ def segment(length: Column, part: int) -> tuple[Column, Column]:
     return start.cast("int"), (short + (longer >= PARTS - part).cast("int")).cast("int")
 
 
-def segment_key(line: Column, length: Column, part: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(part), F.substring(line, start, size))
+def segment_keys(lines: DataFrame, lookups: list[tuple[int, int, int]]) -> DataFrame:
+    """``id, key``: a key for each of the ``lookups`` in each line (``id, line, length``).
 
-
-def own_keys(line: Column, length: Column) -> Column:
-    """Keys of a line's own segments."""
-    return F.array(*[segment_key(line, length, part, *segment(length, part)) for part in range(PARTS)])
-
-
-def probe_keys(line: Column, length: Column) -> Column:
-    """Keys under which near-equal lines of the same or a smaller length have a segment.
-
-    If the unchanged segment is the first such one, the edits before it are at
-    least as many as segments before it, and likewise after it; this bounds how
-    far it can have moved.
+    With ``OWN`` these are the keys of a line's own segments, with ``PROBES`` those
+    under which near-equal lines of the same or a smaller length have one. One
+    row is made for each lookup before its key is computed: all keys in one
+    row make code that is too long for the JVM to compile.
     """
-    keys = []
-    for shorter in range(EDITS + 1):
-        other = length - shorter
-        for part in range(PARTS):
-            start, size = segment(other, part)
-            low = max(-part, shorter - (EDITS - part))
-            high = min(part, shorter + (EDITS - part))
-            keys += [segment_key(line, other, part, start + moved, size) for moved in range(low, high + 1)]
-    return F.array(*keys)
+    wanted = F.array(*[
+        F.struct(F.lit(x).alias("shorter"), F.lit(part).alias("part"), F.lit(moved).alias("moved"))
+        for x, part, moved in lookups
+    ])
+    other = F.col("length") - F.col("shorter")
+    start, size = segment(other, F.col("part"))
+    text = F.col("line").substr(start + F.col("moved"), size)
+    return lines.select("id", "line", "length", F.inline(wanted)).select(
+        "id", F.xxhash64(other, "part", text).alias("key")
+    )
 
 
 def odd_letters(line: Column) -> Column:
@@ -83,22 +88,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
         "doc_id", "at", F.trim("line").alias("line")
     )
-    long_lines = lines.where(F.char_length("line") >= LEAST_CHARS)
-    length = F.char_length("line")
-    keyed = cut_lineage(
-        long_lines.select(
-            "doc_id",
-            "at",
-            F.xxhash64("line").alias("id"),
-            own_keys(F.col("line"), length).alias("own"),
-            probe_keys(F.col("line"), length).alias("probes"),
-        ),
-        "lines",
-    )
+    long_lines = lines.where(F.char_length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line"))
+    keyed = cut_lineage(long_lines.select("id", "doc_id", "at"), "lines")
     firsts = keyed.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    single = keyed.join(firsts.select("id", "first.*"), ["id", "doc_id", "at"])
-    own = single.select(F.col("id").alias("a"), F.explode("own").alias("key"))
-    probes = single.select(F.col("id").alias("b"), F.explode("probes").alias("key"))
+    # Equal lines are compared with others once. Their length is stored, as every key needs it several times.
+    single = long_lines.join(firsts.select("id", "first.*"), ["id", "doc_id", "at"])
+    single = cut_lineage(single.select("id", "line", F.char_length("line").alias("length")), "distinct-lines")
+    own = segment_keys(single, OWN).withColumnRenamed("id", "a")
+    probes = segment_keys(single, PROBES).withColumnRenamed("id", "b")
     # Which lines meet any other is settled first, without listing pairs.
     holders = own.groupBy("key").agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
     hits = probes.join(holders, "key").where("lo != b OR hi != b").select("key", "b").distinct()
@@ -106,10 +103,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     held = cut_lineage(own.join(hits.select("key").distinct(), "key"), "line-segments")
 
     met = held.select(F.col("a").alias("id")).union(hits.select("b")).distinct()
-    texts_met = long_lines.select(F.xxhash64("line").alias("id"), "line", "doc_id", "at").join(
-        met.join(firsts, "id").select("id", "first.*"), ["id", "doc_id", "at"]
-    )
-    texts_met = cut_lineage(texts_met.select("id", "line", odd_letters(F.col("line")).alias("odd")), "line-texts")
+    texts_met = single.join(met, "id").select("id", "line", odd_letters(F.col("line")).alias("odd"))
+    texts_met = cut_lineage(texts_met, "line-texts")
     odd = texts_met.select("id", "odd")
     one = held.join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a")
     other = hits.join(odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b")
