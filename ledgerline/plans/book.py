@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.relational import latest_per_key, when_chain
 from ledgerline.sources.schemas import GREEK_FIELDS
 from ledgerline.sources.sinks import csv_export, output_path, replace_table
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_csv_table, read_table
 
 # The 28 product keys of the book, each with the display label the daily
 # report uses for it.
@@ -96,9 +96,15 @@ def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trading_calendar")
 
 
-def resolved_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One closing row per (code, day): the highest revision wins over the first print."""
-    quotes = read_table(spark, data_dir, "market_quotes")
+def resolved_quotes(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """One closing row per (code, day): the highest revision wins over the first print.
+
+    Quotes come from the data folder's table, or from a CSV export when its path is given.
+    """
+    if csv_path:
+        quotes = read_csv_table(spark, csv_path, "market_quotes")
+    else:
+        quotes = read_table(spark, data_dir, "market_quotes")
     return latest_per_key(quotes, ["code", "day"], ["revision"])
 
 
@@ -866,9 +872,9 @@ def volatility_check(spark: SparkSession, csv_path: str, root: str | None = None
     return spark.read.parquet(path)
 
 
-def quote_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def quote_states(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolved quotes split into usable rows and quarantined rows (NULL price or non-positive volatility)."""
-    resolved = resolved_quotes(spark, data_dir)
+    resolved = resolved_quotes(spark, data_dir, csv_path)
     bad = F.col("price").isNull() | F.col("sigma").isNull() | (F.col("sigma") <= 0)
     reason = F.when(F.col("price").isNull(), "null_price").otherwise("non_positive_sigma")
     return resolved.where(~bad), resolved.where(bad).withColumn("reason", reason)
@@ -1004,10 +1010,10 @@ def book_valuation_report(
 
 
 def quote_ingest(
-    spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK, root: str | None = None
+    spark: SparkSession, data_dir: str, params: BookParams = DEFAULT_BOOK, root: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Resolve resent prints, quarantine unusable rows and return the clean quotes."""
-    good, bad = quote_states(spark, data_dir)
+    good, bad = quote_states(spark, data_dir, csv_path)
     replace_table(bad, output_path(spark, "quarantine/market_quotes", root))
     return good
 

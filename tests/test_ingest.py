@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import TRACKING_LOG
 from ledgerline.sources.versions import committed_version
-from ledgerline.plans import acquisition, ingest
+from ledgerline.plans import acquisition, book, ingest
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs
 from ledgerline.sources.schemas import LOAN_ORDERS
 from ledgerline.sources.sinks import overwrite_partition
@@ -131,3 +131,12 @@ def test_stream_counts_late_events_and_a_new_checkpoint_starts_anew(spark):
     assert counts("one") == {"2021-01-31": 1, "2021-01-01": 1}
     drop("c", _activation(3, "2021-01-31T10:00:00"))
     assert counts("two") == {"2021-01-31": 2, "2021-01-01": 1}
+
+
+def test_quotes_from_csv_equal_those_from_the_table(spark, sf001, tmp_path):
+    quotes = spark.read.parquet(f"{sf001}/market_quotes.parquet")
+    quotes.write.option("header", True).csv(f"{tmp_path}/quotes")
+    from_table = book.quote_ingest(spark, sf001, root=f"{tmp_path}/a")
+    from_csv = book.quote_ingest(spark, sf001, root=f"{tmp_path}/b", csv_path=f"{tmp_path}/quotes")
+    assert from_csv.count() == from_table.count() > 0
+    assert from_csv.exceptAll(from_table).count() == 0
