@@ -5,7 +5,7 @@ join: cut a line into one segment more than the edits allowed, and at least one
 segment stands unchanged in the other line, near the same place. Segments are
 probed with the substrings of lines of equal and slightly greater length. Of
 the lines that meet, those whose letter counts allow it are verified with a
-banded edit distance.
+banded edit distance. Short lines are compared as a whole, by their hash.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from ledgerline.sources.tables import table_path
 
 EDITS = 2
 PARTS = EDITS + 1
-# Shorter lines are left alone: so few characters are near each other by chance.
+# Shorter lines repeat another only if they equal it: so few characters are near each other by chance.
 LEAST_CHARS = 24
+BLANKS = " \t\r\f\v"
 
 
 # Segments are looked up as (how much shorter the other line is, the segment's number, how far it has moved).
@@ -80,18 +81,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one, as ``doc_id, n_lines, dropped`` (line numbers from 0) per document.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``. Lines end at ``\\n``; white
-    space around them doesn't count. Lines of ``LEAST_CHARS`` characters or
-    more that are linked by up to ``EDITS`` edits form a group, of which the
-    line with the smallest doc_id and number stays. NULL texts count as empty.
+    space around them doesn't count. Equal lines form a group, and so do lines
+    of ``LEAST_CHARS`` characters or more that are linked by up to ``EDITS``
+    edits; of each group the line with the smallest doc_id and number stays.
+    Empty lines never repeat one another. NULL texts count as empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc_id", "at", F.trim("line").alias("line")
+        "doc_id", "at", F.trim("line", F.lit(BLANKS)).alias("line")
     )
-    long_lines = lines.where(F.char_length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line"))
-    keyed = cut_lineage(long_lines.select("id", "doc_id", "at"), "lines")
+    lines = lines.where("line != ''").withColumn("id", F.xxhash64("line"))
+    keyed = cut_lineage(lines.select("id", "doc_id", "at"), "lines")
     firsts = keyed.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"))
     # Equal lines are compared with others once. Their length is stored, as every key needs it several times.
+    long_lines = lines.where(F.char_length("line") >= LEAST_CHARS)
     single = long_lines.join(firsts.select("id", "first.*"), ["id", "doc_id", "at"])
     single = cut_lineage(single.select("id", "line", F.char_length("line").alias("length")), "distinct-lines")
     own = segment_keys(single, OWN).withColumnRenamed("id", "a")

@@ -135,8 +135,10 @@ def test_near_equal_lines_are_found_as_by_brute_force(make_docs, odd_docs, no_do
         return "".join(line)
 
     texts = ["\n".join(damaged(rng.choice(bases)) for _ in range(3)) for _ in range(100)]
-    every = list(dict.fromkeys(x for t in texts for x in t.split("\n") if len(x) >= LEAST_CHARS))
-    group = groups_of(every, lambda a, b: abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2)
+    every = list(dict.fromkeys(x for t in texts for x in t.split("\n")))
+    group = groups_of(
+        every, lambda a, b: min(len(a), len(b)) >= LEAST_CHARS and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2
+    )
     seen, want = set(), {}
     for k, text in enumerate(texts):
         want[k] = []
@@ -149,6 +151,11 @@ def test_near_equal_lines_are_found_as_by_brute_force(make_docs, odd_docs, no_do
     assert repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_repeat_equal_ones_only(make_docs):
+    docs = make_docs(["Share\n\nAll rights reserved.\r\n\r", "\n All rights reserved.\n\r\nShare\nshare\nShar", "Share"])
+    assert {r.doc_id: r.dropped for r in repeated_lines(docs).collect()} == {0: [], 1: [1, 3], 2: [0]}
+
+
 def test_lines_are_removed_in_place(spark):
     row = spark.createDataFrame([("a\n\nb\nc", [1, 2])], "text string, dropped array<int>")
     assert row.select(without_lines(F.col("text"), F.col("dropped"))).first()[0] == "a\nc"
