@@ -83,20 +83,28 @@ def frames(rows: Iterator[tuple], columns: list[str], size: int = 5000) -> Itera
         yield pd.DataFrame(part, columns=columns)
 
 
+# Stands for a NULL conversation, as NULL keys never join.
+NO_CONVERSATION = -(2**63)
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repair and render conversations of ``conv_id, turn, role, text`` rows.
 
     Turns count in order of ``turn``, NULL first, then role and text; repeated
     rows count once. Unknown and NULL roles are relabelled; a NULL text is
-    empty. Returns one row per turn: ``conv_id, turn, seen_role, role, action``
-    (``keep``, ``merge`` or ``relabel``), ``inserted`` (an empty turn stands
-    before it) and ``rendered``. The ``rendered`` texts of a conversation, in
+    empty; turns with a NULL ``conv_id`` make up one conversation. Returns one
+    row per turn: ``conv_id, turn, seen_role, role, action`` (``keep``,
+    ``merge`` or ``relabel``), ``inserted`` (an empty turn stands before it) and
+    ``rendered``. The ``rendered`` texts of a conversation, in
     the order of ``block, place``, make up the whole formatted chat.
     """
     ship_by_value(sys.modules[__name__])
     names = F.create_map(*[x for k, name in enumerate(ROLES[1:], 1) for x in (F.lit(name), F.lit(k))])
     rows = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("seen_role"), F.coalesce("text", F.lit("")).alias("text")
+        F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_CONVERSATION)).alias("conv_id"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("seen_role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
     rows = rows.select(
         "*",
@@ -170,6 +178,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
             "conv_id long, block long, place int, turn long, seen_role string, role string, action string, "
             "inserted boolean, rendered string",
         )
+        .withColumn("conv_id", F.nullif("conv_id", F.lit(NO_CONVERSATION)))
     )
 
 
