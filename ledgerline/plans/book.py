@@ -64,6 +64,8 @@ PRODUCT_TYPES = tuple(k for k, _ in PRODUCT_LABELS)
 
 AUTOCALL_TYPES = ("autocall_up", "autocall_down", "step_autocall")
 SNOWBALL_TYPES = ("snowball", "step_snowball", "note_snowball")
+# Callable types whose barrier moves from one observation to the next.
+STEPPED_TYPES = ("step_snowball", "note_snowball", "step_autocall")
 CALLABLE_TYPES = ("snowball", "step_snowball", "note_snowball", "autocall_up", "step_autocall")
 MEASURES = ("premium", "exercise_fee", "value", *GREEK_FIELDS)
 
@@ -580,7 +582,7 @@ def signed_years(contracts: DataFrame, calendar: DataFrame, p: BookParams) -> Da
     df = with_ordinal(with_valuation_ordinal(live, calendar, p.as_of), calendar, "end_date", "ord_end")
     base = (F.col("ord_end") - F.col("ord_a")).cast("double")
     rest = F.lit(float(p.rest))
-    years = F.when(base >= 0, base + rest).otherwise(base - rest) / F.lit(float(p.trading_days_per_year))
+    years = (base + rest) / F.lit(float(p.trading_days_per_year))
     return df.select("contract_id", years.alias("years"))
 
 
@@ -606,11 +608,12 @@ def schedule_rows(
     """Remaining observations of live callable contracts, with time, accrual, discount and barrier.
 
     Dates after the valuation day are kept; a contract with none keeps its
-    last date. Times are trading-day years from the valuation day; the
-    barrier steps up by ``rebate3`` of the start level per observation,
-    counted from the contract's first observation (down autocalls start
-    from the low touch ratio). Each row also carries the settlement ratio
-    of its date.
+    last date. Times are trading-day years from the valuation day. Snowballs
+    are discounted over calendar days, autocalls over trading days
+    (``pay_years``). The barrier of ``STEPPED_TYPES`` steps up by ``rebate3`` of
+    the start level per observation, counted from the contract's first (down
+    autocalls start from the low touch ratio). Each row also carries the
+    settlement ratio of its date.
     """
     callable_ = contracts.where(is_live(p.as_of) & F.col("option_type").isin(*types) & (F.size("ob_ser_date") > 0))
     base = F.when(F.col("option_type") == "autocall_down", F.col("l_touch_ratio")).otherwise(F.col("h_touch_ratio"))
@@ -624,7 +627,9 @@ def schedule_rows(
         "maturity",
         "initial_s",
         base.alias("_base"),
-        F.coalesce("rebate3", F.lit(0.0)).alias("_step"),
+        F.when(F.col("option_type").isin(*STEPPED_TYPES), F.coalesce("rebate3", F.lit(0.0)))
+        .otherwise(0.0)
+        .alias("_step"),
         F.size("ob_ser_date").alias("_n"),
         F.posexplode(F.array_sort("ob_ser_date")).alias("k", "obs_date"),
     )
@@ -643,7 +648,9 @@ def schedule_rows(
         (F.datediff("obs_date", "begin_date") + F.datediff("deal_date", "end_date")).cast("double"),
         F.col("maturity").cast("double"),
     )
-    return kept.withColumn("t", t).select(
+    calendar_years = F.datediff("obs_date", F.lit(p.as_of)).cast("double") / F.lit(float(p.calendar_days_per_year))
+    pay_years = F.when(F.col("option_type").isin(*SNOWBALL_TYPES), calendar_years).otherwise(F.col("t"))
+    return kept.withColumn("t", t).withColumn("pay_years", pay_years).select(
         "contract_id",
         "option_type",
         "code",
@@ -652,7 +659,8 @@ def schedule_rows(
         "t",
         (F.col("t") - F.coalesce(prev_t, F.lit(0.0))).alias("gap"),
         (F.datediff("obs_date", "begin_date").cast("double") / F.lit(float(p.calendar_days_per_year))).alias("accrual"),
-        F.exp(-F.col("_r") * F.col("t")).alias("discount"),
+        "pay_years",
+        F.exp(-F.col("_r") * F.col("pay_years")).alias("discount"),
         (F.col("initial_s") * (F.col("_base") + F.col("k") * F.col("_step"))).alias("barrier"),
         ratio.alias("ratio"),
     )

@@ -15,7 +15,8 @@ c AS (
       AND len(ob_ser_date) > 0
 ),
 o AS (
-    SELECT c.contract_id, c.code, c.begin_date, c.initial_s, c.h_touch_ratio, coalesce(c.rebate3, 0.0) AS step,
+    SELECT c.contract_id, c.code, c.begin_date, c.initial_s, c.h_touch_ratio, c.option_type,
+        CASE WHEN c.option_type IN ('snowball', 'autocall_up') THEN 0.0 ELSE coalesce(c.rebate3, 0.0) END AS step,
         len(c.ob_ser_date) AS n, i - 1 AS k, list_sort(c.ob_ser_date)[i] AS obs_date
     FROM c, range(1, len(c.ob_ser_date) + 1) t(i)
 ),
@@ -30,6 +31,6 @@ kept AS (
 SELECT kept.contract_id, CAST(k AS INTEGER) AS k, obs_date, t,
     t - coalesce(lag(t) OVER (PARTITION BY kept.contract_id ORDER BY k), 0.0) AS gap,
     (obs_date - begin_date) / 365.0 AS accrual,
-    exp(-qa.r * t) AS discount,
+    exp(-qa.r * CASE WHEN option_type LIKE '%snowball' THEN (obs_date - DATE '2021-03-31') / 365.0 ELSE t END) AS discount,
     initial_s * (h_touch_ratio + k * step) AS barrier
 FROM kept LEFT JOIN qa ON qa.code = kept.code

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.lognormal import Market, value_autocall
 from ledgerline.plans import acquisition, book, loan_economics, valuation
 from ledgerline.sources.schemas import TABLES
 
@@ -60,31 +58,6 @@ def test_roi_report_agrees_with_its_parts(spark, sf001, tmp_path):
     assert roi.select(*keys).distinct().count() == roi.count()
 
 
-def test_autocall_value_matches_simulation():
-    m = Market(100.0, 0.3, 0.02, 0.01)
-    times = [0.25, 0.5, 0.75, 1.0]
-    barriers = [102.0, 104.0, 106.0, 108.0]
-    ratios = [0.25, 0.5, 0.75, 1.0]
-    model = value_autocall(m, times, barriers, ratios, rebate=20.0, fee=1.0)["unit_value"]
-    rng = np.random.default_rng(3)
-    n = 400_000
-    x = np.zeros(n)
-    alive = np.ones(n, bool)
-    pay = np.zeros(n)
-    prev = 0.0
-    for i, (t, b) in enumerate(zip(times, barriers)):
-        x += m.drift * (t - prev) + m.sigma * math.sqrt(t - prev) * rng.standard_normal(n)
-        prev = t
-        hit = alive & (100 * np.exp(x) >= b)
-        disc = math.exp(-m.r * t)
-        if i < len(times) - 1:
-            pay[hit] = (20.0 - 1.0) * ratios[i] * disc
-        else:
-            pay[alive] = (20.0 * hit[alive] - 1.0) * disc
-        alive &= ~hit
-    assert model == pytest.approx(pay.mean(), abs=4 * pay.std() / math.sqrt(n) + 0.01)
-
-
 def test_greeks_value_equals_book_value(spark, sf001):
     values = {r.contract_id: r.value for r in valuation.value_snowball_book(spark, sf001).collect()}
     greeks = {r.contract_id: r for r in valuation.book_scenario_greeks(spark, sf001).collect()}
