@@ -98,34 +98,43 @@ def asof_latest_time(
     """Backward, inclusive as-of lookup of the latest right time per left row.
 
     ``left`` gets a column ``out``: the greatest ``right_ts`` of the same
-    ``by`` key that is ``<= left_ts`` (NULL when none, and for NULL keys).
-    Times are integers; right times at the same instant as the left row match.
-
-    Each key's times are cut into spans of fixed length. A window finds the
-    match within a span, so a key holding a large share of all rows is spread
-    over as many tasks as it has spans. For rows without one, a table of each
-    span's last right time gives that of the latest earlier span.
+    ``by`` key that is ``<= left_ts`` (NULL when none, and for NULL keys or
+    times). Times are integers; right times at the same instant as the left row
+    match.
+
+    Whole left rows are shuffled once, together with the right times, and take
+    their match from the rows before them; they are not joined back. Each key's
+    times are cut into spans of fixed length, so a key holding a large share of
+    all rows is spread over as many tasks as it has spans. For rows without a
+    match in their span, a table of each span's last right time gives that of
+    the latest earlier span.
     """
     slot = F.floor(F.col("_ts") / F.lit(span))
-    rt = right_times.select(F.col(by).alias("_by"), F.col(right_ts).alias("_ts")).distinct()
-    lt = left.select(F.col(by).alias("_by"), F.col(left_ts).alias("_ts")).distinct()
-    events = rt.withColumn("_side", F.lit(0)).unionByName(lt.withColumn("_side", F.lit(1)))
-    events = events.where(F.col("_by").isNotNull() & F.col("_ts").isNotNull()).withColumn("_slot", slot)
-    right_mark = F.when(F.col("_side") == 0, F.col("_ts"))
-
-    within = Window.partitionBy("_by", "_slot").orderBy("_ts", "_side")
-    carried = events.withColumn(
-        "_in", F.last(right_mark, ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    ).where(F.col("_side") == 1)
+    known = right_times.where(F.col(by).isNotNull() & F.col(right_ts).isNotNull())
+    times = known.select(F.col(by).alias("_by"), F.col(right_ts).alias("_ts")).withColumn("_slot", slot)
+    row = F.struct(*left.columns).alias("_row")
+    rows = left.select(F.col(by).alias("_by"), F.col(left_ts).alias("_ts"), row)
+    # Rows without a time match nothing; a hash spreads them.
+    rows = rows.withColumn("_slot", F.coalesce(slot, F.xxhash64("_row")))
+    is_left = F.col("_row").isNotNull()
+    upto = Window.partitionBy("_by", "_slot").orderBy("_ts", is_left).rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        times.unionByName(rows, allowMissingColumns=True)
+        .withColumn("_in", F.last(F.when(~is_left, F.col("_ts")), ignorenulls=True).over(upto))
+        .where(is_left)
+    )
     earlier = Window.partitionBy("_by").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    marks = times.select("_by", "_slot", F.col("_ts").alias("_right")).unionByName(
+        rows.where(F.col("_by").isNotNull()).select("_by", "_slot"), allowMissingColumns=True
+    )
     before = (
-        events.groupBy("_by", "_slot")
-        .agg(F.max(right_mark).alias("_last"))
+        marks.groupBy("_by", "_slot")
+        .agg(F.max("_right").alias("_last"))
         .select("_by", "_slot", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
     )
-    resolved = carried.join(before, ["_by", "_slot"]).select("_by", "_ts", F.coalesce("_in", "_before").alias(out))
-    cond = [left[by] == resolved["_by"], left[left_ts] == resolved["_ts"]]
-    return left.join(resolved, cond, "left").drop("_by", "_ts")
+    # A time of NULL would take the last right time of all spans below its hash.
+    found = F.when(F.col("_ts").isNotNull(), F.coalesce("_in", "_before"))
+    return carried.join(before, ["_by", "_slot"], "left").select("_row.*", found.alias(out))
 
 
 def band_lookup(
@@ -137,30 +146,22 @@ def band_lookup(
     lo: str,
     hi: str,
     take: Sequence[str],
-    row_id: str,
     prefix: str,
     band_order: str,
 ) -> DataFrame:
     """Left band join: equal keys and ``lo < x <= hi``; adds ``prefix + take`` columns.
 
-    At most one band per left row is kept (the least ``band_order``) so the
-    left grain never changes, even if bands overlap.
+    All bands of a key travel as one array, which each left row searches after
+    an equi-join, so left rows are neither multiplied nor grouped. Of several
+    bands that hold ``x`` the least ``band_order`` counts.
     """
-    b = bands.select(
-        *[F.col(k).alias(f"_b{i}") for i, k in enumerate(band_keys)],
-        F.col(lo).alias("_lo"),
-        F.col(hi).alias("_hi"),
-        F.col(band_order).alias("_border"),
-        *[F.col(t).alias(f"{prefix}{t}") for t in take],
-    )
-    cond = [left[lk] == b[f"_b{i}"] for i, lk in enumerate(left_keys)]
-    cond += [left[x] > b["_lo"], left[x] <= b["_hi"]]
-    hits = left.select(row_id, *left_keys, x).join(b, cond, "inner")
-    best = hits.groupBy(row_id).agg(
-        F.min(F.struct("_border", *[f"{prefix}{t}" for t in take])).alias("_hit")
-    )
-    best = best.select(row_id, *[F.col(f"_hit.{prefix}{t}").alias(f"{prefix}{t}") for t in take])
-    return left.join(best, row_id, "left")
+    keys = [F.col(k).alias(f"_b{i}") for i, k in enumerate(band_keys)]
+    band = F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.struct(F.col(band_order).alias("_order"), *take).alias("row"))
+    listed = bands.groupBy(*keys).agg(F.collect_list(band).alias("_bands"))
+    joined = left.join(listed, [left[k] == listed[f"_b{i}"] for i, k in enumerate(left_keys)], "left")
+    holding = F.filter("_bands", lambda b: (F.col(x) > b["lo"]) & (F.col(x) <= b["hi"]))
+    found = joined.withColumn("_hit", F.array_min(F.transform(holding, lambda b: b["row"])))
+    return found.select(*left.columns, *[F.col(f"_hit.{t}").alias(f"{prefix}{t}") for t in take])
 
 
 def any_flags(df: DataFrame, keys: Sequence[str], col: str, values: Sequence, prefix: str) -> DataFrame:

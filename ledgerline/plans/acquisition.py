@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.decimals import money, round_half_up
+from ledgerline.functions.jsontext import is_one_json_value
 from ledgerline.functions.timefn import within_days
 from ledgerline.operators.relational import full_join_coalesced, latest_per_key
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
@@ -265,9 +266,7 @@ def activation_counts(inp: LendingInputs, recursive: bool = True) -> DataFrame:
 def parsed_spend(inp: LendingInputs) -> DataFrame:
     """Spend entries with ``cost`` read from their JSON ``info`` (NULL when unusable)."""
     spend = inp.table("channel_spend")
-    # As an array element the text must be one whole JSON value; alone, text after it would pass.
-    whole = F.size(F.from_json(F.concat(F.lit("["), "info", F.lit("]")), "array<string>")) == 1
-    cost_text = F.when(whole, F.get_json_object("info", "$.cost"))
+    cost_text = F.when(is_one_json_value(F.col("info")), F.get_json_object("info", "$.cost"))
     cost = cost_text.try_cast("decimal(38, 10)")
     return spend.select("entry_id", "spend_time", "channel_id", "app_id", "info", cost_text.alias("cost_text"),
                         cost.alias("cost"))

@@ -876,8 +876,7 @@ def volatility_check(spark: SparkSession, csv_path: str, root: str | None = None
     """Read a CSV price history (with a header) and write the volatility report, sorted by underlying and month."""
     closes = spark.read.schema(CLOSES).option("header", True).csv(csv_path)
     path = output_path(spark, "volatility_check", root)
-    replace_table(volatility_report(closes).orderBy("code", "month"), path)
-    return spark.read.parquet(path)
+    return replace_table(volatility_report(closes).orderBy("code", "month"), path)
 
 
 def quote_states(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.decimals import money, rate, round_half_up
+from ledgerline.functions.jsontext import is_one_json_value
 from ledgerline.operators.relational import top_k, top_rank_with_ties
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
 from ledgerline.sources.sinks import output_path, replace_table
@@ -52,11 +53,12 @@ def parsed_products(products: DataFrame) -> DataFrame:
     """Products with their schedule parsed (``schedule`` is NULL when the text is not one JSON array).
 
     The text is parsed as the value of a field: on its own, the parser would
-    pass over anything after the array and take a single object for one.
+    take a single object for an array of one.
     """
     field = T.StructType([T.StructField("schedule", T.ArrayType(ELEMENT))])
     wrapped = F.concat(F.lit('{"schedule":'), "detailed_fee_rate_conf", F.lit("}"))
-    return products.withColumn("schedule", F.from_json(wrapped, field, {"mode": "PERMISSIVE"})["schedule"])
+    schedule = F.from_json(wrapped, field, {"mode": "PERMISSIVE"})["schedule"]
+    return products.withColumn("schedule", F.when(is_one_json_value(F.col("detailed_fee_rate_conf")), schedule))
 
 
 def schedule_quarantine(products: DataFrame) -> DataFrame:
@@ -180,9 +182,7 @@ def fee_schedule_flatten(
     """Quarantine unparsable schedules, replace the flattened schedule table and return it."""
     products = _products(spark, data_dir, params)
     replace_table(schedule_quarantine(products), output_path(spark, "quarantine/fee_schedule", root))
-    path = output_path(spark, "fee_schedule", root)
-    replace_table(flatten(products), path)
-    return spark.read.parquet(path)
+    return replace_table(flatten(products), output_path(spark, "fee_schedule", root))
 
 
 def last_period_fee(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:

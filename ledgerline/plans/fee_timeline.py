@@ -163,14 +163,13 @@ def fee_timeline_report(
     inp = LendingInputs(spark, data_dir, params)
     base = inp.keep(base_rows(inp))
     try:
-        paths = {
+        tables = {
             "fee_timeline_family": family_timeline(base),
             "fee_timeline_user_type": product_timeline(base),
             "fee_exemplar_irr": exemplars(base, irr=True),
             "fee_exemplar_apr": exemplars(base, irr=False),
         }
-        for name, df in paths.items():
-            replace_table(df, output_path(spark, name, root))
+        written = {name: replace_table(df, output_path(spark, name, root)) for name, df in tables.items()}
     finally:
         inp.release()
-    return spark.read.parquet(output_path(spark, "fee_timeline_family", root))
+    return written["fee_timeline_family"]

@@ -123,11 +123,11 @@ def loss_rates_of_first_loans(inp: LendingInputs, loans: DataFrame | None = None
     keys = ["credits", "terms", "channel"]
     primary = band_lookup(
         rows, bands, ["rule_set", "credits", "origin_terms", "feed_channel"], ["rule_set_id", *keys],
-        "score", "score_bin_min", "score_bin_max", ["band_id", "risk", "mob2", "mob3"], "order_id", "p_", "band_id",
+        "score", "score_bin_min", "score_bin_max", ["band_id", "risk", "mob2", "mob3"], "p_", "band_id",
     )
     both = band_lookup(
         primary, bands, ["fallback_rule_set", "credits", "origin_terms", "feed_channel"], ["rule_set_id", *keys],
-        "score", "score_bin_min", "score_bin_max", ["risk", "mob2", "mob3"], "order_id", "f_", "band_id",
+        "score", "score_bin_min", "score_bin_max", ["risk", "mob2", "mob3"], "f_", "band_id",
     )
     return both.select(
         "order_id",
@@ -486,10 +486,9 @@ def channel_roi_report(
     path = table_path or output_path(spark, "channel_roi_report")
     inp = LendingInputs(spark, data_dir, params)
     try:
-        replace_table(roi_report(inp), path)
+        return replace_table(roi_report(inp), path)
     finally:
         inp.release()
-    return spark.read.parquet(path)
 
 
 def channel_roi_ratios(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
@@ -502,5 +501,4 @@ def cohort_lifetime_value(
 ) -> DataFrame:
     """Replace the lifetime value table, repeat loans included, and return it as written."""
     path = table_path or output_path(spark, "cohort_lifetime_value")
-    replace_table(lifetime_value(LendingInputs(spark, data_dir, params)), path)
-    return spark.read.parquet(path)
+    return replace_table(lifetime_value(LendingInputs(spark, data_dir, params)), path)

@@ -246,8 +246,7 @@ def order_term_report(
 ) -> DataFrame:
     """Replace the order-term report table and return it as written."""
     path = table_path or output_path(spark, "order_term_report")
-    replace_table(term_report(LendingInputs(spark, data_dir, params)), path)
-    return spark.read.parquet(path)
+    return replace_table(term_report(LendingInputs(spark, data_dir, params)), path)
 
 
 def term_lock_distribution(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
@@ -266,8 +265,7 @@ def vintage_delinquency(
 ) -> DataFrame:
     """Replace the vintage delinquency table and return it as written."""
     path = table_path or output_path(spark, "vintage_delinquency")
-    replace_table(vintage(LendingInputs(spark, data_dir, params)), path)
-    return spark.read.parquet(path)
+    return replace_table(vintage(LendingInputs(spark, data_dir, params)), path)
 
 
 def experiment_effect(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.versions import committed_version, read_version, write_version
+
 OUTPUT_SETTING = "spark.ledgerline.output.dir"
 
 
@@ -47,9 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Create-table-as-select: the whole table at ``path`` is replaced."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the whole table at ``path`` and return it as written.
+
+    The rows go to a folder of their own, and a commit record written at the
+    end makes them the table. Until then, and if the job is lost midway,
+    ``versions.read_current`` gives the table as it was. Earlier versions stay
+    for jobs that still read them; the storage's own rules may expire them.
+    """
+    before = committed_version(df.sparkSession, path)
+    version = 0 if before is None else before + 1
+    write_version(df, path, version)
+    return read_version(df.sparkSession, path, version, df.schema)
 
 
 def overwrite_partition(df: DataFrame, root: str, column: str, value: str) -> str:

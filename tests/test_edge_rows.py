@@ -25,14 +25,15 @@ def test_same_day_range_accrual_and_zero_ratio_have_legs(spark, sf001):
 
 
 def test_damaged_schedules_do_not_parse(spark):
-    texts = {1: '[{"index": 1}]', 2: '[{"index": 1}] and more', 3: '{"index": 1}', 4: "[]", 5: None, 6: "[{"}
+    texts = {1: '[{"index": 1}]', 2: '[{"index": 1}] and more', 3: '{"index": 1}', 4: "[]", 5: None, 6: "[{",
+             7: '[{"index":1}], "a":1', 8: '[{"index":1}]} x', 9: '[{"index":1}],"end"] x'}
     rows = spark.createDataFrame(list(texts.items()), "id int, detailed_fee_rate_conf string")
     parsed = fee_audit.parsed_products(rows).where("schedule IS NOT NULL")
     assert sorted(r.id for r in parsed.collect()) == [1, 4]
 
 
 def test_damaged_spend_entries_have_no_cost(spark):
-    texts = ['{"cost": 12.5}', '{"cost": "7"}', '{"cost": 3} x', '{"cost": 3}, {"cost": 4}', "cost", None]
+    texts = ['{"cost": 12.5}', '{"cost": "7"}', '{"cost": 3} x', '{"cost": 3}, {"cost": 4}', "cost", None, '{"cost": 5}] x']
     rows = [(k, 0, "c", 1, t) for k, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "entry_id int, spend_time long, channel_id string, app_id int, info string")
 
@@ -41,7 +42,7 @@ def test_damaged_spend_entries_have_no_cost(spark):
             return table
 
     got = {r.entry_id: r.cost for r in parsed_spend(Inputs()).collect()}
-    assert got == {0: Decimal("12.5"), 1: Decimal("7"), 2: None, 3: None, 4: None, 5: None}
+    assert got == {0: Decimal("12.5"), 1: Decimal("7"), 2: None, 3: None, 4: None, 5: None, 6: None}
 
 
 def test_income_keeps_all_digits(spark):

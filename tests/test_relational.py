@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from ledgerline.operators.relational import (
     latest_per_key,
     top_rank_with_ties,
 )
+from ledgerline.sources.sinks import replace_table
+from ledgerline.sources.versions import read_current
 
 
 def test_asof_matches_inclusive_latest_time_and_keeps_ties(spark):
@@ -39,10 +42,15 @@ def test_rank_one_keeps_all_ties(spark):
 
 
 def test_band_lookup_is_open_below_and_closed_above(spark):
-    left = spark.createDataFrame([(1, "A", 10.0), (2, "A", 20.0), (3, "A", 20.5), (4, "B", 15.0)], "oid int, k string, x double")
-    bands = spark.createDataFrame([(7, "A", 10.0, 20.0, 0.5)], "band int, k string, lo double, hi double, risk double")
-    got = {r.oid: r.b_risk for r in band_lookup(left, bands, ["k"], ["k"], "x", "lo", "hi", ["risk"], "oid", "b_", "band").collect()}
-    assert got == {1: None, 2: 0.5, 3: None, 4: None}
+    rows = [(1, "A", 10.0), (2, "A", 20.0), (3, "A", 20.5), (4, "B", 15.0), (5, None, 15.0), (6, "A", None), (2, "A", 25.0)]
+    left = spark.createDataFrame(rows, "oid int, k string, x double")
+    # Two bands overlap: the one of the lesser number counts, though its rate is NULL.
+    found = [(7, "A", 10.0, 20.0, 0.5), (8, "A", 24.0, 30.0, 0.8), (3, "A", 24.0, 26.0, None), (9, None, 0.0, 99.0, 0.1)]
+    bands = spark.createDataFrame(found, "band int, k string, lo double, hi double, risk double")
+    matched = band_lookup(left, bands, ["k"], ["k"], "x", "lo", "hi", ["band", "risk"], "b_", "band").collect()
+    got = {(r.oid, r.x): (r.b_band, r.b_risk) for r in matched}
+    nothing = {(oid, x): (None, None) for oid, _, x in rows}
+    assert len(matched) == len(rows) and got == {**nothing, (2, 20.0): (7, 0.5), (2, 25.0): (3, None)}
 
 
 def test_full_join_never_matches_null_keys(spark):
@@ -80,3 +88,28 @@ def test_asof_does_not_depend_on_exchange_reuse(spark):
         assert got.agg(*facts).first() == plain.agg(*facts).first()
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_asof_keeps_every_left_row(spark):
+    rows = [(1, 5, "a"), (1, 5, "a"), (None, 5, "b"), (1, None, "c"), (None, None, None), (2, 900, "d"), (3, 1, "e")]
+    left = spark.createDataFrame(rows, "k int, ts long, v string")
+    right = spark.createDataFrame([(1, 4), (1, 4), (None, 1), (2, 3), (2, None)], "k int, t long")
+    got = asof_latest_time(left, right, "k", "ts", "t", span=10)
+    assert got.columns == ["k", "ts", "v", "match_ts"]
+    want = [(*r, {"a": 4, "d": 3}.get(r[2])) for r in rows]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_replacing_a_table_keeps_the_old_one_until_the_new_one_is_whole(spark, tmp_path):
+    path = f"{tmp_path}/report"
+    assert replace_table(spark.range(3), path).count() == 3
+    # Made to fail at its last row, when other tasks have written theirs.
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("made up"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made up"):
+        replace_table(broken, path)
+    assert sorted(r.id for r in read_current(spark, path).collect()) == [0, 1, 2]
+    # A report may be built from its own last version.
+    replace_table(read_current(spark, path).select((F.col("id") + 10).alias("id")), path)
+    assert sorted(r.id for r in read_current(spark, path).collect()) == [10, 11, 12]
+    with pytest.raises(ValueError):
+        read_current(spark, f"{tmp_path}/nothing")
