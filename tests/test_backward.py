@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerline.functions.backward import Note, Solve
+from ledgerline.functions.finite_difference import value_autocalls
 from ledgerline.functions.lognormal import Market
 from ledgerline.plans import book, valuation
 
@@ -81,6 +82,18 @@ def test_observations_that_are_due():
     assert Solve(MARKET, [*due, hurt]).at([100.0])[0][0].tolist() == pytest.approx([7.0, 3.0, 7.0, -12.0])
 
 
+def test_finite_differences_agree_with_backward_induction():
+    calm = Market(52.0, 0.12, 0.02, 0.04)
+    notes = [*NOTES[3:], Note([0, 20], [99.0, 99.0], [7.0, 8.0], 3.0), Note([0], [101.0], [7.0], 3.0),
+             Note([*range(21, 500, 21)], [103.0] * 23, [*map(float, range(23))], -1.0)]
+    value, called = value_autocalls([MARKET] * len(notes) + [calm], [*notes, NOTES[4]])
+    expected = Solve(MARKET, notes, odds=True).at([MARKET.spot])
+    # Within 0.01 of a par of 100, though the notes differ in market, length and number of observations.
+    assert value[:-1] == pytest.approx(expected[0][0], abs=0.01)
+    assert called[:-1] == pytest.approx(expected[1][0], abs=0.001)
+    assert value[-1] == pytest.approx(Solve(calm, [NOTES[4]]).at([calm.spot])[0][0, 0], abs=0.01)
+
+
 def terms(option_type, **changed):
     """A made-up pricing row: two observations, 91 and 182 calendar days away."""
     row = dict(
