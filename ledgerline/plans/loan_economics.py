@@ -4,7 +4,7 @@ For each account's first loan: its fees, the risk score (backfilled from
 rule hits), the expected loss rates from the banded loss table, revenue
 net of expected loss, partner-funding income, funding cost, and their sums
 per registration cohort. ``roi_report`` puts these beside the funnel,
-spend and activations, full-joined to an overdue snapshot of the cohorts.
+spend and activations, full-joined to the overdue mart.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from ledgerline.functions.timefn import within_days
 from ledgerline.operators.relational import band_lookup, full_join_coalesced, join_null_safe
 from ledgerline.plans import acquisition as acq
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams, fee_total
+from ledgerline.plans.overdue_mart import snapshot_of_cohorts
 from ledgerline.sources.schemas import FEE_COLUMNS
 from ledgerline.sources.sinks import output_path, replace_table
 
@@ -282,30 +283,10 @@ def loss_backtest(inp: LendingInputs) -> DataFrame:
     )
 
 
-def overdue_snapshot(inp: LendingInputs, cohorts: DataFrame) -> DataFrame:
-    """Per cohort: first-loan principal of instalment 1 billed at least 7 days before the run day,
-    and the part of it that was 7 days overdue.
-
-    This is the overdue view the ROI report is full-joined to, derived from
-    the instalments themselves.
-    """
-    p = inp.p
-    loans = inp.first_loans(["account_id"]).select(F.col("id").alias("order_id"), "account_id")
-    inst = inp.valid_instalments.where(
-        (F.col("instalment_no") == 1) & (F.date_add(inp.day("billing_date"), 7) <= F.lit(p.run_day))
-    ).select("order_id", "principal", "overdue_principal_7")
-    rows = cohorts.select("account_id", *acq.COHORT_KEYS).join(loans, "account_id").join(inst, "order_id")
-    return rows.groupBy(*acq.COHORT_KEYS).agg(
-        money(F.sum("principal")).alias("bill7_principal"),
-        money(F.coalesce(F.sum("overdue_principal_7"), F.lit(0))).alias("sum_m1_7"),
-        F.countDistinct("account_id").alias("snapshot_borrowers"),
-    )
-
-
 def roi_report(inp: LendingInputs) -> DataFrame:
     """The parts of channel ROI per cohort: funnel, qualified approvals, day totals, revenue,
     risk, funding cost, the channel's spend and activations on the registration day, full-joined
-    to the overdue snapshot. No ratio is taken; readers divide the parts they need.
+    to the overdue mart. No ratio is taken; readers divide the parts they need.
 
     Registrations and first loans feed every part, so both are computed once
     and kept for the job (release them with ``inp.release()`` afterwards).
@@ -335,8 +316,7 @@ def roi_report(inp: LendingInputs) -> DataFrame:
     parts = parts.withColumn("cost", money(F.coalesce("cost", F.lit(0)))).withColumn(
         "active_num", F.coalesce("active_num", F.lit(0)).cast("long")
     )
-    snap = overdue_snapshot(inp, regs)
-    report = full_join_coalesced(parts, snap, keys, null_safe=True)
+    report = full_join_coalesced(parts, snapshot_of_cohorts(inp), keys, null_safe=True)
     return report.withColumn("run_day", F.lit(inp.p.run_day))
 
 

@@ -132,6 +132,18 @@ CHANNEL_SPEND = _fields(
     ("dt", T.StringType()),
 )
 
+OVERDUE_SNAPSHOTS = _fields(
+    ("snapshot_id", T.LongType()),
+    ("reg_day", T.DateType()),
+    ("category", T.StringType()),
+    ("channel_name", T.StringType()),
+    ("app_id", T.IntegerType()),
+    ("registered_num", T.LongType()),
+    ("bill7_principal", MONEY),
+    ("overdue7_principal", MONEY),
+    ("dt", T.StringType()),
+)
+
 FEE_PRODUCTS = _fields(
     ("id", T.LongType()),
     ("provider_id", T.LongType()),
@@ -266,6 +278,7 @@ TABLES = {
     "tracking_log": TRACKING_LOG,
     "campaigns": CAMPAIGNS,
     "channel_spend": CHANNEL_SPEND,
+    "overdue_snapshots": OVERDUE_SNAPSHOTS,
     "fee_products": FEE_PRODUCTS,
     "loss_rates": LOSS_RATES,
     "contracts": CONTRACTS,

@@ -56,6 +56,11 @@ def test_roi_report_agrees_with_its_parts(spark, sf001, tmp_path):
     assert rows(roi.where(F.col("registered").isNotNull()), funnel.columns[4:]) == rows(funnel, funnel.columns[4:])
     assert rows(roi.where(F.col("registered").isNotNull()), econ.columns[4:]) == rows(econ, econ.columns[4:])
     assert roi.select(*keys).distinct().count() == roi.count()
+    mart = spark.read.parquet(f"{sf001}/overdue_snapshots.parquet").where("dt = '20210331'")
+    measures = ["registered_num", "bill7_principal", "overdue7_principal"]
+    assert tuple(roi.agg(F.sum("snapshot_registered"), *map(F.sum, measures[1:])).first()) == tuple(
+        mart.agg(*map(F.sum, measures)).first()
+    )
 
 
 def test_greeks_value_equals_book_value(spark, sf001):
