@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.decimals import money, round_half_up
+from ledgerline.functions.decimals import money, round_half_up, safe_ratio
 from ledgerline.functions.timefn import local_midnight_ms
 from ledgerline.operators.relational import any_flags, asof_latest_time, earliest_per_key
 from ledgerline.plans.lending_inputs import DEFAULT_PARAMS, LendingInputs, LendingParams
@@ -218,6 +218,37 @@ def vintage(inp: LendingInputs) -> DataFrame:
 # Queries over a data folder -------------------------------------------------
 
 
+def conversion(inp: LendingInputs) -> DataFrame:
+    """Offer batches per month and set of terms offered, how many led to a booked order, and the principal lent.
+
+    A batch is all offers that an account got at one time. An order belongs to
+    its account's latest batch up to its creation; orders without one don't count.
+    """
+    p = inp.p
+    products = inp.fee_products.select(F.col("id").alias("candidate_id"), F.col("terms").alias("term"))
+    # Only the set of terms is used, so redelivered copies need no deduplication.
+    offers = inp.log("offer", ["loan_account_id", "candidate_id", "time_created"], dedupe=False)
+    offers = offers.where(F.col("loan_account_id").isNotNull()).join(products, "candidate_id")
+    terms = F.array_join(F.sort_array(F.collect_set("term")).cast("array<string>"), ",").alias("offered_terms")
+    batches = offers.groupBy(F.col("loan_account_id").alias("account_id"), F.col("time_created").alias("offered")).agg(terms)
+    orders = inp.current_orders(["account_id", "status", "time_created", "principal"])
+    orders = orders.where(F.col("status").isin(*p.booked_statuses)).select("account_id", "time_created", "principal")
+    placed = asof_latest_time(orders, batches, "account_id", "time_created", "offered", "offered")
+    sold = placed.groupBy("account_id", "offered").agg(F.count("*").alias("orders"), F.sum("principal").alias("principal"))
+    month = F.date_format(inp.day("offered"), "yyyy-MM").alias("month")
+    return (
+        batches.join(sold, ["account_id", "offered"], "left")
+        .groupBy(month, "offered_terms")
+        .agg(
+            F.count("*").alias("batches"),
+            F.count("orders").alias("converted"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            money(F.coalesce(F.sum("principal"), F.lit(0))).alias("principal"),
+        )
+        .withColumn("conversion", safe_ratio("converted", "batches", 4))
+    )
+
+
 def offers_at_order(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
     """Per booked order since 2020: each term of the account's latest offer batch at order time."""
     return offers_for_orders(LendingInputs(spark, data_dir, params))
@@ -271,3 +302,8 @@ def vintage_delinquency(
 def experiment_effect(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
     """Whether the experiment's arms differ in 31-day delinquency, per user type and term."""
     return effect(LendingInputs(spark, data_dir, params))
+
+
+def offer_conversion(spark: SparkSession, data_dir: str, params: LendingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Which loan offers sell, per month and set of terms offered."""
+    return conversion(LendingInputs(spark, data_dir, params))

@@ -144,6 +144,17 @@ OVERDUE_SNAPSHOTS = _fields(
     ("dt", T.StringType()),
 )
 
+RISK_REPORTS = _fields(
+    ("report_id", T.LongType()),
+    ("report_day", T.DateType()),
+    ("contract_id", T.StringType()),
+    ("revision", T.IntegerType()),
+    *[(name, T.DoubleType()) for name in (
+        "premium", "exercise_fee", "value", "delta", "gamma", "theta", "vega", "rho", "delta_cash", "gamma_cash",
+        "vanna", "vanna_cash",
+    )],
+)
+
 FEE_PRODUCTS = _fields(
     ("id", T.LongType()),
     ("provider_id", T.LongType()),
@@ -282,6 +293,7 @@ TABLES = {
     "fee_products": FEE_PRODUCTS,
     "loss_rates": LOSS_RATES,
     "contracts": CONTRACTS,
+    "risk_reports": RISK_REPORTS,
     "market_quotes": MARKET_QUOTES,
     "trading_calendar": TRADING_CALENDAR,
     "price_paths": PRICE_PATHS,

@@ -8,7 +8,7 @@ folders) or row-group pruning (for a ``dt`` column) applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import TABLES
@@ -37,12 +37,27 @@ def snapshot(spark: SparkSession, data_dir: str, name: str, dt: str) -> DataFram
     return read_table(spark, data_dir, name).where(F.col("dt") == F.lit(dt))
 
 
+def arrival_day(name: str) -> Column:
+    """The day (``yyyyMMdd``) in the folders below a table's own that a file lies in; empty without one.
+
+    Folders may be named ``20210331``, ``dt=20210331`` or ``2021/03/31``.
+    """
+    folders = rf"/{name}\.parquet/(?:.*/)?(?:dt=)?(\d{{4}})/?(\d{{2}})/?(\d{{2}})/"
+    return F.concat(*[F.regexp_extract("_metadata.file_path", folders, k) for k in (1, 2, 3)])
+
+
 def log_after(spark: SparkSession, data_dir: str, name: str, after: str | None = None) -> DataFrame:
-    """A whole append-only log, or only its partitions strictly after a day."""
-    df = read_table(spark, data_dir, name)
+    """A whole append-only log, or only its days strictly after one.
+
+    The log may land in nested arrival folders. Those of earlier days are
+    skipped by their path, before any of their files is opened; files that hold
+    no ``dt`` take it from there.
+    """
+    df = read_table(spark, data_dir, name, recursive=True)
+    day = arrival_day(name)
     if after is not None:
-        df = df.where(F.col("dt") > F.lit(after))
-    return df
+        df = df.where((day == "") | (day > F.lit(after))).where(F.col("dt").isNull() | (F.col("dt") > F.lit(after)))
+    return df.withColumn("dt", F.coalesce("dt", F.nullif(day, F.lit(""))))
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
