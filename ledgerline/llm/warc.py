@@ -144,7 +144,7 @@ def write_warc(
     copies = (
         keys.join(owners.where("copies > 1"), "digest")
         .where((F.col("record_id") != F.col("owner")) & (F.col("size") >= min_revisit_bytes))
-        .select("record_id", F.col("owner").alias("refers_to"))
+        .select("record_id", "url", F.lit(None).cast("string").alias("payload"), F.col("owner").alias("refers_to"))
     )
 
     @F.pandas_udf("int")
@@ -152,23 +152,28 @@ def write_warc(
         return pd.Series([bisect.bisect_right(bounds, key) for key in zip(url, record_id)], dtype="int32")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        writer = None
+        writer = refers_to = None
         for batch in batches:
             for r in batch.itertuples(index=False):
+                if r.refers_to:  # of the record that comes next
+                    refers_to = r.refers_to
+                    continue
                 writer = writer or RollingWriter(folder, r.shard, roll_bytes)
-                writer.add(record_bytes(r.record_id, r.url, r.payload.encode(), r.refers_to, date))
+                writer.add(record_bytes(r.record_id, r.url, r.payload.encode(), refers_to, date))
+                refers_to = None
         if writer:
             writer.close()
             yield pd.DataFrame(writer.done, columns=["file", "shard", "records", "bytes"])
 
     fs, path = open_folder(folder)
     fs.create_dir(path, recursive=True)
+    # Payloads are moved once, to their shard. What a copy refers to goes there on its own and sorts before it.
     (
-        records.select("record_id", "url", payload.alias("payload"))
-        .join(copies, "record_id", "left")
+        records.select("record_id", "url", payload.alias("payload"), F.lit(None).cast("string").alias("refers_to"))
+        .union(copies)
         .withColumn("shard", shard_of(F.coalesce("url", F.lit("")), F.col("record_id")))
         .repartitionById(shards, F.col("shard"))
-        .sortWithinPartitions(F.coalesce("url", F.lit("")), "record_id")
+        .sortWithinPartitions(F.coalesce("url", F.lit("")), "record_id", F.col("refers_to").isNull())
         .mapInPandas(write, MANIFEST)
         .write.mode("overwrite")
         .parquet(f"{folder}/manifest")
@@ -179,7 +184,7 @@ def write_warc(
 def records_of(stream) -> Iterator[bytes]:
     """The gzip members of an archive file, one at a time."""
     unpack, parts = zlib.decompressobj(31), []
-    while chunk := stream.read(1 << 20):
+    while chunk := stream.read(1 << 16):
         while chunk:
             parts.append(unpack.decompress(chunk))
             chunk = b""
