@@ -1,11 +1,15 @@
 """Removal of repeated lines, near-equal ones included, across a whole corpus.
 
-Lines within ``EDITS`` edits of each other are found with a segment-partition
+A line is a row of symbols: its characters, or for longer lines its words, each
+hashed to one character. So the edits allowed grow with the line, from two
+letters to several words. Near-equal lines are found with a segment-partition
 join: cut a line into one segment more than the edits allowed, and at least one
 segment stands unchanged in the other line, near the same place. Segments are
-probed with the substrings of lines of equal and slightly greater length. Of
-the lines that meet, those whose letter counts allow it are verified with a
-banded edit distance. Short lines are compared as a whole, by their hash.
+probed with the substrings of lines of equal and slightly greater length; tables
+of bits keep those that have no partner out of the shuffle. Of the lines that
+meet, those whose symbol counts allow it are verified with a banded edit
+distance, first with one line of each segment, then with lines not yet linked.
+Short lines are compared as a whole, by their hash.
 """
 
 from __future__ import annotations
@@ -17,110 +21,194 @@ from ledgerline.llm.components import components
 from ledgerline.sources.sinks import cut_lineage
 from ledgerline.sources.tables import table_path
 
-EDITS = 2
-PARTS = EDITS + 1
+# Lines of fewer than MOST_WORDS words are compared by character, with this many edits.
+CHAR_EDITS = 2
+MOST_WORDS = 20
 # Shorter lines repeat another only if they equal it: so few characters are near each other by chance.
 LEAST_CHARS = 24
+# Lines are compared by word from the first of these numbers of words, with one edit more from each on.
+WORD_STEPS = (10, 20, 40, 80)
 BLANKS = " \t\r\f\v"
+# Size of the bit tables, a multiple of 64 * CHUNK: 16 MB each.
+BITS = 1 << 27
+CHUNK = 1024
 
-
-# Segments are looked up as (how much shorter the other line is, the segment's number, how far it has moved).
-OWN = [(0, part, 0) for part in range(PARTS)]
+# Segments are looked up as (edits allowed, how much shorter the other line is, the segment's number, how far it has moved).
+OWN = [(edits, 0, part, 0) for edits in range(1, len(WORD_STEPS) + 1) for part in range(edits + 1)]
 # If the unchanged segment is the first such one, the edits before it are at least as many as segments before it,
 # and likewise after it; this bounds how far it can have moved.
 PROBES = [
-    (shorter, part, moved)
-    for shorter in range(EDITS + 1)
-    for part in range(PARTS)
-    for moved in range(max(-part, shorter - (EDITS - part)), min(part, shorter + (EDITS - part)) + 1)
+    (edits, shorter, part, moved)
+    for edits in range(1, len(WORD_STEPS) + 1)
+    for shorter in range(edits + 1)
+    for part in range(edits + 1)
+    for moved in range(max(-part, shorter - (edits - part)), min(part, shorter + (edits - part)) + 1)
 ]
 
 
-def segment(length: Column, part: Column) -> tuple[Column, Column]:
+def coded_words(words: Column) -> Column:
+    """One character for each word, out of 49,152 that take four hexadecimal digits each."""
+    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xC000)) + 0x1000))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
+def edits_allowed(by_word: Column, length: Column) -> Column:
+    """Edits between a line of ``length`` symbols and one that is as long or longer."""
+    steps = sum((length >= step).cast("int") for step in WORD_STEPS)
+    return F.when(by_word, steps).otherwise(CHAR_EDITS)
+
+
+def segment(length: Column, part: Column, parts: Column) -> tuple[Column, Column]:
     """Start (from 1) and length of one of a line's near-equal segments, the longer ones last."""
-    short = F.floor(length / PARTS)
-    longer = length % PARTS
-    start = short * part + F.greatest(F.lit(0), longer - (PARTS - part)) + 1
-    return start.cast("int"), (short + (longer >= PARTS - part).cast("int")).cast("int")
+    short = F.floor(length / parts)
+    longer = length % parts
+    start = short * part + F.greatest(F.lit(0), longer - (parts - part)) + 1
+    return start.cast("int"), (short + (longer >= parts - part).cast("int")).cast("int")
 
 
-def segment_keys(lines: DataFrame, lookups: list[tuple[int, int, int]]) -> DataFrame:
-    """``id, key``: a key for each of the ``lookups`` in each line (``id, line, length``).
+def segment_keys(rows: DataFrame, lookups: list[tuple[int, int, int, int]]) -> DataFrame:
+    """``id, edits, own, key``: a key for each of the ``lookups`` that applies to a row of symbols.
 
     With ``OWN`` these are the keys of a line's own segments, with ``PROBES`` those
-    under which near-equal lines of the same or a smaller length have one. One
-    row is made for each lookup before its key is computed: all keys in one
-    row make code that is too long for the JVM to compile.
+    under which near-equal lines of the same or a smaller length have one; ``own``
+    marks keys that are both.
     """
     wanted = F.array(*[
-        F.struct(F.lit(x).alias("shorter"), F.lit(part).alias("part"), F.lit(moved).alias("moved"))
-        for x, part, moved in lookups
+        F.struct(*[F.lit(v).alias(name) for name, v in zip(("edits", "shorter", "part", "moved"), lookup)])
+        for lookup in lookups
     ])
     other = F.col("length") - F.col("shorter")
-    start, size = segment(other, F.col("part"))
-    text = F.col("line").substr(start + F.col("moved"), size)
-    return lines.select("id", "line", "length", F.inline(wanted)).select(
-        "id", F.xxhash64(other, "part", text).alias("key")
+    start, size = segment(other, F.col("part"), F.col("edits") + 1)
+    text = F.col("symbols").substr(start + F.col("moved"), size)
+    placed = rows.select("id", "by_word", "symbols", "length", F.inline(wanted))
+    return placed.where(F.col("edits") == edits_allowed(F.col("by_word"), other)).select(
+        "id",
+        "edits",
+        ((F.col("shorter") == 0) & (F.col("moved") == 0)).alias("own"),
+        F.xxhash64("by_word", other, "part", text).alias("key"),
+    )
+
+
+def bit_table(keys: DataFrame) -> Column:
+    """A bit for each key of a one-column table, as one value for ``has_bit``: ``BITS`` bits, however many keys."""
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(BITS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    empty = keys.sparkSession.range(BITS // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("mask"))
+    words = keys.select(F.floor(bit / 64).alias("word"), mask.alias("mask")).union(empty)
+    words = words.groupBy("word").agg(F.bit_or("mask").alias("mask"))
+    chunks = words.groupBy(F.floor(F.col("word") / CHUNK).alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("word", "mask")))["mask"].alias("masks")
     )
+    return chunks.agg(F.sort_array(F.collect_list(F.struct("chunk", "masks")))["masks"]).scalar()
+
 
+def has_bit(table: Column, key: Column) -> Column:
+    """Whether a key's bit is set; always so for keys of the table, rarely for others while it is thinly filled."""
+    bit = F.pmod(key, F.lit(BITS))
+    masks = F.get(table, F.floor(bit / (64 * CHUNK)).cast("int"))
+    return F.getbit(F.get(masks, (F.floor(bit / 64) % CHUNK).cast("int")), (bit % 64).cast("int")) == 1
 
-def odd_letters(line: Column) -> Column:
-    """A bit for each class of letters (code point modulo 64), set if the line has an odd number of them.
+
+def odd_symbols(symbols: Column) -> Column:
+    """A bit for each class of symbols (code point modulo 64), set if there is an odd number of them.
 
     An edit changes two bits at most.
     """
     one = F.lit(1).cast("bigint")
     return F.aggregate(
-        F.split(line, ""),
+        F.split(symbols, ""),
         F.lit(0).cast("bigint"),
         lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c) % 64)),
     )
 
 
+def near(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``a, b`` pairs that are within their ``edits``, from ``rows`` (``id, symbols, odd``)."""
+    both = pairs.join(rows.select(F.col("id").alias("a"), F.col("symbols").alias("_a"), F.col("odd").alias("_odd")), "a")
+    both = both.join(rows.select(F.col("id").alias("b"), F.col("symbols").alias("_b"), F.col("odd").alias("_odd_b")), "b")
+    both = both.where(F.bit_count(F.col("_odd").bitwiseXOR(F.col("_odd_b"))) <= 2 * F.col("edits"))
+    return both.where(F.call_function("levenshtein", "_a", "_b", "edits") >= 0).select("a", "b")
+
+
+def near_lines(rows: DataFrame) -> DataFrame:
+    """Links ``a, b`` between near-equal rows of symbols that join all that are linked through others.
+
+    ``rows`` has ``id, by_word, symbols, length``; rows may come repeatedly.
+    """
+    own = segment_keys(rows, OWN)
+    bit = F.pmod("key", F.lit(BITS)).cast("int").alias("bit")
+    found = own.groupBy(bit).agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    found = cut_lineage(found.select("bit", (F.col("lo") < F.col("hi")).alias("several")), "segment-bits")
+    partner = F.when(F.col("own"), has_bit(bit_table(found.where("several").select("bit")), F.col("key"))).otherwise(
+        has_bit(bit_table(found.select("bit")), F.col("key"))
+    )
+    probes = cut_lineage(segment_keys(rows, PROBES).where(partner).select("key", "id").distinct(), "line-probes")
+    held = own.where(has_bit(bit_table(probes.select("key")), F.col("key"))).select("key", "id", "edits").distinct()
+    held = cut_lineage(held, "line-segments")
+
+    # A line is among the probes of its own segments, so these hold all lines that meet under a key.
+    holders = held.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.first("edits").alias("edits"))
+    met = cut_lineage(probes.join(holders, "key").where("lo != id OR hi != id"), "line-meetings")
+    ends = met.select("id").union(met.select("lo")).union(met.select("hi")).distinct()
+    texts = rows.where(has_bit(bit_table(ends), F.col("id"))).groupBy("id").agg(F.first("symbols").alias("symbols"))
+    texts = cut_lineage(texts.withColumn("odd", odd_symbols(F.col("symbols"))), "line-symbols")
+
+    stars = met.where("id != lo").select(F.col("id").alias("a"), F.col("lo").alias("b"), "edits").distinct()
+    links = cut_lineage(near(stars, texts), "line-links")
+
+    # Lines under one key that this leaves apart are compared with each other.
+    marks = texts.select("id", "odd").join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    marks = cut_lineage(marks.select("id", "odd", F.coalesce("component", "id").alias("component")), "line-marks")
+    one, other = held.join(marks, "id"), met.select("key", "id").join(marks, "id")
+    apart = one.select("key", "component").union(other.select("key", "component")).groupBy("key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")
+    )
+    apart = cut_lineage(apart.where("lo < hi").select("key"), "open-segments")
+    one = one.join(apart, "key").select(
+        "key", "edits", F.col("id").alias("a"), F.col("odd").alias("odd_a"), F.col("component").alias("component_a")
+    )
+    other = other.join(apart, "key").select(
+        F.col("key").alias("met"), F.col("id").alias("b"), F.col("odd").alias("odd_b"), F.col("component").alias("component_b")
+    )
+    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * F.col("edits")
+    pairs = one.join(other, (F.col("key") == F.col("met")) & (F.col("component_a") != F.col("component_b")) & close)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "edits").distinct()
+    return links.union(near(pairs, texts))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one, as ``doc_id, n_lines, dropped`` (line numbers from 0) per document.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``. Lines end at ``\\n``; white
     space around them doesn't count. Equal lines form a group, and so do lines
-    of ``LEAST_CHARS`` characters or more that are linked by up to ``EDITS``
-    edits; of each group the line with the smallest doc_id and number stays.
-    Empty lines never repeat one another. NULL texts count as empty.
+    linked by a few edits: up to ``CHAR_EDITS`` characters between lines of
+    ``LEAST_CHARS`` characters or more and fewer than ``MOST_WORDS`` words, and
+    between lines of 10, 20, 40 or 80 words or more (the shorter one counts) up to
+    1, 2, 3 or 4 words inserted, left out or replaced. Words end at single spaces
+    and are compared by hash. Of each group the line with the smallest doc_id and
+    number stays. Empty lines never repeat one another. NULL texts count as empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
         "doc_id", "at", F.trim("line", F.lit(BLANKS)).alias("line")
     )
-    lines = lines.where("line != ''").withColumn("id", F.xxhash64("line"))
-    keyed = cut_lineage(lines.select("id", "doc_id", "at"), "lines")
-    firsts = keyed.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    # Equal lines are compared with others once. Their length is stored, as every key needs it several times.
-    long_lines = lines.where(F.char_length("line") >= LEAST_CHARS)
-    single = long_lines.join(firsts.select("id", "first.*"), ["id", "doc_id", "at"])
-    single = cut_lineage(single.select("id", "line", F.char_length("line").alias("length")), "distinct-lines")
-    own = segment_keys(single, OWN).withColumnRenamed("id", "a")
-    probes = segment_keys(single, PROBES).withColumnRenamed("id", "b")
-    # Which lines meet any other is settled first, without listing pairs.
-    holders = own.groupBy("key").agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
-    hits = probes.join(holders, "key").where("lo != b OR hi != b").select("key", "b").distinct()
-    hits = cut_lineage(hits, "line-probes")
-    held = cut_lineage(own.join(hits.select("key").distinct(), "key"), "line-segments")
-
-    met = held.select(F.col("a").alias("id")).union(hits.select("b")).distinct()
-    texts_met = single.join(met, "id").select("id", "line", odd_letters(F.col("line")).alias("odd"))
-    texts_met = cut_lineage(texts_met, "line-texts")
-    odd = texts_met.select("id", "odd")
-    one = held.join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a")
-    other = hits.join(odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b")
-    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * EDITS
-    pairs = one.join(other.withColumnRenamed("key", "met"), (F.col("key") == F.col("met")) & (F.col("a") != F.col("b")) & close)
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    near = (
-        pairs.join(texts_met.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(texts_met.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-        .where(F.levenshtein("line_a", "line_b", EDITS) >= 0)
-        .select("a", "b")
+    lines = lines.where("line != ''").withColumn("words", F.split("line", " "))
+    # Ids are even; id + 1 stands for the line as a row of words.
+    keyed = lines.select(
+        F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("id"),
+        "doc_id",
+        "at",
+        F.when((F.size("words") < MOST_WORDS) & (F.char_length("line") >= LEAST_CHARS), F.col("line")).alias("chars"),
+        F.when(F.size("words") >= WORD_STEPS[0], coded_words(F.col("words"))).alias("words"),
     )
-    grouped = firsts.join(components(near), F.col("id") == F.col("node"), "left")
+    keyed = cut_lineage(keyed, "lines")
+    by_char = keyed.select("id", F.lit(False).alias("by_word"), F.col("chars").alias("symbols"))
+    by_word = keyed.select((F.col("id") + 1).alias("id"), F.lit(True).alias("by_word"), F.col("words").alias("symbols"))
+    rows = by_char.union(by_word).where("symbols IS NOT NULL").withColumn("length", F.char_length("symbols"))
+    links = near_lines(rows).select(*[F.col(c).bitwiseAND(F.lit(-2)).alias(c) for c in ("a", "b")])
+
+    firsts = keyed.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    grouped = firsts.join(components(links), F.col("id") == F.col("node"), "left")
     grouped = grouped.select("id", "first", F.coalesce("component", "id").alias("component"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     verdict = grouped.join(stays, "component").select("id", "stays")

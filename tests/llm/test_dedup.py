@@ -151,6 +151,33 @@ def test_near_equal_lines_are_found_as_by_brute_force(make_docs, odd_docs, no_do
     assert repeated_lines(no_docs).count() == 0
 
 
+def test_long_lines_with_changed_words_are_found_as_by_brute_force(make_docs):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 12))) for _ in range(300)]
+    lines = []
+    for size in (20, 22, 39, 41, 60, 85, 120):
+        for _ in range(3):
+            base = rng.choices(vocabulary, k=size)
+            for _ in range(12):
+                line = list(base)
+                for _ in range(rng.randint(0, 6)):
+                    at = rng.randrange(len(line))
+                    line[at : at + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+                if len(line) >= 20:
+                    lines.append(" ".join(line))
+    rng.shuffle(lines)
+
+    def alike(a, b):
+        a, b = a.split(" "), b.split(" ")
+        allowed = sum(min(len(a), len(b)) >= step for step in (10, 20, 40, 80))
+        return abs(len(a) - len(b)) <= allowed and edits(a, b) <= allowed
+
+    group = groups_of(list(dict.fromkeys(lines)), alike)
+    want = {k: [0] if line != group[line] or line in lines[:k] else [] for k, line in enumerate(lines)}
+    assert 50 < sum(map(len, want.values())) < len(lines) - 21
+    assert {r.doc_id: r.dropped for r in repeated_lines(make_docs(lines)).collect()} == want
+
+
 def test_short_lines_repeat_equal_ones_only(make_docs):
     docs = make_docs(["Share\n\nAll rights reserved.\r\n\r", "\n All rights reserved.\n\r\nShare\nshare\nShar", "Share"])
     assert {r.doc_id: r.dropped for r in repeated_lines(docs).collect()} == {0: [], 1: [1, 3], 2: [0]}
