@@ -29,8 +29,8 @@ LEAST_CHARS = 24
 # Lines are compared by word from the first of these numbers of words, with one edit more from each on.
 WORD_STEPS = (10, 20, 40, 80)
 BLANKS = " \t\r\f\v"
-# Size of the bit tables, a multiple of 64 * CHUNK: 16 MB each.
-BITS = 1 << 27
+# Size of the bit tables, a multiple of 64 * CHUNK: 8 MB each.
+BITS = 1 << 26
 CHUNK = 1024
 
 # Segments are looked up as (edits allowed, how much shorter the other line is, the segment's number, how far it has moved).
@@ -73,19 +73,29 @@ def segment_keys(rows: DataFrame, lookups: list[tuple[int, int, int, int]]) -> D
     under which near-equal lines of the same or a smaller length have one; ``own``
     marks keys that are both.
     """
-    wanted = F.array(*[
-        F.struct(*[F.lit(v).alias(name) for name, v in zip(("edits", "shorter", "part", "moved"), lookup)])
-        for lookup in lookups
-    ])
+
+    def listed(edits: int) -> Column:
+        """Lookups of a line that allows ``edits``; a shorter line may allow one less."""
+        return F.array(*[
+            F.struct(*[F.lit(v).alias(name) for name, v in zip(("edits", "shorter", "part", "moved"), lookup)])
+            for lookup in lookups
+            if lookup[0] == edits or (lookup[0] == edits - 1 and lookup[1] > 0)
+        ])
+
+    allowed = edits_allowed(F.col("by_word"), F.col("length"))
+    wanted = listed(len(WORD_STEPS))
+    for edits in range(1, len(WORD_STEPS)):
+        wanted = F.when(allowed == edits, listed(edits)).otherwise(wanted)
     other = F.col("length") - F.col("shorter")
     start, size = segment(other, F.col("part"), F.col("edits") + 1)
     text = F.col("symbols").substr(start + F.col("moved"), size)
     placed = rows.select("id", "by_word", "symbols", "length", F.inline(wanted))
+    # Exploding the key keeps later filters from computing it once for each time they name it.
     return placed.where(F.col("edits") == edits_allowed(F.col("by_word"), other)).select(
         "id",
         "edits",
         ((F.col("shorter") == 0) & (F.col("moved") == 0)).alias("own"),
-        F.xxhash64("by_word", other, "part", text).alias("key"),
+        F.explode(F.array(F.xxhash64("by_word", other, "part", text))).alias("key"),
     )
 
 
