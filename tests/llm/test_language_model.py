@@ -63,3 +63,16 @@ def test_losses_equal_the_plain_model(make_docs, monkeypatch, common):
 
 def test_no_documents(no_docs, spark):
     assert language_model.judge(no_docs, spark.range(3).toDF("doc_id")).count() == 0
+
+
+def test_all_trusted_text_trains_and_sets_thresholds(spark, make_docs, monkeypatch):
+    trained, limited = [], []
+    train, thresholds = language_model.train, language_model.thresholds
+    monkeypatch.setattr(language_model, "train", lambda docs: trained.append({r.doc_id for r in docs.collect()}) or train(docs))
+    monkeypatch.setattr(
+        language_model, "thresholds", lambda scored, *a: limited.extend(r.doc_id for r in scored.collect()) or thresholds(scored, *a)
+    )
+    docs = make_docs([f"made up text number {k}" for k in range(6000)], langs=("en",)).repartition(2)
+    language_model.judge(docs, spark.range(5990).toDF("doc_id"))
+    assert len(trained) == 2 and not trained[0] & trained[1]
+    assert trained[0] | trained[1] == set(limited) == set(range(5990)) and len(limited) == 5990
