@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import wordhash
+from ledgerline.llm.line_dedup import bit_table, has_bit
 from ledgerline.session import ship_by_value
-from ledgerline.sources.sinks import cut_lineage
+from ledgerline.sources.sinks import cut_lineage, discard
 from ledgerline.sources.tables import table_path
 
-# Stands before the first word of a text and after its last.
-EDGE = np.array([0x5DEECE66D], np.uint64)
+# Words are hashed to 32 bits, so that a pair of them is one number. The lowest values stand for no word at all, and
+# for what is before the first word of a text and after its last.
+NONE, EDGE = 0, 1
 SLICE_BYTES = 1 << 22
 # Losses are summed up as whole numbers of this size, so that their order doesn't matter.
 UNIT = 1e-6
@@ -34,6 +36,8 @@ UNIT = 1e-6
 COMMON = 1 / 4_000_000
 # Bits that tell which other words and pairs the model knows.
 KNOWN_BITS = 1 << 27
+# A gram's bit is its remainder by this prime just below, to which both of its words add.
+BIT_OF = 134_217_689
 SCANNED = ["doc_id", "lang", "n_bytes", "n_words", "variety", "adds", "grams", "counts"]
 # A text may exceed its threshold by this much: short of it, clean text unlike the trusted sample would go.
 MARGIN = 0.3
@@ -60,44 +64,29 @@ def words_in(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield from enumerate(wordhash.words_of([t.encode() for t in texts[a:b]]), a)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One key for each pair of hashed words."""
-    return wordhash.mix(wordhash.mix(first) + second).view(np.int64)
-
-
-def pairs_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, first and second words of all pairs, the edges of the text included."""
-    first, second = np.concatenate((EDGE, words)), np.concatenate((words, EDGE))
-    return pair_keys(first, second), first.view(np.int64), second.view(np.int64)
+def pairs_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all pairs of words, the edges of the text included, and of the first word of each pair alone."""
+    short = np.maximum(words >> np.uint64(32), np.uint64(EDGE + 1))
+    edge = np.array([EDGE], np.uint64)
+    first = np.concatenate((edge, short)) << np.uint64(32)
+    return (first | np.concatenate((short, edge))).view(np.int64), (first | np.uint64(NONE)).view(np.int64)
 
 
 def pair_counts(docs: DataFrame) -> DataFrame:
-    """``context, word, n``: how often each pair of words occurs in the ``text`` column."""
+    """``gram, n``: how often each pair of words occurs in the ``text`` column."""
     ship_by_value(sys.modules[__name__], wordhash)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
             for a, b in slices(texts):
-                found = [pairs_of(words) for words in wordhash.words_of([t.encode() for t in texts[a:b]]) if len(words)]
+                found = [pairs_of(words)[0] for words in wordhash.words_of([t.encode() for t in texts[a:b]]) if len(words)]
                 if found:
-                    grams, first, second = map(np.concatenate, zip(*found))
-                    _, at, n = np.unique(grams, return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (first[at], second[at], n)], ["context", "word", "n"])
-
-    counted = docs.select("text").mapInArrow(run, "context long, word long, n long")
-    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
+                    counts = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, counts)], ["gram", "n"])
 
-
-def with_keys(pairs: DataFrame) -> DataFrame:
-    """``gram, adds, n`` of ``context, word, adds, n``: the key of each pair in place of its words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second = (batch[c].to_numpy().view(np.uint64) for c in ("context", "word"))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(first, second)), batch["adds"], batch["n"]], ["gram", "adds", "n"])
-
-    return pairs.select("context", "word", "adds", "n").mapInArrow(run, "gram long, adds double, n long")
+    counted = docs.select("text").mapInArrow(run, "gram long, n long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: DataFrame) -> Column:
@@ -122,14 +111,17 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
     words, plus what its known words and then its known pairs change in it. A
     word's own probability counts after how many others it occurs, not how often.
     """
-    pairs = cut_lineage(pair_counts(docs), "word-pairs")
+    counted = cut_lineage(pair_counts(docs), "word-pairs")
+    pairs = counted.withColumns(
+        {"context": F.shiftright("gram", 32), "word": F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF))}
+    )
     words = cut_lineage(pairs.groupBy("word").agg(F.count("*").alias("n")), "words")
     cut = discounts(words)
     known, total, freed, tokens = (
         words.agg(F.count("*"), F.sum("n"), F.sum(cut)).first() + pairs.agg(F.sum("n")).first()
     )
     if not known:
-        return pairs.select(F.col("word").alias("gram"), F.col("n").alias("adds"), F.lit(False).alias("common")), None
+        return pairs.select("gram", F.col("n").alias("adds"), F.lit(False).alias("common")), None
     # As many words as are known are taken to be unknown.
     unknown = freed / total / (2 * known)
     own = words.select("word", ((F.col("n") - cut) / total + unknown).alias("p"))
@@ -137,10 +129,10 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
     contexts = pairs.groupBy("context").agg(
         F.sum("n").alias("total"), F.sum("cut").alias("freed")
     )
-    contexts = contexts.join(own.withColumnRenamed("word", "context"), "context")
+    contexts = contexts.join(own.select(F.shiftright(F.shiftleft("word", 32), 32).alias("context"), "p"), "context")
     contexts = cut_lineage(contexts, "contexts")
     single = contexts.select(
-        F.col("context").alias("gram"),
+        F.shiftleft("context", 32).alias("gram"),
         (F.log(F.lit(unknown)) - F.log("p") - F.log(F.col("freed") / F.col("total"))).alias("adds"),
         F.col("total").alias("n"),
     )
@@ -151,7 +143,10 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
         .withColumn("adds", -F.log1p(kept / (F.col("freed") * F.col("p"))))
     )
     adds = F.round(F.col("adds") / UNIT).cast("long").alias("adds")
-    return single.union(with_keys(double)).select("gram", adds, (F.col("n") > tokens * COMMON).alias("common")), -np.log(unknown)
+    model = single.union(double.select("gram", "adds", "n"))
+    model = cut_lineage(model.select("gram", adds, (F.col("n") > tokens * COMMON).alias("common")), "language-model")
+    discard(counted)
+    return model, -np.log(unknown)
 
 
 def known_grams(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +157,7 @@ def known_grams(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     common = model.where("common").select("gram", "adds").toArrow()
     grams, adds = common["gram"].to_numpy(), common["adds"].to_numpy()
     order = np.argsort(grams)
-    bit = F.pmod("gram", F.lit(KNOWN_BITS)) + 1
+    bit = F.pmod("gram", F.lit(BIT_OF)) + 1
     parts = model.where("NOT common").groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
@@ -186,12 +181,12 @@ def scan(docs: DataFrame, model: DataFrame) -> DataFrame:
         common, adds, bits = shared.value
         own, n_own = np.unique(words.view(np.int64), return_counts=True)
         share = n_own / len(words)
-        pairs, first, _ = pairs_of(words)
+        pairs, first = pairs_of(words)
         grams, n = np.unique(np.concatenate((pairs, first)), return_counts=True)
         at = np.minimum(np.searchsorted(common, grams), max(len(common) - 1, 0))
         is_common = common[at] == grams if len(common) else np.zeros(len(grams), bool)
-        bit = grams.view(np.uint64) % np.uint64(KNOWN_BITS)
-        rare = ~is_common & (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        bit = grams % BIT_OF
+        rare = ~is_common & (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
         total = int((adds[at[is_common]] * n[is_common]).sum()) if len(common) else 0
         return len(words), -(share * np.log(share)).sum(), total, grams[rare], n[rare]
 
@@ -261,13 +256,15 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataF
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("lang", F.lit("")).alias("lang"),
     )
-    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    known = cut_lineage(trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "trusted")
     first = F.xxhash64("doc_id") % 2 == 0
+    # The bits keep most other texts out of the join's shuffle.
+    likely = texts.where(has_bit(bit_table(known), F.col("doc_id")))
     halves = []
     for scores, trains in ((first, ~first), (~first, first)):
-        model, unknown = train(texts.where(trains).join(known, "doc_id", "left_semi"))
-        model = cut_lineage(model, "language-model")
+        model, unknown = train(likely.where(trains).join(known, "doc_id", "left_semi"))
         halves.append(cut_lineage(score(texts.where(scores), model, unknown), "losses"))
+        discard(model)
     length = F.floor(F.log(F.greatest("n_bytes", F.lit(1)).cast("double")) / F.log(F.lit(4.0)) + 1e-9)
     scored = halves[0].union(halves[1]).withColumn("length", length)
     limits = cut_lineage(thresholds(scored.join(known, "doc_id"), quantile), "limits")

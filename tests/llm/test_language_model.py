@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language_model
+from ledgerline.sources import sinks
 
 
 def plain_losses(trained, texts):
@@ -76,3 +77,11 @@ def test_all_trusted_text_trains_and_sets_thresholds(spark, make_docs, monkeypat
     language_model.judge(docs, spark.range(5990).toDF("doc_id"))
     assert len(trained) == 2 and not trained[0] & trained[1]
     assert trained[0] | trained[1] == set(limited) == set(range(5990)) and len(limited) == 5990
+
+
+def test_discards_only_the_given_table(spark):
+    one, other = (sinks.cut_lineage(spark.range(k), "numbers") for k in (3, 4))
+    folders = sinks._INTERMEDIATE[-2:]
+    sinks.discard(one)
+    sinks.discard(spark.range(3))
+    assert folders[0] not in sinks._INTERMEDIATE and folders[1] in sinks._INTERMEDIATE and other.count() == 4
