@@ -111,23 +111,19 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
     word's own probability counts after how many others it occurs, not how often.
     """
     counted = cut_lineage(pair_counts(docs), "word-pairs")
-    pairs = counted.withColumns(
-        {"context": F.shiftright("gram", 32), "word": F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF))}
-    )
-    words = cut_lineage(pairs.groupBy("word").agg(F.count("*").alias("n")), "words")
+    first, second = F.shiftright("gram", 32), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF))
+    words = cut_lineage(counted.groupBy(second.alias("word")).agg(F.count("*").alias("n")), "words")
     cut = discounts(words)
     known, total, freed, tokens = (
-        words.agg(F.count("*"), F.sum("n"), F.sum(cut)).first() + pairs.agg(F.sum("n")).first()
+        words.agg(F.count("*"), F.sum("n"), F.sum(cut)).first() + counted.agg(F.sum("n")).first()
     )
     if not known:
-        return pairs.select("gram", F.col("n").alias("adds"), F.lit(False).alias("common")), None
+        return counted.select("gram", F.col("n").alias("adds"), F.lit(False).alias("common")), None
     # As many words as are known are taken to be unknown.
     unknown = freed / total / (2 * known)
     own = words.select("word", ((F.col("n") - cut) / total + unknown).alias("p"))
-    pairs = pairs.withColumn("cut", discounts(pairs))
-    contexts = pairs.groupBy("context").agg(
-        F.sum("n").alias("total"), F.sum("cut").alias("freed")
-    )
+    cut_pair = discounts(counted)
+    contexts = counted.groupBy(first.alias("context")).agg(F.sum("n").alias("total"), F.sum(cut_pair).alias("freed"))
     contexts = contexts.join(own.select(F.shiftright(F.shiftleft("word", 32), 32).alias("context"), "p"), "context")
     contexts = cut_lineage(contexts, "contexts")
     single = contexts.select(
@@ -135,16 +131,18 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
         (F.log(F.lit(unknown)) - F.log("p") - F.log(F.col("freed") / F.col("total"))).alias("adds"),
         F.col("total").alias("n"),
     )
-    kept = F.col("n") - F.col("cut")
+    # Both joins deal out a pair's number and count only; its words and discount are worked out where they are needed.
     double = (
-        pairs.join(contexts.select("context", "freed"), "context")
-        .join(own, "word")
-        .withColumn("adds", -F.log1p(kept / (F.col("freed") * F.col("p"))))
+        counted.join(contexts.select("context", "freed"), first == F.col("context"))
+        .select("gram", "n", "freed")
+        .join(own, second == F.col("word"))
+        .withColumn("adds", -F.log1p((F.col("n") - cut_pair) / (F.col("freed") * F.col("p"))))
     )
     adds = F.round(F.col("adds") / UNIT).cast("long").alias("adds")
     model = single.union(double.select("gram", "adds", "n"))
     model = cut_lineage(model.select("gram", adds, (F.col("n") > tokens * COMMON).alias("common")), "language-model")
-    discard(counted)
+    for table in (counted, words, contexts):
+        discard(table)
     return model, -np.log(unknown)
 
 
@@ -160,9 +158,11 @@ def known_grams(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parts = model.where("NOT common").groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
+    parts = cut_lineage(parts, "known-bits")
     bits = np.zeros((KNOWN_BITS >> 15, 1 << 12), np.uint8)
     for row in parts.collect():
         bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    discard(parts)
     return grams[order], adds[order], bits.ravel()
 
 
@@ -221,7 +221,10 @@ def score(docs: DataFrame, model: DataFrame, unknown: float | None) -> DataFrame
     # The end of a text is predicted like a word.
     added = (F.col("adds") + F.coalesce("rest", F.lit(0))) * UNIT / (F.col("n_words") + 1)
     loss = F.when(F.expr("n_words > 0 AND doc_id IS NOT NULL"), F.lit(unknown).cast("double") + added)
-    return scanned.join(sums, "doc_id", "left").select("doc_id", "lang", "n_bytes", "variety", loss.alias("loss"))
+    scored = scanned.join(sums, "doc_id", "left").select("doc_id", "lang", "n_bytes", "variety", loss.alias("loss"))
+    scored = cut_lineage(scored, "losses")
+    discard(scanned)
+    return scored
 
 
 def thresholds(scored: DataFrame, quantile: float) -> DataFrame:
@@ -260,7 +263,7 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataF
     halves = []
     for scores, trains in ((first, ~first), (~first, first)):
         model, unknown = train(texts.where(trains).join(known, "doc_id", "left_semi"))
-        halves.append(cut_lineage(score(texts.where(scores), model, unknown), "losses"))
+        halves.append(score(texts.where(scores), model, unknown))
         discard(model)
     length = F.floor(F.log(F.greatest("n_bytes", F.lit(1)).cast("double")) / F.log(F.lit(4.0)) + 1e-9)
     scored = halves[0].union(halves[1]).withColumn("length", length)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +87,23 @@ def test_discards_only_the_given_table(spark):
     sinks.discard(one)
     sinks.discard(spark.range(3))
     assert folders[0] not in sinks._INTERMEDIATE and folders[1] in sinks._INTERMEDIATE and other.count() == 4
+
+
+def test_shuffled_files_go_once_a_table_is_written(spark):
+    def shuffled():
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+
+    before, setting = shuffled(), spark.conf.get(sinks.SHUFFLE_CLEANUP, None)
+    assert sinks.cut_lineage(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts").count() == 7
+    until = time.time() + 20
+    written = lambda: [f for f in shuffled() - before if f.stat().st_size > 100]
+    while written() and time.time() < until:
+        time.sleep(0.2)
+    assert not written() and spark.conf.get(sinks.SHUFFLE_CLEANUP, None) == setting
+
+
+def test_judging_leaves_only_small_tables(spark, make_docs):
+    start = len(sinks._INTERMEDIATE)
+    language_model.judge(make_docs([f"made up text number {k}" for k in range(50)]), spark.range(40).toDF("doc_id"))
+    left = {path.rsplit("/", 1)[-1].rsplit("-", 1)[0] for path in sinks._INTERMEDIATE[start:]}
+    assert left == {"trusted", "losses", "limits"}
