@@ -29,20 +29,22 @@ LEAST_CHARS = 24
 # Lines are compared by word from the first of these numbers of words, with one edit more from each on.
 WORD_STEPS = (10, 20, 40, 80)
 BLANKS = " \t\r\f\v"
-# Size of the bit tables, a multiple of 64 * CHUNK: 8 MB each.
-BITS = 1 << 26
+# Size of the bit tables, a multiple of 64 * CHUNK: 4 MB each. The driver sends them along with every stage that uses one,
+# which takes many times that of its memory.
+BITS = 1 << 25
 CHUNK = 1024
 
 # Segments are looked up as (edits allowed, how much shorter the other line is, the segment's number, how far it has moved).
 OWN = [(edits, 0, part, 0) for edits in range(1, len(WORD_STEPS) + 1) for part in range(edits + 1)]
 # If the unchanged segment is the first such one, the edits before it are at least as many as segments before it,
-# and likewise after it; this bounds how far it can have moved.
+# and likewise after it; this bounds how far it can have moved. Lines that share a segment of their own need no probe.
 PROBES = [
     (edits, shorter, part, moved)
     for edits in range(1, len(WORD_STEPS) + 1)
     for shorter in range(edits + 1)
     for part in range(edits + 1)
     for moved in range(max(-part, shorter - (edits - part)), min(part, shorter + (edits - part)) + 1)
+    if shorter or moved
 ]
 
 
@@ -67,11 +69,10 @@ def segment(length: Column, part: Column, parts: Column) -> tuple[Column, Column
 
 
 def segment_keys(rows: DataFrame, lookups: list[tuple[int, int, int, int]]) -> DataFrame:
-    """``id, edits, own, key``: a key for each of the ``lookups`` that applies to a row of symbols.
+    """``id, edits, key``: a key for each of the ``lookups`` that applies to a row of symbols.
 
-    With ``OWN`` these are the keys of a line's own segments, with ``PROBES`` those
-    under which near-equal lines of the same or a smaller length have one; ``own``
-    marks keys that are both.
+    With ``OWN`` these are the keys of a line's own segments, with ``PROBES`` others
+    under which near-equal lines of the same or a smaller length may have one.
     """
 
     def listed(edits: int) -> Column:
@@ -94,7 +95,6 @@ def segment_keys(rows: DataFrame, lookups: list[tuple[int, int, int, int]]) -> D
     return placed.where(F.col("edits") == edits_allowed(F.col("by_word"), other)).select(
         "id",
         "edits",
-        ((F.col("shorter") == 0) & (F.col("moved") == 0)).alias("own"),
         F.explode(F.array(F.xxhash64("by_word", other, "part", text))).alias("key"),
     )
 
@@ -146,19 +146,17 @@ def near_lines(rows: DataFrame) -> DataFrame:
     ``rows`` has ``id, by_word, symbols, length``; rows may come repeatedly.
     """
     own = segment_keys(rows, OWN)
-    bit = F.pmod("key", F.lit(BITS)).cast("int").alias("bit")
+    bit = F.pmod("key", F.lit(BITS)).alias("bit")
     found = own.groupBy(bit).agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     found = cut_lineage(found.select("bit", (F.col("lo") < F.col("hi")).alias("several")), "segment-bits")
-    partner = F.when(F.col("own"), has_bit(bit_table(found.where("several").select("bit")), F.col("key"))).otherwise(
-        has_bit(bit_table(found.select("bit")), F.col("key"))
-    )
-    probes = cut_lineage(segment_keys(rows, PROBES).where(partner).select("key", "id").distinct(), "line-probes")
-    held = own.where(has_bit(bit_table(probes.select("key")), F.col("key"))).select("key", "id", "edits").distinct()
-    held = cut_lineage(held, "line-segments")
+    probes = segment_keys(rows, PROBES).where(has_bit(bit_table(found.select("bit")), F.col("key")))
+    probes = cut_lineage(probes.select("key", "id").distinct(), "line-probes")
+    wanted = bit_table(found.where("several").select("bit").union(probes.select("key")))
+    held = cut_lineage(own.where(has_bit(wanted, F.col("key"))).select("key", "id", "edits").distinct(), "line-segments")
 
-    # A line is among the probes of its own segments, so these hold all lines that meet under a key.
     holders = held.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.first("edits").alias("edits"))
-    met = cut_lineage(probes.join(holders, "key").where("lo != id OR hi != id"), "line-meetings")
+    meeting = probes.union(held.select("key", "id"))
+    met = cut_lineage(meeting.join(holders, "key").where("lo != id OR hi != id"), "line-meetings")
     ends = met.select("id").union(met.select("lo")).union(met.select("hi")).distinct()
     texts = rows.where(has_bit(bit_table(ends), F.col("id"))).groupBy("id").agg(F.first("symbols").alias("symbols"))
     texts = cut_lineage(texts.withColumn("odd", odd_symbols(F.col("symbols"))), "line-symbols")
@@ -199,10 +197,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     number stays. Empty lines never repeat one another. NULL texts count as empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc_id", "at", F.trim("line", F.lit(BLANKS)).alias("line")
-    )
-    lines = lines.where("line != ''").withColumn("words", F.split("line", " "))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(BLANKS)))
+    lines = texts.select("doc_id", F.posexplode(trimmed).alias("at", "line")).where("line != ''")
+    # As above, exploding the words keeps them from being split anew for each use.
+    lines = lines.select("doc_id", "at", "line", F.explode(F.array(F.split("line", " "))).alias("words"))
     # Ids are even; id + 1 stands for the line as a row of words.
     keyed = lines.select(
         F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("id"),

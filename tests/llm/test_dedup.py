@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm import jaccard_join
+from ledgerline.llm import jaccard_join, line_dedup
 from ledgerline.llm.components import components
 from ledgerline.llm.exact_dedup import DigestIndex
 from ledgerline.llm.jaccard_join import link_similar
@@ -183,6 +183,13 @@ def test_short_lines_repeat_equal_ones_only(make_docs):
     assert {r.doc_id: r.dropped for r in repeated_lines(docs).collect()} == {0: [], 1: [1, 3], 2: [0]}
 
 
+def test_few_bits_pass_through_the_driver(make_docs, monkeypatch):
+    tables, one = [], line_dedup.bit_table
+    monkeypatch.setattr(line_dedup, "bit_table", lambda keys: tables.append(keys) or one(keys))
+    repeated_lines(make_docs(["A made up line that is long enough", "A made up line that is long enougj"]))
+    assert 0 < len(tables) * line_dedup.BITS // 8 <= 12 << 20
+
+
 def test_lines_are_removed_in_place(spark):
     row = spark.createDataFrame([("a\n\nb\nc", [1, 2])], "text string, dropped array<int>")
     assert row.select(without_lines(F.col("text"), F.col("dropped"))).first()[0] == "a\nc"
