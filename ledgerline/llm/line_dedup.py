@@ -4,21 +4,28 @@ A line is a row of symbols: its characters, or for longer lines its words, each
 hashed to one character. So the edits allowed grow with the line, from two
 letters to several words. Near-equal lines are found with a segment-partition
 join: cut a line into one segment more than the edits allowed, and at least one
-segment stands unchanged in the other line, near the same place. Segments are
-probed with the substrings of lines of equal and slightly greater length; tables
-of bits keep those that have no partner out of the shuffle. Of the lines that
-meet, those whose symbol counts allow it are verified with a banded edit
-distance, first with one line of each segment, then with lines not yet linked.
-Short lines are compared as a whole, by their hash.
+segment stands unchanged in the other line, near the same place. Each line comes
+under the keys of its own segments and of those that equal and slightly shorter
+lines may share with it; one sort brings lines with a key in common together. Of
+the lines that meet, those whose symbol counts allow it are verified with a banded
+edit distance, first with a few lines of each segment, then with lines not yet
+linked. Short lines are compared as a whole, by their hash.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.sources.sinks import cut_lineage
+from ledgerline.session import ship_by_value
+from ledgerline.sources.sinks import cut_lineage, discard
 from ledgerline.sources.tables import table_path
 
 # Lines of fewer than MOST_WORDS words are compared by character, with this many edits.
@@ -33,6 +40,12 @@ BLANKS = " \t\r\f\v"
 # which takes many times that of its memory.
 BITS = 1 << 25
 CHUNK = 1024
+# Of the lines that share a segment, each is first compared with this many.
+CENTRES = 3
+# Lines are told apart by which of so many classes of symbols they hold an odd number of times.
+CLASSES = 256
+# Marks the keys of a line's own segments.
+OWN_BIT = -1 << 63
 
 # Segments are looked up as (edits allowed, how much shorter the other line is, the segment's number, how far it has moved).
 OWN = [(edits, 0, part, 0) for edits in range(1, len(WORD_STEPS) + 1) for part in range(edits + 1)]
@@ -68,35 +81,65 @@ def segment(length: Column, part: Column, parts: Column) -> tuple[Column, Column
     return start.cast("int"), (short + (longer >= parts - part).cast("int")).cast("int")
 
 
-def segment_keys(rows: DataFrame, lookups: list[tuple[int, int, int, int]]) -> DataFrame:
-    """``id, edits, key``: a key for each of the ``lookups`` that applies to a row of symbols.
+def segment_keys(rows: DataFrame, edits: int) -> DataFrame:
+    """``key, member``: keys under which near-equal rows of symbols meet, if the shorter one allows ``edits``.
 
-    With ``OWN`` these are the keys of a line's own segments, with ``PROBES`` others
-    under which near-equal lines of the same or a smaller length may have one.
+    These are the keys of each row's own segments, and those that segments of
+    near-equal lines of the same or a smaller length may have. ``member`` is the
+    row's id, scrambled by the key, and negative for a segment of its own.
     """
-
-    def listed(edits: int) -> Column:
-        """Lookups of a line that allows ``edits``; a shorter line may allow one less."""
-        return F.array(*[
-            F.struct(*[F.lit(v).alias(name) for name, v in zip(("edits", "shorter", "part", "moved"), lookup)])
-            for lookup in lookups
-            if lookup[0] == edits or (lookup[0] == edits - 1 and lookup[1] > 0)
-        ])
-
+    lookups = [lookup[1:] for lookup in OWN + PROBES if lookup[0] == edits]
+    listed = F.array(*[
+        F.struct(*[F.lit(v).alias(name) for name, v in zip(("shorter", "part", "moved"), lookup)]) for lookup in lookups
+    ])
     allowed = edits_allowed(F.col("by_word"), F.col("length"))
-    wanted = listed(len(WORD_STEPS))
-    for edits in range(1, len(WORD_STEPS)):
-        wanted = F.when(allowed == edits, listed(edits)).otherwise(wanted)
+    placed = rows.where(allowed.isin(edits, edits + 1)).select("id", "by_word", "symbols", "length", F.inline(listed))
     other = F.col("length") - F.col("shorter")
-    start, size = segment(other, F.col("part"), F.col("edits") + 1)
+    start, size = segment(other, F.col("part"), F.lit(edits + 1))
     text = F.col("symbols").substr(start + F.col("moved"), size)
-    placed = rows.select("id", "by_word", "symbols", "length", F.inline(wanted))
-    # Exploding the key keeps later filters from computing it once for each time they name it.
-    return placed.where(F.col("edits") == edits_allowed(F.col("by_word"), other)).select(
-        "id",
-        "edits",
-        F.explode(F.array(F.xxhash64("by_word", other, "part", text))).alias("key"),
+    keys = placed.where(edits_allowed(F.col("by_word"), other) == edits).select(
+        F.xxhash64("by_word", other, "part", text).alias("key"), "id", F.expr("shorter = 0 AND moved = 0").alias("own")
     )
+    member = F.col("key").bitwiseXOR(F.col("id"))
+    return keys.select(
+        "key", F.when(F.col("own"), member.bitwiseOR(F.lit(OWN_BIT))).otherwise(member.bitwiseAND(F.lit(~OWN_BIT))).alias("member")
+    )
+
+
+def meetings(keys: DataFrame) -> DataFrame:
+    """``key, id, own, nth, centre``: each row under a key with the first ``CENTRES`` that have it as a segment of their own.
+
+    As ids are scrambled, these differ from key to key: a large group of
+    near-equal lines has many centres in all.
+    """
+    ship_by_value(sys.modules[__name__])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first members of the last key go on to the next batch, and its last member, which may come again.
+        key, member = np.empty(0, np.int64), np.empty(0, np.int64)
+        last = None
+        for batch in batches:
+            old = len(key)
+            key, member = np.append(key, batch["key"].to_numpy()), np.append(member, batch["member"].to_numpy())
+            fresh = np.ones(len(key), bool)
+            fresh[1:] = (key[1:] != key[:-1]) | (member[1:] != member[:-1])
+            if old < len(key):
+                fresh[old] = (key[old], member[old]) != last
+                last = key[-1], member[-1]
+            key, member = key[fresh], member[fresh]
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, int)
+            first = np.repeat(starts, np.diff(np.append(starts, len(key))))
+            ids, own, at = (key ^ member) & ~OWN_BIT, member < 0, np.arange(len(key))
+            for nth in range(CENTRES):
+                rows = np.flatnonzero((first + nth < at) & (at >= old))
+                rows = rows[own[first[rows] + nth]]
+                columns = key[rows], ids[rows], own[rows], np.full(len(rows), nth, np.int32), ids[first[rows] + nth]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "id", "own", "nth", "centre"])
+            if len(key):
+                key, member = key[first[-1] :][:CENTRES], member[first[-1] :][:CENTRES]
+
+    dealt = keys.repartition("key").sortWithinPartitions("key", "member")
+    return dealt.mapInArrow(run, "key long, id long, own boolean, nth int, centre long")
 
 
 def bit_table(keys: DataFrame) -> Column:
@@ -119,68 +162,76 @@ def has_bit(table: Column, key: Column) -> Column:
     return F.getbit(F.get(masks, (F.floor(bit / 64) % CHUNK).cast("int")), (bit % 64).cast("int")) == 1
 
 
-def odd_symbols(symbols: Column) -> Column:
-    """A bit for each class of symbols (code point modulo 64), set if there is an odd number of them.
+def with_odd_symbols(rows: DataFrame) -> DataFrame:
+    """``rows`` (``id, by_word, symbols, length``) and, as ``odd``, a bit for each class of symbols of which a row has an odd number.
 
-    An edit changes two bits at most.
+    The class is the code point modulo ``CLASSES``.
     """
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(
-        F.split(symbols, ""),
-        F.lit(0).cast("bigint"),
-        lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c) % 64)),
-    )
+    ship_by_value(sys.modules[__name__])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = np.frombuffer("".join(batch["symbols"].to_pylist()).encode("utf-32-le"), np.uint32) % CLASSES
+            row = np.repeat(np.arange(len(batch)), batch["length"].to_numpy())
+            odd = np.bincount(row * CLASSES + symbols, minlength=len(batch) * CLASSES) % 2
+            bits = np.packbits(odd.astype(bool)).view(np.int64)
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * (CLASSES // 64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, bits)], [*batch.schema.names, "odd"])
+
+    rows = rows.select("id", "by_word", "symbols", "length")
+    return rows.mapInArrow(run, "id long, by_word boolean, symbols string, length int, odd array<long>")
+
+
+def may_be_near(odd: Column, length: Column, other_odd: Column, other_length: Column, by_word: Column) -> Column:
+    """Whether the lengths and symbol counts of two rows allow them to be within their edits.
+
+    A symbol replaced changes two bits at most, one inserted or left out a single bit.
+    """
+    edits, longer = edits_allowed(by_word, F.least(length, other_length)), F.abs(length - other_length)
+    changed = sum(F.bit_count(odd[k].bitwiseXOR(other_odd[k])) for k in range(CLASSES // 64))
+    return (longer <= edits) & (changed <= 2 * edits - longer)
 
 
 def near(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``a, b`` pairs that are within their ``edits``, from ``rows`` (``id, symbols, odd``)."""
-    both = pairs.join(rows.select(F.col("id").alias("a"), F.col("symbols").alias("_a"), F.col("odd").alias("_odd")), "a")
-    both = both.join(rows.select(F.col("id").alias("b"), F.col("symbols").alias("_b"), F.col("odd").alias("_odd_b")), "b")
-    both = both.where(F.bit_count(F.col("_odd").bitwiseXOR(F.col("_odd_b"))) <= 2 * F.col("edits"))
-    return both.where(F.call_function("levenshtein", "_a", "_b", "edits") >= 0).select("a", "b")
+    """The ``a, b`` pairs that are within their edits, from ``rows`` (``id, by_word, symbols, length, odd``)."""
+    one = rows.select(F.col("id").alias("a"), "by_word", *[F.col(c).alias(f"{c}_a") for c in ("symbols", "length", "odd")])
+    other = rows.select(F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("symbols", "length", "odd")])
+    both = pairs.join(one, "a").join(other, "b")
+    both = both.where(may_be_near(*map(F.col, ("odd_a", "length_a", "odd_b", "length_b", "by_word"))))
+    edits = edits_allowed(F.col("by_word"), F.least("length_a", "length_b"))
+    return both.where(F.call_function("levenshtein", "symbols_a", "symbols_b", edits) >= 0).select("a", "b")
 
 
 def near_lines(rows: DataFrame) -> DataFrame:
     """Links ``a, b`` between near-equal rows of symbols that join all that are linked through others.
 
-    ``rows`` has ``id, by_word, symbols, length``; rows may come repeatedly.
+    ``rows`` has ``id, by_word, symbols, length``, each row once.
     """
-    own = segment_keys(rows, OWN)
-    bit = F.pmod("key", F.lit(BITS)).alias("bit")
-    found = own.groupBy(bit).agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    found = cut_lineage(found.select("bit", (F.col("lo") < F.col("hi")).alias("several")), "segment-bits")
-    probes = segment_keys(rows, PROBES).where(has_bit(bit_table(found.select("bit")), F.col("key")))
-    probes = cut_lineage(probes.select("key", "id").distinct(), "line-probes")
-    wanted = bit_table(found.where("several").select("bit").union(probes.select("key")))
-    held = cut_lineage(own.where(has_bit(wanted, F.col("key"))).select("key", "id", "edits").distinct(), "line-segments")
-
-    holders = held.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.first("edits").alias("edits"))
-    meeting = probes.union(held.select("key", "id"))
-    met = cut_lineage(meeting.join(holders, "key").where("lo != id OR hi != id"), "line-meetings")
-    ends = met.select("id").union(met.select("lo")).union(met.select("hi")).distinct()
-    texts = rows.where(has_bit(bit_table(ends), F.col("id"))).groupBy("id").agg(F.first("symbols").alias("symbols"))
-    texts = cut_lineage(texts.withColumn("odd", odd_symbols(F.col("symbols"))), "line-symbols")
-
-    stars = met.where("id != lo").select(F.col("id").alias("a"), F.col("lo").alias("b"), "edits").distinct()
+    # One number of edits after the other, so that not all keys take disk at once.
+    met = [cut_lineage(meetings(segment_keys(rows, k + 1)), "line-meetings") for k in range(len(WORD_STEPS))]
+    met = reduce(DataFrame.union, met)
+
+    stars = met.where("id != centre")
+    stars = stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    stars = cut_lineage(stars, "line-stars")
+    texts = rows.where(has_bit(bit_table(stars.select("a").union(stars.select("b"))), F.col("id")))
+    texts = cut_lineage(with_odd_symbols(texts), "line-symbols")
     links = cut_lineage(near(stars, texts), "line-links")
 
-    # Lines under one key that this leaves apart are compared with each other.
-    marks = texts.select("id", "odd").join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    marks = cut_lineage(marks.select("id", "odd", F.coalesce("component", "id").alias("component")), "line-marks")
-    one, other = held.join(marks, "id"), met.select("key", "id").join(marks, "id")
-    apart = one.select("key", "component").union(other.select("key", "component")).groupBy("key").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")
-    )
-    apart = cut_lineage(apart.where("lo < hi").select("key"), "open-segments")
-    one = one.join(apart, "key").select(
-        "key", "edits", F.col("id").alias("a"), F.col("odd").alias("odd_a"), F.col("component").alias("component_a")
-    )
-    other = other.join(apart, "key").select(
-        F.col("key").alias("met"), F.col("id").alias("b"), F.col("odd").alias("odd_b"), F.col("component").alias("component_b")
-    )
-    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * F.col("edits")
+    # Lines under one key that this leaves apart are compared with each other, where not all of them have been.
+    marks = texts.drop("symbols").join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    marks = cut_lineage(marks.withColumn("component", F.coalesce("component", "id")), "line-marks")
+    met = met.where("nth = 0")
+    large = met.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CENTRES).select("key")
+    held = met.select("key", "id", "own").union(met.select("key", "centre", F.lit(True))).distinct()
+    held = cut_lineage(held.join(large, "key").join(marks, "id"), "line-segments")
+    apart = held.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    held = held.join(apart.select("key"), "key")
+    one = held.where("own").select("key", *[F.col(c).alias(f"{c}_a") for c in marks.columns])
+    other = held.select(F.col("key").alias("met"), *[F.col(c).alias(f"{c}_b") for c in marks.columns])
+    close = may_be_near(*map(F.col, ("odd_a", "length_a", "odd_b", "length_b", "by_word_a")))
     pairs = one.join(other, (F.col("key") == F.col("met")) & (F.col("component_a") != F.col("component_b")) & close)
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "edits").distinct()
+    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     return links.union(near(pairs, texts))
 
 
@@ -203,7 +254,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select("doc_id", "at", "line", F.explode(F.array(F.split("line", " "))).alias("words"))
     # Ids are even; id + 1 stands for the line as a row of words.
     keyed = lines.select(
-        F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("id"),
+        F.xxhash64("line").bitwiseAND(F.lit(~OWN_BIT - 1)).alias("id"),
         "doc_id",
         "at",
         F.when((F.size("words") < MOST_WORDS) & (F.char_length("line") >= LEAST_CHARS), F.col("line")).alias("chars"),
@@ -212,7 +263,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = cut_lineage(keyed, "lines")
     by_char = keyed.select("id", F.lit(False).alias("by_word"), F.col("chars").alias("symbols"))
     by_word = keyed.select((F.col("id") + 1).alias("id"), F.lit(True).alias("by_word"), F.col("words").alias("symbols"))
-    rows = by_char.union(by_word).where("symbols IS NOT NULL").withColumn("length", F.char_length("symbols"))
+    rows = by_char.union(by_word).where("symbols IS NOT NULL").distinct()
+    rows = cut_lineage(rows.withColumn("length", F.char_length("symbols")), "line-rows")
+    written, keyed = keyed, cut_lineage(keyed.select("id", "doc_id", "at"), "line-places")
+    discard(written)
     links = near_lines(rows).select(*[F.col(c).bitwiseAND(F.lit(-2)).alias(c) for c in ("a", "b")])
 
     firsts = keyed.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"))

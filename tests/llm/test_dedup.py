@@ -190,6 +190,28 @@ def test_few_bits_pass_through_the_driver(make_docs, monkeypatch):
     assert 0 < len(tables) * line_dedup.BITS // 8 <= 12 << 20
 
 
+def test_one_bit_table_at_most_passes_through_the_driver(make_docs, monkeypatch):
+    tables, one = [], line_dedup.bit_table
+    monkeypatch.setattr(line_dedup, "bit_table", lambda keys: tables.append(keys) or one(keys))
+    repeated_lines(make_docs(["A made up line that is long enough", "A made up line that is long enougj"]))
+    assert len(tables) <= 1
+
+
+def test_a_large_group_of_similar_lines_is_not_compared_pair_by_pair(make_docs, monkeypatch):
+    rng = random.Random(8)
+    # Made-up copies of one line, most of them too far from each other to be near-equal.
+    base, lines = [f"w{k}" for k in range(60)], []
+    for k in range(500):
+        line = list(base)
+        for at in rng.sample(range(60), rng.randint(1, 6)):
+            line[at] = f"x{rng.randrange(5000)}"
+        lines.append(" ".join(line))
+    compared, one = [], line_dedup.near
+    monkeypatch.setattr(line_dedup, "near", lambda pairs, rows: compared.append(pairs.count()) or one(pairs, rows))
+    repeated_lines(make_docs(lines)).count()
+    assert sum(compared) < 500 * 499 / 2 / 5, compared
+
+
 def test_lines_are_removed_in_place(spark):
     row = spark.createDataFrame([("a\n\nb\nc", [1, 2])], "text string, dropped array<int>")
     assert row.select(without_lines(F.col("text"), F.col("dropped"))).first()[0] == "a\nc"
