@@ -13,10 +13,12 @@ than nearly all trusted text of the same language and length go.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ BIT_OF = 134_217_689
 SCANNED = ["doc_id", "lang", "n_bytes", "n_words", "variety", "adds", "grams", "counts"]
 # A text may exceed its threshold by this much: short of it, clean text unlike the trusted sample would go.
 MARGIN = 0.3
+# Texts are counted, and pairs of words joined, in so many parts one after the other: disk holds the shuffled rows of one.
+PARTS = 3
 # Fewer trusted documents than this set no threshold of their own.
 LEAST_TRUSTED = 10
 
@@ -88,6 +92,16 @@ def pair_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def part_of(*columns: str | Column) -> Column:
+    """One of ``PARTS`` numbers, by hash."""
+    return F.pmod(F.xxhash64(*columns, F.lit("part")), F.lit(PARTS))
+
+
+def in_parts(part: Callable[[int], DataFrame], name: str) -> DataFrame:
+    """All rows of ``part(0)``, ``part(1)`` and so on, each written before the next is worked out."""
+    return reduce(DataFrame.union, [cut_lineage(part(k), name) for k in range(PARTS)])
+
+
 def discounts(counts: DataFrame) -> Column:
     """The modified Kneser-Ney discount of a count ``n``, from how many counts are 1, 2, 3 and 4."""
     ones, twos, threes, fours = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
@@ -110,7 +124,9 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
     words, plus what its known words and then its known pairs change in it. A
     word's own probability counts after how many others it occurs, not how often.
     """
-    counted = cut_lineage(pair_counts(docs), "word-pairs")
+    parts = in_parts(lambda k: pair_counts(docs.where(part_of("doc_id") == k)), "part-pairs")
+    counted = in_parts(lambda k: parts.where(part_of("gram") == k).groupBy("gram").agg(F.sum("n").alias("n")), "word-pairs")
+    discard(parts)
     first, second = F.shiftright("gram", 32), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF))
     words = cut_lineage(counted.groupBy(second.alias("word")).agg(F.count("*").alias("n")), "words")
     cut = discounts(words)
@@ -131,16 +147,22 @@ def train(docs: DataFrame) -> tuple[DataFrame, float | None]:
         (F.log(F.lit(unknown)) - F.log("p") - F.log(F.col("freed") / F.col("total"))).alias("adds"),
         F.col("total").alias("n"),
     )
+
     # Both joins deal out a pair's number and count only; its words and discount are worked out where they are needed.
-    double = (
-        counted.join(contexts.select("context", "freed"), first == F.col("context"))
-        .select("gram", "n", "freed")
-        .join(own, second == F.col("word"))
-        .withColumn("adds", -F.log1p((F.col("n") - cut_pair) / (F.col("freed") * F.col("p"))))
-    )
-    adds = F.round(F.col("adds") / UNIT).cast("long").alias("adds")
-    model = single.union(double.select("gram", "adds", "n"))
-    model = cut_lineage(model.select("gram", adds, (F.col("n") > tokens * COMMON).alias("common")), "language-model")
+    def double(k: int) -> DataFrame:
+        in_part = counted.where(part_of(first) == k)
+        return (
+            in_part.join(contexts.where(part_of("context") == k).select("context", "freed"), first == F.col("context"))
+            .select("gram", "n", "freed")
+            .join(own, second == F.col("word"))
+            .withColumn("adds", -F.log1p((F.col("n") - cut_pair) / (F.col("freed") * F.col("p"))))
+        )
+
+    def finished(grams: DataFrame) -> DataFrame:
+        adds = F.round(F.col("adds") / UNIT).cast("long").alias("adds")
+        return grams.select("gram", adds, (F.col("n") > tokens * COMMON).alias("common"))
+
+    model = in_parts(lambda k: finished(double(k)), "language-model").union(cut_lineage(finished(single), "language-model"))
     for table in (counted, words, contexts):
         discard(table)
     return model, -np.log(unknown)
@@ -166,15 +188,14 @@ def known_grams(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[order], adds[order], bits.ravel()
 
 
-def scan(docs: DataFrame, model: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """What one pass over the texts gives for each: sizes, variety, what its common grams add, and its other known grams.
 
     Returns ``doc_id, lang, n_bytes, n_words, variety, adds, grams, counts``;
     ``variety`` is the entropy of the document's own words. A few grams that the
-    model lacks may be among ``grams``, as several share a bit.
+    model lacks may be among ``grams``, as several share a bit. ``shared`` holds the model's ``known_grams``.
     """
     ship_by_value(sys.modules[__name__], wordhash)
-    shared = docs.sparkSession.sparkContext.broadcast(known_grams(model))
 
     def found(words: np.ndarray) -> tuple:
         common, adds, bits = shared.value
@@ -212,18 +233,27 @@ def score(docs: DataFrame, model: DataFrame, unknown: float | None) -> DataFrame
     Only grams that the model may know leave the pass over the texts. They are
     joined with the ``model``, dealt out by gram.
     """
-    scanned = cut_lineage(scan(docs, model), "scanned")
+    shared = docs.sparkSession.sparkContext.broadcast(known_grams(model))
+    scanned = cut_lineage(scan(docs, shared), "scanned")
+    shared.destroy()
     grams = scanned.where("doc_id IS NOT NULL").select(
         "doc_id", F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("counts").alias("n")))
     )
-    rare = grams.join(model.where("NOT common").select("gram", F.col("adds").alias("each")), "gram")
-    sums = rare.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("each")).alias("rest"))
+    rare = model.where("NOT common").select("gram", F.col("adds").alias("each"))
+
+    def sums_of(k: int) -> DataFrame:
+        met = grams.where(part_of("gram") == k).join(rare.where(part_of("gram") == k), "gram")
+        return met.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("each")).alias("rest"))
+
+    parts = in_parts(sums_of, "part-losses")
+    sums = parts.groupBy("doc_id").agg(F.sum("rest").alias("rest"))
     # The end of a text is predicted like a word.
     added = (F.col("adds") + F.coalesce("rest", F.lit(0))) * UNIT / (F.col("n_words") + 1)
     loss = F.when(F.expr("n_words > 0 AND doc_id IS NOT NULL"), F.lit(unknown).cast("double") + added)
     scored = scanned.join(sums, "doc_id", "left").select("doc_id", "lang", "n_bytes", "variety", loss.alias("loss"))
     scored = cut_lineage(scored, "losses")
-    discard(scanned)
+    for table in (scanned, parts):
+        discard(table)
     return scored
 
 

@@ -107,3 +107,17 @@ def test_judging_leaves_only_small_tables(spark, make_docs):
     language_model.judge(make_docs([f"made up text number {k}" for k in range(50)]), spark.range(40).toDF("doc_id"))
     left = {path.rsplit("/", 1)[-1].rsplit("-", 1)[0] for path in sinks._INTERMEDIATE[start:]}
     assert left == {"trusted", "losses", "limits"}
+
+
+def test_texts_and_pairs_are_shuffled_in_parts(spark, make_docs, monkeypatch):
+    sizes, one = {}, language_model.cut_lineage
+
+    def cut(df, name):
+        table = one(df, name)
+        sizes.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(language_model, "cut_lineage", cut)
+    language_model.judge(make_docs([f"made up text number {k}" for k in range(200)]), spark.range(200).toDF("doc_id"))
+    for name in ("part-pairs", "word-pairs", "language-model"):
+        assert max(sizes[name]) < 0.4 * sum(sizes[name]), name
