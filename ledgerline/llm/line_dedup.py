@@ -4,27 +4,20 @@ A line is a row of symbols: its characters, or for longer lines its words, each
 hashed to one character. So the edits allowed grow with the line, from two
 letters to several words. Near-equal lines are found with a segment-partition
 join: cut a line into one segment more than the edits allowed, and at least one
-segment stands unchanged in the other line, near the same place. Each line comes
-under the keys of its own segments and of those that equal and slightly shorter
-lines may share with it; one sort brings lines with a key in common together. Of
-the lines that meet, those whose symbol counts allow it are verified with a banded
-edit distance, first with a few lines of each segment, then with lines not yet
-linked. Short lines are compared as a whole, by their hash.
+segment stands unchanged in the other line, near the same place. The outer
+segments are placed by the nearer end of the line, so that lines of unequal length
+need no keys of their own. Lines that share a segment are verified with a banded
+edit distance, first with the line of each segment that shares most segments, then
+with lines not yet linked whose symbol counts allow it. Short lines are compared
+as a whole, by their hash.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.session import ship_by_value
 from ledgerline.sources.sinks import cut_lineage, discard
 from ledgerline.sources.tables import table_path
 
@@ -34,31 +27,24 @@ MOST_WORDS = 20
 # Shorter lines repeat another only if they equal it: so few characters are near each other by chance.
 LEAST_CHARS = 24
 # Lines are compared by word from the first of these numbers of words, with one edit more from each on.
+# Each must be a length that ``rounded`` leaves as it is.
 WORD_STEPS = (10, 20, 40, 80)
 BLANKS = " \t\r\f\v"
 # Size of the bit tables, a multiple of 64 * CHUNK: 4 MB each. The driver sends them along with every stage that uses one,
 # which takes many times that of its memory.
 BITS = 1 << 25
 CHUNK = 1024
-# Of the lines that share a segment, each is first compared with this many.
-CENTRES = 3
 # Lines are told apart by which of so many classes of symbols they hold an odd number of times.
 CLASSES = 256
-# Marks the keys of a line's own segments.
-OWN_BIT = -1 << 63
-
-# Segments are looked up as (edits allowed, how much shorter the other line is, the segment's number, how far it has moved).
-OWN = [(edits, 0, part, 0) for edits in range(1, len(WORD_STEPS) + 1) for part in range(edits + 1)]
-# If the unchanged segment is the first such one, the edits before it are at least as many as segments before it,
-# and likewise after it; this bounds how far it can have moved. Lines that share a segment of their own need no probe.
-PROBES = [
-    (edits, shorter, part, moved)
+
+# The places at which a segment is looked up, for each number of edits, as (the segment's number, how far it is moved).
+# If the unchanged segment is the first with as many edits before it as segments, those after it are at most as many as
+# segments after it. So seen from the nearer end, it has moved by no more places than there are segments outside it. Of two
+# lines, that in which it stands further on finds it moved, the other one in place.
+PLACES = {
+    edits: [(part, moved) for part in range(edits + 1) for moved in range(min(part, edits - part) + 1)]
     for edits in range(1, len(WORD_STEPS) + 1)
-    for shorter in range(edits + 1)
-    for part in range(edits + 1)
-    for moved in range(max(-part, shorter - (edits - part)), min(part, shorter + (edits - part)) + 1)
-    if shorter or moved
-]
+}
 
 
 def coded_words(words: Column) -> Column:
@@ -73,73 +59,53 @@ def edits_allowed(by_word: Column, length: Column) -> Column:
     return F.when(by_word, steps).otherwise(CHAR_EDITS)
 
 
-def segment(length: Column, part: Column, parts: Column) -> tuple[Column, Column]:
-    """Start (from 1) and length of one of a line's near-equal segments, the longer ones last."""
-    short = F.floor(length / parts)
-    longer = length % parts
-    start = short * part + F.greatest(F.lit(0), longer - (parts - part)) + 1
-    return start.cast("int"), (short + (longer >= parts - part).cast("int")).cast("int")
+def rounded(length: Column) -> Column:
+    """A length rounded down to three binary digits; lengths from 8 on stay apart by an eighth at least."""
+    digits = F.length(F.bin(length)) - 3
+    return F.call_function("shiftleft", F.call_function("shiftright", length, digits), digits)
 
 
-def segment_keys(rows: DataFrame, edits: int) -> DataFrame:
-    """``key, member``: keys under which near-equal rows of symbols meet, if the shorter one allows ``edits``.
+def segment_keys(rows: DataFrame) -> DataFrame:
+    """``key, id``: keys under which near-equal rows of symbols (``id, by_word, symbols, length``) meet.
 
-    These are the keys of each row's own segments, and those that segments of
-    near-equal lines of the same or a smaller length may have. ``member`` is the
-    row's id, scrambled by the key, and negative for a segment of its own.
+    Rows are cut as if they had their rounded length, symbols in the middle being
+    left over; those that may be near a row of the next smaller one also as if they
+    had that.
     """
-    lookups = [lookup[1:] for lookup in OWN + PROBES if lookup[0] == edits]
-    listed = F.array(*[
-        F.struct(*[F.lit(v).alias(name) for name, v in zip(("shorter", "part", "moved"), lookup)]) for lookup in lookups
+    least = F.when(F.col("by_word"), WORD_STEPS[0]).otherwise(LEAST_CHARS)
+    shortest = F.greatest(F.col("length") - edits_allowed(F.col("by_word"), F.col("length")), least)
+    cut = F.explode(F.array_distinct(F.array(rounded(F.col("length")), rounded(shortest)))).alias("cut")
+    sized = rows.select("id", "by_word", "symbols", "length", cut)
+    sized = sized.withColumn("edits", edits_allowed(F.col("by_word"), F.col("cut")))
+    places = F.array(*[
+        F.array(*[F.struct(F.lit(part).alias("part"), F.lit(moved).alias("moved")) for part, moved in listed])
+        for listed in PLACES.values()
     ])
-    allowed = edits_allowed(F.col("by_word"), F.col("length"))
-    placed = rows.where(allowed.isin(edits, edits + 1)).select("id", "by_word", "symbols", "length", F.inline(listed))
-    other = F.col("length") - F.col("shorter")
-    start, size = segment(other, F.col("part"), F.lit(edits + 1))
-    text = F.col("symbols").substr(start + F.col("moved"), size)
-    keys = placed.where(edits_allowed(F.col("by_word"), other) == edits).select(
-        F.xxhash64("by_word", other, "part", text).alias("key"), "id", F.expr("shorter = 0 AND moved = 0").alias("own")
-    )
-    member = F.col("key").bitwiseXOR(F.col("id"))
-    return keys.select(
-        "key", F.when(F.col("own"), member.bitwiseOR(F.lit(OWN_BIT))).otherwise(member.bitwiseAND(F.lit(~OWN_BIT))).alias("member")
-    )
+    placed = sized.select("*", F.inline(F.element_at(places, F.col("edits"))))
+    start, end = (F.floor(F.col("cut") * (F.col("part") + k) / (F.col("edits") + 1)).cast("int") for k in (0, 1))
+    size = end - start - F.least(F.col("part"), F.col("edits") - F.col("part"))
+    left_over = F.when(2 * F.col("part") > F.col("edits"), F.col("length") - F.col("cut")).otherwise(0)
+    text = F.col("symbols").substr(start + left_over + F.col("moved") + 1, size)
+    return placed.select(F.xxhash64("by_word", "cut", "part", text).alias("key"), "id")
 
 
 def meetings(keys: DataFrame) -> DataFrame:
-    """``key, id, own, nth, centre``: each row under a key with the first ``CENTRES`` that have it as a segment of their own.
+    """``key, id, centre, members`` for keys that several rows have.
 
-    As ids are scrambled, these differ from key to key: a large group of
-    near-equal lines has many centres in all.
+    The centre is the member that shares most keys with others: in a group of
+    near-equal lines, one with few changes, to which most others are near.
     """
-    ship_by_value(sys.modules[__name__])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The first members of the last key go on to the next batch, and its last member, which may come again.
-        key, member = np.empty(0, np.int64), np.empty(0, np.int64)
-        last = None
-        for batch in batches:
-            old = len(key)
-            key, member = np.append(key, batch["key"].to_numpy()), np.append(member, batch["member"].to_numpy())
-            fresh = np.ones(len(key), bool)
-            fresh[1:] = (key[1:] != key[:-1]) | (member[1:] != member[:-1])
-            if old < len(key):
-                fresh[old] = (key[old], member[old]) != last
-                last = key[-1], member[-1]
-            key, member = key[fresh], member[fresh]
-            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, int)
-            first = np.repeat(starts, np.diff(np.append(starts, len(key))))
-            ids, own, at = (key ^ member) & ~OWN_BIT, member < 0, np.arange(len(key))
-            for nth in range(CENTRES):
-                rows = np.flatnonzero((first + nth < at) & (at >= old))
-                rows = rows[own[first[rows] + nth]]
-                columns = key[rows], ids[rows], own[rows], np.full(len(rows), nth, np.int32), ids[first[rows] + nth]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "id", "own", "nth", "centre"])
-            if len(key):
-                key, member = key[first[-1] :][:CENTRES], member[first[-1] :][:CENTRES]
-
-    dealt = keys.repartition("key").sortWithinPartitions("key", "member")
-    return dealt.mapInArrow(run, "key long, id long, own boolean, nth int, centre long")
+    group = Window.partitionBy("key")
+    shared = keys.select("key", "id", F.min("id").over(group).alias("lo"), F.max("id").over(group).alias("hi"))
+    shared = cut_lineage(shared.where("lo < hi").select("key", "id").distinct(), "line-segments")
+    sizes = shared.groupBy("key").agg(F.count("*").alias("members"))
+    rank = shared.join(sizes, "key").groupBy("id").agg(F.sum("members").alias("rank"))
+    centres = shared.join(rank, "id").groupBy("key").agg(
+        F.max(F.struct("rank", "id"))["id"].alias("centre"), F.count("*").alias("members")
+    )
+    met = cut_lineage(shared.join(centres, "key"), "line-meetings")
+    discard(shared)
+    return met
 
 
 def bit_table(keys: DataFrame) -> Column:
@@ -162,77 +128,100 @@ def has_bit(table: Column, key: Column) -> Column:
     return F.getbit(F.get(masks, (F.floor(bit / 64) % CHUNK).cast("int")), (bit % 64).cast("int")) == 1
 
 
-def with_odd_symbols(rows: DataFrame) -> DataFrame:
-    """``rows`` (``id, by_word, symbols, length``) and, as ``odd``, a bit for each class of symbols of which a row has an odd number.
-
-    The class is the code point modulo ``CLASSES``.
-    """
-    ship_by_value(sys.modules[__name__])
+def odd_symbols(symbols: Column) -> Column:
+    """A bit for each class of symbols (the code point modulo ``CLASSES``) of which a row has an odd number."""
+    classes = F.transform(F.split(symbols, ""), lambda symbol: F.ascii(symbol) % CLASSES)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols = np.frombuffer("".join(batch["symbols"].to_pylist()).encode("utf-32-le"), np.uint32) % CLASSES
-            row = np.repeat(np.arange(len(batch)), batch["length"].to_numpy())
-            odd = np.bincount(row * CLASSES + symbols, minlength=len(batch) * CLASSES) % 2
-            bits = np.packbits(odd.astype(bool)).view(np.int64)
-            ends = np.arange(len(batch) + 1, dtype=np.int32) * (CLASSES // 64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, bits)], [*batch.schema.names, "odd"])
+    def bits(word: int) -> Column:
+        own = F.filter(classes, lambda c: F.floor(c / 64) == word)
+        one = F.lit(1).cast("bigint")
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda odd, c: odd.bitwiseXOR(F.call_function("shiftleft", one, c % 64)))
 
-    rows = rows.select("id", "by_word", "symbols", "length")
-    return rows.mapInArrow(run, "id long, by_word boolean, symbols string, length int, odd array<long>")
+    return F.array(*[bits(word) for word in range(CLASSES // 64)])
 
 
-def may_be_near(odd: Column, length: Column, other_odd: Column, other_length: Column, by_word: Column) -> Column:
-    """Whether the lengths and symbol counts of two rows allow them to be within their edits.
+def are_near(a: str, b: str, by_word: str) -> Column:
+    """Whether two lines (structs of ``length, symbols, odd``) are within their edits.
 
-    A symbol replaced changes two bits at most, one inserted or left out a single bit.
+    A symbol replaced changes two bits at most, one inserted or left out a single
+    bit. So the edit distance is worked out only where lengths and bits allow it.
     """
-    edits, longer = edits_allowed(by_word, F.least(length, other_length)), F.abs(length - other_length)
-    changed = sum(F.bit_count(odd[k].bitwiseXOR(other_odd[k])) for k in range(CLASSES // 64))
-    return (longer <= edits) & (changed <= 2 * edits - longer)
+    length, other = F.col(f"{a}.length"), F.col(f"{b}.length")
+    edits, longer = edits_allowed(F.col(by_word), F.least(length, other)), F.abs(length - other)
+    changed = sum(F.bit_count(F.col(f"{a}.odd")[k].bitwiseXOR(F.col(f"{b}.odd")[k])) for k in range(CLASSES // 64))
+    near = F.call_function("levenshtein", f"{a}.symbols", f"{b}.symbols", edits) >= 0
+    return F.when((longer <= edits) & (changed <= 2 * edits - longer), near).otherwise(False)
 
 
 def near(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``a, b`` pairs that are within their edits, from ``rows`` (``id, by_word, symbols, length, odd``)."""
-    one = rows.select(F.col("id").alias("a"), "by_word", *[F.col(c).alias(f"{c}_a") for c in ("symbols", "length", "odd")])
-    other = rows.select(F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("symbols", "length", "odd")])
+    """The ``a, b`` pairs that are within their edits, from ``rows`` (``id, by_word, symbols, length``)."""
+    one = rows.select(F.col("id").alias("a"), "by_word", *[F.col(c).alias(f"{c}_a") for c in ("symbols", "length")])
+    other = rows.select(F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("symbols", "length")])
     both = pairs.join(one, "a").join(other, "b")
-    both = both.where(may_be_near(*map(F.col, ("odd_a", "length_a", "odd_b", "length_b", "by_word"))))
     edits = edits_allowed(F.col("by_word"), F.least("length_a", "length_b"))
+    both = both.where(F.abs(F.col("length_a") - F.col("length_b")) <= edits)
     return both.where(F.call_function("levenshtein", "symbols_a", "symbols_b", edits) >= 0).select("a", "b")
 
 
+def with_components(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` and the ``component`` of each ``id``, its own id if it has no link."""
+    return members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def in_parts(members: DataFrame) -> DataFrame:
+    """The members of keys whose members belong to several components."""
+    apart = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return members.join(apart.select("key"), "key", "left_semi")
+
+
+def middle_members(members: DataFrame) -> DataFrame:
+    """``key, middle``: of each key, the member whose odd symbols are nearest to the usual ones.
+
+    Usual is what two of three members, picked by hash, have in common. Copies of one
+    line are changed in different places, so that this is close to the line itself.
+    """
+    picked = members.groupBy("key").agg(*[F.min_by("line.odd", F.xxhash64("id", F.lit(k))).alias(f"odd_{k}") for k in range(3)])
+    a, b, c = (F.col(f"odd_{k}") for k in range(3))
+    words = range(CLASSES // 64)
+    usual = [a[k].bitwiseAND(b[k]).bitwiseOR(a[k].bitwiseAND(c[k])).bitwiseOR(b[k].bitwiseAND(c[k])) for k in words]
+    picked = picked.select("key", F.array(*usual).alias("usual"))
+    distance = sum(F.bit_count(F.col("line.odd")[k].bitwiseXOR(F.col("usual")[k])) for k in words)
+    nearest = F.min(F.struct(distance.alias("distance"), "id", "component", "line"))
+    return members.join(picked, "key").groupBy("key").agg(nearest.alias("middle"))
+
+
 def near_lines(rows: DataFrame) -> DataFrame:
     """Links ``a, b`` between near-equal rows of symbols that join all that are linked through others.
 
     ``rows`` has ``id, by_word, symbols, length``, each row once.
     """
-    # One number of edits after the other, so that not all keys take disk at once.
-    met = [cut_lineage(meetings(segment_keys(rows, k + 1)), "line-meetings") for k in range(len(WORD_STEPS))]
-    met = reduce(DataFrame.union, met)
-
+    met = meetings(segment_keys(rows))
     stars = met.where("id != centre")
     stars = stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     stars = cut_lineage(stars, "line-stars")
     texts = rows.where(has_bit(bit_table(stars.select("a").union(stars.select("b"))), F.col("id")))
-    texts = cut_lineage(with_odd_symbols(texts), "line-symbols")
+    texts = cut_lineage(texts, "line-symbols")
     links = cut_lineage(near(stars, texts), "line-links")
 
-    # Lines under one key that this leaves apart are compared with each other, where not all of them have been.
-    marks = texts.drop("symbols").join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    marks = cut_lineage(marks.withColumn("component", F.coalesce("component", "id")), "line-marks")
-    met = met.where("nth = 0")
-    large = met.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CENTRES).select("key")
-    held = met.select("key", "id", "own").union(met.select("key", "centre", F.lit(True))).distinct()
-    held = cut_lineage(held.join(large, "key").join(marks, "id"), "line-segments")
-    apart = held.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    held = held.join(apart.select("key"), "key")
-    one = held.where("own").select("key", *[F.col(c).alias(f"{c}_a") for c in marks.columns])
-    other = held.select(F.col("key").alias("met"), *[F.col(c).alias(f"{c}_b") for c in marks.columns])
-    close = may_be_near(*map(F.col, ("odd_a", "length_a", "odd_b", "length_b", "by_word_a")))
-    pairs = one.join(other, (F.col("key") == F.col("met")) & (F.col("component_a") != F.col("component_b")) & close)
-    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    return links.union(near(pairs, texts))
+    # Groups that this leaves in parts are compared with a member in their middle, then the parts with each other.
+    found = cut_lineage(components(links), "line-components")
+    held = cut_lineage(in_parts(with_components(met.where("members > 2").select("key", "id"), found)), "line-marks")
+    marked = texts.join(held.select("id").distinct(), "id", "left_semi")
+    marked = marked.select("id", "by_word", F.struct("length", "symbols", odd_symbols(F.col("symbols")).alias("odd")).alias("line"))
+    held = cut_lineage(held.join(marked, "id"), "line-apart")
+    held = cut_lineage(held.join(middle_members(held), "key"), "line-middles")
+    met_middle = held.where((F.col("component") != F.col("middle.component")) & are_near("line", "middle.line", "by_word"))
+    links = cut_lineage(links.union(met_middle.select("id", "middle.id").distinct()), "line-links")
+
+    found = cut_lineage(components(links), "line-components")
+    held = held.select("key", "id", "by_word", "line", F.col("middle.id").alias("middle"))
+    held = cut_lineage(in_parts(with_components(held, found)), "line-parts")
+    central = held.where("id = middle").select("key", F.col("component").alias("central"))
+    one = held.join(central, "key").where("component != central")
+    one = one.select("key", "by_word", F.col("id").alias("a"), F.col("component").alias("part"), F.col("line").alias("line_a"))
+    other = held.select(F.col("key").alias("met"), F.col("id").alias("b"), "component", F.col("line").alias("line_b"))
+    apart = (F.col("key") == F.col("met")) & (F.col("part") != F.col("component"))
+    return links.union(one.join(other, apart & are_near("line_a", "line_b", "by_word")).select("a", "b").distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -254,7 +243,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select("doc_id", "at", "line", F.explode(F.array(F.split("line", " "))).alias("words"))
     # Ids are even; id + 1 stands for the line as a row of words.
     keyed = lines.select(
-        F.xxhash64("line").bitwiseAND(F.lit(~OWN_BIT - 1)).alias("id"),
+        F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("id"),
         "doc_id",
         "at",
         F.when((F.size("words") < MOST_WORDS) & (F.char_length("line") >= LEAST_CHARS), F.col("line")).alias("chars"),

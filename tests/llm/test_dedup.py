@@ -212,6 +212,31 @@ def test_a_large_group_of_similar_lines_is_not_compared_pair_by_pair(make_docs,
     assert sum(compared) < 500 * 499 / 2 / 5, compared
 
 
+def test_links_of_a_large_group_grow_with_its_lines(spark):
+    rng = random.Random(2)
+    # Made-up copies of one line of 90 words, most within reach of it and of many others.
+    words, lines = [chr(0x4000 + k) for k in range(90)], set()
+    while len(lines) < 600:
+        line = list(words)
+        for at in rng.sample(range(90), rng.choice([1, 1, 2, 3, 4, 5])):
+            line[at] = chr(0x5000 + rng.randrange(5000))
+        lines.add("".join(line))
+    lines = ["".join(words), *sorted(lines)]
+    rows = spark.createDataFrame([(2 * k, True, x, 90) for k, x in enumerate(lines)], "id long, by_word boolean, symbols string, length int")
+    links = line_dedup.near_lines(rows)
+    assert links.count() < 4 * len(lines)
+    near = [k for k, x in enumerate(lines) if sum(a != b for a, b in zip(x, lines[0])) <= 4]
+    got = {r.node: r.component for r in components(links).collect()}
+    assert len(near) > 400 and all(got[2 * k] == 0 for k in near)
+
+
+def test_lines_are_compared_without_python_workers(make_docs, monkeypatch):
+    plans, one = [], line_dedup.cut_lineage
+    monkeypatch.setattr(line_dedup, "cut_lineage", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or one(df, name))
+    repeated_lines(make_docs(["A made up line that is long enough", "A made up line that is long enougj"]))
+    assert len(plans) > 3 and not any("InArrow" in plan or "Python" in plan for plan in plans)
+
+
 def test_lines_are_removed_in_place(spark):
     row = spark.createDataFrame([("a\n\nb\nc", [1, 2])], "text string, dropped array<int>")
     assert row.select(without_lines(F.col("text"), F.col("dropped"))).first()[0] == "a\nc"
